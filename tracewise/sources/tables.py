@@ -23,9 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream: every new Parquet file named
-    ``<name>.parquet`` (or inside a folder of that name) becomes input."""
+    """Read a table as a file stream: every Parquet file in ``data_dir``
+    whose name starts with ``<name>`` and ends in ``.parquet`` becomes input,
+    oldest first, so new files dropped into the folder are picked up."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
