@@ -54,8 +54,8 @@ def expand_counts(df: DataFrame, first: str, last: str, out: str,
     """
     chunks = df.select("*", F.explode(F.sequence(
         F.lit(0).cast("long"),
-        F.floor((F.col(last) - F.col(first)) / F.lit(chunk)).cast("long"))).alias("_c"))
-    chunks = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_c")))
-    lo = F.col(first) + F.col("_c") * F.lit(chunk)
+        F.floor((F.col(last) - F.col(first)) / F.lit(chunk)).cast("long"))).alias("_chunk"))
+    chunks = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    lo = F.col(first) + F.col("_chunk") * F.lit(chunk)
     hi = F.least(F.col(last), lo + F.lit(chunk - 1))
     return chunks.select(*df.columns, F.explode(F.sequence(lo, hi)).alias(out))

@@ -363,5 +363,3 @@ SELECT stage, partition, "offset", ID, email AS recipient,
 FROM (SELECT DISTINCT ON (stage, partition, "offset") * FROM ({STAGE_MESSAGE_DECODE_SQL}))
 WHERE ok
 """
-
-SALES_FILE_SCAN_SQL = "SELECT product_name, unit_price FROM sales_records"

@@ -10,7 +10,8 @@ from tracewise.schemas import struct, S, D, I, L
 # Options for RFC-4180 style files: header line, double-quote quoting with
 # doubled quotes inside, any line ending, UTF-8.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8", "mode": "PERMISSIVE"}
+               "encoding": "UTF-8", "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The sales file as exported: header names with spaces.
 SALES_CSV = struct(("Transaction ID", L), ("Date", T.DateType()), ("Product Category", S),
@@ -38,7 +39,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV. NULL is written as an unquoted
     empty field and the empty string as ``""``, so both survive reading."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"')
-     .option("escape", '"').option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("emptyValue", '""').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
