@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
 
 
-def decode_object(value, schema: T.StructType) -> Column:
-    """Parse ``value`` as a JSON object with ``schema``.
-
-    Returns a struct with the schema's fields plus ``_ok``: true when the
-    text is a JSON object (fields missing or null in it are NULL). Arrays,
-    scalars, ``null`` and broken text give ``_ok`` false and NULL fields.
-    """
+def parse_object(value, schema: T.StructType) -> Column:
+    """``from_json`` of ``value`` with ``schema`` plus a corrupt-record field
+    that holds the text whenever it is not a JSON object of that shape."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(v, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT,
-                                          "mode": "PERMISSIVE"})
-    ok = v.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.struct(*[F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields],
-                    ok.alias("_ok"))
+    return F.from_json(v, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT,
+                                         "mode": "PERMISSIVE"})
+
+
+def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct column ``out``: the schema's fields plus ``_ok``.
+
+    ``_ok`` is true when the text is a JSON object (fields missing or null
+    in it are NULL); arrays, scalars, ``null`` and broken text give false
+    and NULL fields.
+
+    The text is parsed exactly once per row: the parsed struct comes out of
+    a one-element generator, so the optimizer cannot copy the parse into
+    filters pushed below it or into every field reference.
+    """
+    parsed = df.select("*", F.explode(F.array(parse_object(value, schema))).alias("_parsed"))
+    ok = F.col(value).isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
+    fields = [F.when(ok, F.col(f"_parsed.{f.name}")).alias(f.name) for f in schema.fields]
+    return parsed.withColumn(out, F.struct(*fields, ok.alias("_ok"))).drop("_parsed")
 
 
 def encode(*cols) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracewise.functions.incidents import (alert_kind, coordinates_regex, coordinates_split,
                                            is_priority, record_id, type_keywords)
-from tracewise.functions.json import decode_object
+from tracewise.functions.json import with_decoded
 from tracewise.functions.times import day_text, iso_text, ntz_micros, parse_iso_ntz
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
@@ -26,12 +26,12 @@ REALTIME, HISTORICAL = "realtime", "historical"
 def decode_incidents(messages: DataFrame) -> DataFrame:
     """Envelope -> ok flag, type/position/timestamp text and the raw value
     for unreadable messages (not a JSON object)."""
-    d = decode_object(F.col("value"), RAW_INCIDENT)
-    return messages.select("topic", "partition", "offset", "timestamp",
-                           d["_ok"].alias("ok"), d["type"].alias("type"),
-                           d["position"].alias("position"),
-                           d["timestamp"].alias("ts_text"),
-                           F.when(~d["_ok"], F.col("value")).alias("raw"))
+    d = with_decoded(messages, "value", RAW_INCIDENT, "_msg")
+    return d.select("topic", "partition", "offset", "timestamp",
+                    F.col("_msg._ok").alias("ok"), F.col("_msg.type").alias("type"),
+                    F.col("_msg.position").alias("position"),
+                    F.col("_msg.timestamp").alias("ts_text"),
+                    F.when(~F.col("_msg._ok"), F.col("value")).alias("raw"))
 
 
 def distinct_readable(decoded: DataFrame) -> DataFrame:

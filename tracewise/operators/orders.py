@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.functions.json import decode_object
+from tracewise.functions.json import with_decoded
 from tracewise.functions.orders import (STAGES, next_stage, notification_body,
                                         notification_subject, stage_index)
 from tracewise.functions.times import epoch_millis
@@ -67,11 +67,11 @@ def decode_stage_messages(messages: DataFrame) -> DataFrame:
     ``ok`` means the value is a JSON object with an integer ``ID``; when it
     is false every payload field is NULL.
     """
-    d = decode_object(F.col("value"), ORDER_MESSAGE)
-    ok = d["_ok"] & d["ID"].isNotNull()
-    return messages.select(
+    d = with_decoded(messages, "value", ORDER_MESSAGE, "_msg")
+    ok = F.col("_msg._ok") & F.col("_msg.ID").isNotNull()
+    return d.select(
         F.col("topic").alias("stage"), "partition", "offset", ok.alias("ok"),
-        *[F.when(ok, d[f]).alias(f) for f in ORDER_FIELDS],
+        *[F.when(ok, F.col(f"_msg.{f}")).alias(f) for f in ORDER_FIELDS],
         "timestamp", "value")
 
 
