@@ -27,12 +27,22 @@ ORDER_CSV = struct(("ID", L), ("product_name", S), ("price", D), ("payment_metho
                    ("email", S))
 
 
+# Stands for a quoted empty field while reading, so that it is not taken for
+# NULL (an unquoted empty field); mapped back to the empty string.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV with a declared schema. Quoted fields may hold
     commas, quotes and line breaks; an unquoted empty field reads as NULL
     and a quoted empty field as the empty string."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("nullValue", "").option("emptyValue", "").csv(path))
+    from pyspark.sql import functions as F
+
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return df.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -55,3 +65,32 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_domain_csv(spark: SparkSession, path: str) -> DataFrame:
     """The one-column domain file, header skipped."""
     return read_csv(spark, path, DOMAIN_CSV)
+
+
+def load_domain_file(spark: SparkSession, path: str) -> DataFrame:
+    """The one-column domain file as a numbered table ``(id, domain)``: one
+    row per line after the header, ids 1..n dense in file order.
+
+    The file is read as text lines, because a CSV reader drops blank lines,
+    which here are entries (NULL, as a bulk loader reads them); a quoted
+    value is unquoted, so ``""`` is the empty string. File order is the
+    order of the read splits (by file and offset) and of lines inside each
+    split, which ``monotonically_increasing_id`` encodes; the dense
+    numbering then runs over key ranges, not one task.
+    """
+    from pyspark.sql import functions as F
+
+    from tracewise.operators.ids import dense_ids
+
+    lines = spark.read.text(path).select(
+        "value", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    # One row per input file: a proven bound for the broadcast.
+    heads = lines.groupBy("_file").agg(F.min("_pos").alias("_head"))
+    body = lines.join(F.broadcast(heads), "_file").filter(F.col("_pos") != F.col("_head"))
+    text = F.regexp_replace("value", r"\r$", "")
+    quoted = text.rlike(r'^".*"$')
+    unquoted = F.regexp_replace(F.expr("substring(value, 2, length(value) - 2)"), '""', '"')
+    domain = (F.when(text == "", F.lit(None).cast("string"))
+              .when(quoted, unquoted).otherwise(text))
+    numbered = dense_ids(body.select("_pos", domain.alias("domain")), "_pos", out="id")
+    return numbered.select("id", "domain")

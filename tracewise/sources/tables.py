@@ -30,3 +30,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+
+
+def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                    starting_offsets: str = "earliest", options: dict | None = None) -> DataFrame:
+    """Topic messages from Kafka as envelopes (topic, partition, offset,
+    timestamp, value) with the value as UTF-8 text, the same shape as the
+    file-backed tables; needs Spark's Kafka connector on the classpath."""
+    from pyspark.sql import functions as F
+
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select("topic", "partition", "offset", "timestamp",
+                                F.col("value").cast("string").alias("value"))
