@@ -15,6 +15,7 @@ CASES = [
     (L.interarrival_stats, L.INTERARRIVAL_STATS_SQL),
     (L.shard_load, L.SHARD_LOAD_SQL),
     (L.shard_layout_compare, L.SHARD_LAYOUT_COMPARE_SQL),
+    (L.shard_layout_balance, L.SHARD_LAYOUT_BALANCE_SQL),
     (L.shard_by_hash, L.SHARD_BY_HASH_SQL),
     (L.shard_by_codepoint, L.SHARD_BY_CODEPOINT_SQL),
     (L.answer_normalize, L.ANSWER_NORMALIZE_SQL),

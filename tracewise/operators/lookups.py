@@ -231,6 +231,20 @@ def shard_layout_compare(answer_log: DataFrame, modes=("range", "hash"),
             .agg(F.sum("_n").cast("long").alias("requests")))
 
 
+def shard_layout_balance(layouts: DataFrame) -> DataFrame:
+    """How evenly each (mode, n) layout spreads the resolved load: shards
+    used, total, largest and smallest shard (an unused shard counts 0), and
+    imbalance = largest shard / mean shard load (1.0 is perfect)."""
+    t = layouts.groupBy("mode", "n").agg(
+        F.count(F.lit(1)).alias("shards_used"), F.sum("requests").alias("requests"),
+        F.max("requests").alias("max_requests"), F.min("requests").alias("_min"))
+    return t.select(
+        "mode", "n", "shards_used", "requests", "max_requests",
+        F.when(F.col("shards_used") < F.col("n"), F.lit(0).cast("long"))
+        .otherwise(F.col("_min")).alias("min_requests"),
+        (F.col("max_requests") * F.col("n") / F.col("requests")).alias("imbalance"))
+
+
 def assign_shards(requests: DataFrame, n: int, mode: str) -> DataFrame:
     fn = shard_by_hash if mode == "hash" else shard_by_codepoint
     return requests.select("request_id", "domain", fn("domain", n).alias("shard"))

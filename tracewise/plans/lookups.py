@@ -59,6 +59,11 @@ def shard_layout_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.shard_layout_compare(_t(spark, data_dir, "answer_log"))
 
 
+def shard_layout_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each sharding mode and shard count spreads resolved load."""
+    return ops.shard_layout_balance(ops.shard_layout_compare(_t(spark, data_dir, "answer_log")))
+
+
 def shard_by_hash(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each request's shard by a stable hash of its domain."""
     return ops.assign_shards(_t(spark, data_dir, "lookup_requests"), shards, "hash")
@@ -281,6 +286,14 @@ SELECT mode, n, CAST(CASE WHEN mode = 'range' THEN cp % n ELSE h % n END AS INTE
 FROM x, m, n GROUP BY ALL
 """
 
+SHARD_LAYOUT_BALANCE_SQL = f"""
+SELECT mode, n, count(*) AS shards_used, sum(requests) AS requests,
+       max(requests) AS max_requests,
+       CASE WHEN count(*) < n THEN 0 ELSE min(requests) END AS min_requests,
+       max(requests) * n / sum(requests) AS imbalance
+FROM ({SHARD_LAYOUT_COMPARE_SQL}) GROUP BY mode, n
+"""
+
 SHARD_BY_HASH_SQL = f"""
 SELECT request_id, domain, CAST({_MD5_32.format(c='domain')} % 8 AS INTEGER) AS shard
 FROM lookup_requests

@@ -20,7 +20,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 _BUCKET = "_bucket"
 
@@ -44,21 +43,32 @@ class KeyedStore:
         self.schema, self.buckets = schema, int(buckets)
 
     # -- manifests ---------------------------------------------------------
+    def _versions(self) -> list[int]:
+        """Published manifest versions, from one listing of the manifest
+        folder through the Hadoop filesystem API (no file is read)."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v=") and fs.exists(done):
+                versions.append(int(name[2:]))
+        return sorted(versions)
+
     def _manifest_rows(self, before: int | None = None) -> tuple[int | None, dict[int, int]]:
-        """(version, {bucket: data version}) of the latest manifest, only
-        looking at versions below ``before`` when given."""
-        try:
-            m = self.spark.read.schema("bucket INT, version LONG, v LONG").json(
-                f"{self.path}/_manifest")
-        except AnalysisException:
-            return None, {}
-        if before is not None:
-            m = m.filter(F.col("v") < before)
-        latest = m.agg(F.max("v")).first()[0]
-        if latest is None:
+        """(version, {bucket: data version}) of the latest complete manifest,
+        only looking at versions below ``before`` when given."""
+        versions = [v for v in self._versions() if before is None or v < before]
+        if not versions:
             return None, {}
-        rows = m.filter(F.col("v") == latest).select("bucket", "version").collect()
-        return int(latest), {int(r.bucket): int(r.version) for r in rows}
+        latest = versions[-1]
+        rows = (self.spark.read.schema("bucket INT, version LONG")
+                .json(f"{self.path}/_manifest/v={latest}").collect())
+        return latest, {int(r.bucket): int(r.version) for r in rows}
 
     def _read_buckets(self, layout: dict[int, int], only: set[int] | None = None) -> DataFrame:
         paths = [f"{self.path}/data/v={ver}/{_BUCKET}={b}" for b, ver in sorted(layout.items())
