@@ -243,3 +243,13 @@ def test_marker_lifetimes_runs(spark):
                    inc.marker_lifetimes(df, bucket_seconds=100).collect()))
     # gaps of exactly 120 s continue a run; 3579 s starts a new one
     assert runs == [("", 1, 0.0), ("p", 2, 100.0), ("p", 6, 421.0)]
+
+
+def test_approx_distinct_large_group_within_five_percent(spark):
+    from tracewise.operators.distinct import approx_distinct
+    df = spark.range(0, 60000).select((F.col("id") % 2).alias("g"),
+                                      (F.col("id") % 50000).cast("string").alias("v"))
+    small = spark.createDataFrame([(5, "a"), (5, "a"), (5, None), (5, "b")], "g long, v string")
+    got = {r.g: r.n for r in approx_distinct(df.unionByName(small), ["g"], ["v"], "n").collect()}
+    assert abs(got[0] - 25000) <= 0.05 * 25000 and abs(got[1] - 25000) <= 0.05 * 25000
+    assert got[5] == 3

@@ -57,10 +57,13 @@ def resolve_requests(requests: DataFrame, zones: DataFrame, shards: int = 1) ->
     request is a HIT when an earlier request for the domain was answered;
     unresolved requests are always MISS and never cached.
     """
-    joined = (requests.join(normalize_zones(zones), "domain", "left")
-              .withColumn("ip_address", F.coalesce("ip_address", F.lit(NO_ADDRESS))))
+    # A domain's answer does not depend on the request, so the first request
+    # of a resolved domain is its first request overall: the earlier-request
+    # check runs on the raw requests and the zone join happens once.
+    seen = earlier_flagged(requests, "domain", ["ts", "request_id"], F.lit(True), "_seen")
+    labelled = (seen.join(normalize_zones(zones), "domain", "left")
+                .withColumn("ip_address", F.coalesce("ip_address", F.lit(NO_ADDRESS))))
     resolved = F.col("ip_address") != F.lit(NO_ADDRESS)
-    labelled = earlier_flagged(joined, "domain", ["ts", "request_id"], resolved, "_seen")
     return labelled.select(
         "request_id", "ts", "domain", "ip_address",
         shard_by_codepoint("domain", shards).alias("partition_number"),
