@@ -27,6 +27,7 @@ CASES = [
     (L.daily_hit_miss, L.DAILY_HIT_MISS_SQL),
     (L.approx_distinct_domains, L.APPROX_DISTINCT_DOMAINS_SQL),
     (L.top_requested_domains, L.TOP_REQUESTED_DOMAINS_SQL),
+    (L.domain_miss_hotlist, L.DOMAIN_MISS_HOTLIST_SQL),
     (L.domain_head, L.DOMAIN_HEAD_SQL),
     (L.domain_file_load, L.DOMAIN_FILE_LOAD_SQL),
     (L.lookup_resolve, L.LOOKUP_RESOLVE_SQL),

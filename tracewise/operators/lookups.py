@@ -319,6 +319,17 @@ def top_requested_domains(requests: DataFrame, k: int = 25) -> DataFrame:
                       (F.col("requests") / total).alias("share"))
 
 
+def miss_hotlist(outcome_log: DataFrame, k: int = 25) -> DataFrame:
+    """Domains with the most recorded misses: requests, misses and miss
+    rate; ties by domain. Candidates for a larger or pinned cache."""
+    per_domain = outcome_log.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("result") == MISS).alias("misses"))
+    top = top_k(per_domain.filter(F.col("misses") > 0), k,
+                [F.col("misses").desc(), F.col("domain").asc()])
+    return top.select("rank", "domain", "requests", "misses",
+                      (F.col("misses") / F.col("requests")).alias("miss_rate"))
+
+
 # -- cache snapshot ---------------------------------------------------------------
 
 def cache_entries(answer_log: DataFrame) -> DataFrame:

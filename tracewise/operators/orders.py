@@ -91,6 +91,13 @@ def first_entries(events: DataFrame) -> DataFrame:
     return events.groupBy("ID", "stage").agg(F.min("t").alias("entry_time"))
 
 
+def hourly_entries(first: DataFrame) -> DataFrame:
+    """Orders entering each stage per UTC hour (by first entry time)."""
+    hour = F.timestamp_millis(F.floor(F.col("entry_time") / F.lit(3_600_000)) * 3_600_000)
+    return first.groupBy("stage", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("orders"))
+
+
 def _entry_cols(stages) -> list[Column]:
     return [F.min(F.when(F.col("stage_index") == i, F.col("t"))).alias(f"_e{i}")
             for i in range(len(stages))]

@@ -123,6 +123,11 @@ def top_requested_domains(spark: SparkSession, data_dir: str, k: int = 25) -> Da
     return ops.top_requested_domains(_t(spark, data_dir, "lookup_requests"), k)
 
 
+def domain_miss_hotlist(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """The k domains with the most recorded cache misses."""
+    return ops.miss_hotlist(_t(spark, data_dir, "outcome_log"), k)
+
+
 def lookup_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One metrics table (section, key, metric, value) with the hit/miss
     counts, the request-gap statistics per shard and the resolved load per
@@ -385,6 +390,15 @@ SELECT CAST(row_number() OVER (ORDER BY requests DESC, domain) AS INTEGER) AS ra
 FROM c ORDER BY requests DESC, domain LIMIT 25
 """
 
+DOMAIN_MISS_HOTLIST_SQL = """
+WITH c AS (SELECT domain, count(*) AS requests,
+                  count(*) FILTER (WHERE result = 'MISS') AS misses
+           FROM outcome_log GROUP BY domain)
+SELECT CAST(row_number() OVER (ORDER BY misses DESC, domain) AS INTEGER) AS rank, domain,
+       requests, misses, misses / requests AS miss_rate
+FROM c WHERE misses > 0 ORDER BY misses DESC, domain LIMIT 25
+"""
+
 DOMAIN_HEAD_SQL = """
 SELECT line_no, domain, row_number() OVER (ORDER BY line_no) <= 25 AS hot
 FROM domain_list ORDER BY line_no LIMIT 500

@@ -146,6 +146,11 @@ def stage_first_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_entries(ops.stage_events(_messages(spark, data_dir)))
 
 
+def stage_hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders entering each stage per UTC hour, for capacity planning."""
+    return ops.hourly_entries(ops.first_entries(ops.stage_events(_messages(spark, data_dir))))
+
+
 def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds from the immediately preceding stage, per order and stage."""
     lat = ops.stage_latency(ops.stage_events(_messages(spark, data_dir)))
@@ -232,6 +237,11 @@ SELECT topic, partition, "offset", epoch_us(timestamp) // 1000 AS ms FROM stage_
 
 STAGE_FIRST_ENTRY_SQL = f"SELECT ID, stage, min(t) AS entry_time FROM ({_EVENTS}) GROUP BY ID, stage"
 
+STAGE_HOURLY_ENTRIES_SQL = f"""
+SELECT stage, to_timestamp(floor(entry_time / 3600000) * 3600) AS hour_start, count(*) AS orders
+FROM ({STAGE_FIRST_ENTRY_SQL}) GROUP BY ALL
+"""
+
 _FIRST = f"""
 SELECT ID, stage, {_idx('stage')} AS idx, min(t) AS entry_time
 FROM ({_EVENTS}) GROUP BY ID, stage
