@@ -100,15 +100,20 @@ class KeyedStore:
         merge = merge or replace_rows(self.key)
         _, base = self._manifest_rows(before=version)
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
-        incoming = rows.select([F.col(f.name) for f in self.schema.fields])
-        touched = {int(r[0]) for r in incoming.select(bucket.alias(_BUCKET)).distinct().collect()}
-        if not touched:
-            return
-        stored = self._read_buckets(base, only=touched)
-        merged = merge(stored, incoming).select([F.col(f.name) for f in self.schema.fields])
-        (merged.withColumn(_BUCKET, bucket)
-         .write.mode("overwrite").partitionBy(_BUCKET)
-         .parquet(f"{self.path}/data/v={version}"))
+        # Used twice (touched buckets, then the merge): keep it for this call.
+        incoming = rows.select([F.col(f.name) for f in self.schema.fields]).persist()
+        try:
+            touched = {int(r[0]) for r in
+                       incoming.select(bucket.alias(_BUCKET)).distinct().collect()}
+            if not touched:
+                return
+            stored = self._read_buckets(base, only=touched)
+            merged = merge(stored, incoming).select([F.col(f.name) for f in self.schema.fields])
+            (merged.withColumn(_BUCKET, bucket)
+             .write.mode("overwrite").partitionBy(_BUCKET)
+             .parquet(f"{self.path}/data/v={version}"))
+        finally:
+            incoming.unpersist()
         layout = dict(base)
         layout.update({b: version for b in touched})
         manifest = self.spark.createDataFrame(sorted(layout.items()), "bucket INT, version LONG")
