@@ -123,3 +123,11 @@ def test_notifications_once_across_batches(spark, sf, scratch):
     got = spark_rows(SO.order_notifications(spark, src, out=out, max_files_per_trigger=1))
     assert got == duck_rows(duck(sf), SO.ORDER_NOTIFICATIONS_SQL)
     assert spark_rows(SO.order_notifications(spark, src, out=out)) == got
+
+
+def test_router_takes_an_explicit_source(spark, sf, scratch):
+    from tracewise.sources.tables import stream_table
+    source = stream_table(spark, sf, "incident_messages")
+    got = spark_rows(SI.incident_router(spark, None, out=os.path.join(scratch, "o"),
+                                        source=source))
+    assert got == duck_rows(duck(sf), SI.INCIDENT_ROUTER_SQL)

@@ -22,21 +22,23 @@ ROUTED = T.StructType([T.StructField("partition", T.IntegerType()),
 REJECT = struct(("topic", S), ("partition", T.IntegerType()), ("offset", L), ("raw", S))
 
 
-def _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark):
-    messages = stream_table(spark, data_dir, "incident_messages", max_files_per_trigger)
+def _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source=None):
+    messages = source if source is not None else stream_table(
+        spark, data_dir, "incident_messages", max_files_per_trigger)
     return ops.decode_incidents(distinct_envelopes(messages, dedup_watermark))
 
 
 def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    dedup_watermark: str | None = None, buckets: int = 16) -> DataFrame:
+                    dedup_watermark: str | None = None, buckets: int = 16,
+                    source: DataFrame | None = None) -> DataFrame:
     """Enrich every distinct incident message and write it to exactly one
     store: priority kinds are upserted by id into the real-time store, the
     rest appended to the date-partitioned historical table; unreadable
     messages go to the reject table. Returns both stores with the route."""
     out = out or run_dir(spark, "incident_router")
     realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED, buckets)
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -68,12 +70,13 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             dedup_watermark: str | None = None) -> DataFrame:
+                             dedup_watermark: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Append priority incidents as search-index documents (text
     coordinates, keywords, no id) through the exactly-once file sink with
     its own checkpoint."""
     out = out or run_dir(spark, "priority_incidents_index")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
     docs = ops.priority_index_rows(decoded.filter("ok"))
     run_available(docs.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out}/index"), f"{out}/_checkpoint")
@@ -82,11 +85,12 @@ def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None
 
 def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               dedup_watermark: str | None = None) -> DataFrame:
+                               dedup_watermark: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Append priority incidents with a stable id to the date-partitioned
     historical table through the exactly-once file sink."""
     out = out or run_dir(spark, "priority_incidents_history")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
     rows = ops.priority_history_rows(decoded.filter("ok"))
     run_available(rows.writeStream.format("parquet").outputMode("append")
                   .partitionBy("date").option("path", f"{out}/history"), f"{out}/_checkpoint")
@@ -98,7 +102,8 @@ def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | No
 def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,
                            max_files_per_trigger: int | None = None,
                            dedup_watermark: str | None = None,
-                           window: str = "5 minutes") -> DataFrame:
+                           window: str = "5 minutes",
+                           source: DataFrame | None = None) -> DataFrame:
     """Incidents per kind in five-minute windows of their reported time.
 
     Each micro-batch's counts are added into a versioned keyed store of
@@ -110,7 +115,7 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
     schema = struct(("window_start", NTZ), ("kind", S), ("incidents", L))
     key = ["window_start", "kind"]
     store = KeyedStore(spark, f"{out}/counts", key, schema)
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
     timed = ops.timestamp_fields(decoded.filter("ok")).filter(F.col("ts").isNotNull())
 
     def add_counts(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -51,14 +51,16 @@ def label_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, out: st
 
 def stream_lookup_label(spark: SparkSession, data_dir: str, shards: int = 1,
                         out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Label lookup requests HIT or MISS as they stream in, remembering
     resolved domains across micro-batches and restarts; returns the
     labelled lookup log. Requests must arrive in (ts, request_id) order
     across files, as a resolver would see them."""
     out = out or run_dir(spark, "stream_lookup_label")
     zones = ops.normalize_zones(read_table(spark, data_dir, "zone_answers"))
-    requests = stream_table(spark, data_dir, "lookup_requests", max_files_per_trigger)
+    requests = source if source is not None else stream_table(
+        spark, data_dir, "lookup_requests", max_files_per_trigger)
     run_batches(requests, lambda df, b: label_batch(spark, df, zones, out, b, shards),
                 f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/log", LOOKUP_LOG).select(*LOOKUP_LOG.fieldNames())
@@ -66,7 +68,8 @@ def stream_lookup_label(spark: SparkSession, data_dir: str, shards: int = 1,
 
 def stream_request_rate(spark: SparkSession, data_dir: str, shards: int = 4,
                         out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Requests per domain shard per minute, kept current as requests
     stream in, late ones included.
 
@@ -77,7 +80,8 @@ def stream_request_rate(spark: SparkSession, data_dir: str, shards: int = 4,
     out = out or run_dir(spark, "stream_request_rate")
     schema = struct(("window_start", TS), ("shard", I), ("requests", L))
     store = KeyedStore(spark, f"{out}/rates", ["window_start", "shard"], schema)
-    requests = stream_table(spark, data_dir, "lookup_requests", max_files_per_trigger)
+    requests = source if source is not None else stream_table(
+        spark, data_dir, "lookup_requests", max_files_per_trigger)
     counts = (requests.groupBy(F.window("ts", "1 minute").start.alias("window_start"),
                                shard_by_codepoint("domain", shards).alias("shard"))
               .agg(F.count(F.lit(1)).alias("requests")))

@@ -19,12 +19,14 @@ from tracewise.streaming.runner import distinct_envelopes, run_available, run_ba
 
 
 def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 source: DataFrame | None = None) -> DataFrame:
     """Publish every order line that types as a JSON message to the first
     stage topic; rejected lines go to ``<out>/rejects``. Returns the
     published messages (topic, ID, value)."""
     out = out or run_dir(spark, "order_intake")
-    lines = stream_table(spark, data_dir, "order_file", max_files_per_trigger)
+    lines = source if source is not None else stream_table(
+        spark, data_dir, "order_file", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = ops.type_order_lines(batch)
@@ -40,7 +42,8 @@ def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def stream_stage_advance(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         dedup_watermark: str | None = None) -> DataFrame:
+                         dedup_watermark: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Forward stage messages to the next stage's topic as they arrive.
 
     One stateless query per source stage, each with its own checkpoint
@@ -49,8 +52,9 @@ def stream_stage_advance(spark: SparkSession, data_dir: str, out: str | None = N
     """
     out = out or run_dir(spark, "stream_stage_advance")
     for stage in STAGES[:-1]:
-        source = stream_table(spark, data_dir, "stage_messages", max_files_per_trigger)
-        mine = distinct_envelopes(source.filter(F.col("topic") == stage), dedup_watermark)
+        messages = source if source is not None else stream_table(
+            spark, data_dir, "stage_messages", max_files_per_trigger)
+        mine = distinct_envelopes(messages.filter(F.col("topic") == stage), dedup_watermark)
         forwarded = ops.forward(mine)
         run_batches(forwarded, lambda df, b, s=stage: publish(df, f"{out}/topics/{s}", b),
                     f"{out}/_checkpoint/{stage}")
@@ -66,7 +70,7 @@ def _partials_schema(spark: SparkSession):
 
 def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         buckets: int = 16) -> DataFrame:
+                         buckets: int = 16, source: DataFrame | None = None) -> DataFrame:
     """Keep one tracking document per order current as stage messages
     stream in.
 
@@ -79,7 +83,8 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
     """
     out = out or run_dir(spark, "stream_order_tracker")
     store = KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark), buckets)
-    messages = stream_table(spark, data_dir, "stage_messages", max_files_per_trigger)
+    messages = source if source is not None else stream_table(
+        spark, data_dir, "stage_messages", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = ops.decode_stage_messages(batch)
@@ -95,12 +100,14 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
 
 def order_notifications(spark: SparkSession, data_dir: str, out: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        dedup_watermark: str | None = None) -> DataFrame:
+                        dedup_watermark: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Append one notification per distinct stage message with an order ID
     to the outbox (``<out>/outbox``), through Spark's exactly-once file
     sink; a restart sends nothing twice."""
     out = out or run_dir(spark, "order_notifications")
     messages = distinct_envelopes(
+        source if source is not None else
         stream_table(spark, data_dir, "stage_messages", max_files_per_trigger), dedup_watermark)
     notes = ops.notifications(ops.decode_stage_messages(messages))
     run_available(notes.writeStream.format("parquet").outputMode("append")
