@@ -161,13 +161,16 @@ def latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 # -- documents -------------------------------------------------------------------
 
-def partial_documents(events: DataFrame, stages=STAGES) -> DataFrame:
-    """Per order: its first event key and payload, and the least time per
-    stage. This form merges associatively (see :func:`merge_partials`)."""
+def partial_documents(events: DataFrame, stages=STAGES, extra_keys=()) -> DataFrame:
+    """Per order: its first event key and payload, its latest event time and
+    the least time per stage. This form merges associatively (see
+    :func:`merge_partials`). ``extra_keys`` split each order further (for
+    example into the two sides of a cutoff) within the same grouped pass."""
     key = F.struct("t", "stage_index", "partition", "offset")
     first = F.min_by(F.struct(*PAYLOAD), key)
-    return events.groupBy("ID").agg(F.min(key).alias("_first"), first.alias("_payload"),
-                                    *_entry_cols(stages))
+    return events.groupBy("ID", *extra_keys).agg(
+        F.min(key).alias("_first"), first.alias("_payload"), F.max("t").alias("_last"),
+        *_entry_cols(stages))
 
 
 def merge_partials(stored: DataFrame, incoming: DataFrame, stages=STAGES) -> DataFrame:
@@ -181,7 +184,8 @@ def merge_partials(stored: DataFrame, incoming: DataFrame, stages=STAGES) -> Dat
     take_in = F.col("s._first").isNull() | (F.col("i._first") < F.col("s._first"))
     cols = [F.coalesce("s.ID", "i.ID").alias("ID"),
             F.when(take_in, F.col("i._first")).otherwise(F.col("s._first")).alias("_first"),
-            F.when(take_in, F.col("i._payload")).otherwise(F.col("s._payload")).alias("_payload")]
+            F.when(take_in, F.col("i._payload")).otherwise(F.col("s._payload")).alias("_payload"),
+            F.greatest(F.col("s._last"), F.col("i._last")).alias("_last")]
     cols += [F.least(F.col(f"s._e{k}"), F.col(f"i._e{k}")).alias(f"_e{k}")
              for k in range(len(stages))]
     return j.select(*cols)

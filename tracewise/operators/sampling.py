@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tracewise.functions.draws import pick, random_letters, uniform_index
 from tracewise.functions import orders as vocab
 from tracewise.operators.ids import dense_ids, expand_counts
+from tracewise.session import shared_root
 
 
 def domain_head(domains: DataFrame, n: int = 500, k: int = 25) -> DataFrame:
@@ -67,7 +68,10 @@ def bootstrap_sample(spark: SparkSession, rows: DataFrame, n: int, seed: int,
     its candidate. Copies of a row are identical, so which copy a draw gets
     does not matter.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
+    # Used by several jobs below (range bounds, numbering, total): written
+    # once to the shared checkpoint folder instead of recomputed each time.
+    shared_root(spark)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     others = [c for c in rows.columns if c != order_by]
     numbered = dense_ids(counted, order_by, out="_last", weight="_c",
                          extra_order=others)

@@ -175,9 +175,9 @@ def stage_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders not yet delivered: furthest stage and time since entering it,
     as of the latest event time in the input."""
-    events = ops.stage_events(_messages(spark, data_dir))
-    as_of = events.agg(F.max("t")).scalar()
-    return ops.stalled_orders(ops.partial_documents(events), as_of)
+    partials = ops.partial_documents(ops.stage_events(_messages(spark, data_dir)))
+    as_of = partials.agg(F.max("_last")).scalar()
+    return ops.stalled_orders(partials, as_of)
 
 
 def delivered_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +189,14 @@ def order_document_merge(spark: SparkSession, data_dir: str,
                          cutoff_ms: int | None = None) -> DataFrame:
     """Documents of the messages before a cutoff (default: the median
     message time) merged with documents of the later messages."""
-    events = ops.stage_events(_messages(spark, data_dir))
-    cutoff = (F.lit(int(cutoff_ms)) if cutoff_ms is not None
-              else events.agg(F.percentile_approx("t", 0.5)).scalar())
-    stored = ops.partial_documents(events.filter(F.col("t") < cutoff))
-    incoming = ops.partial_documents(events.filter(F.col("t") >= cutoff))
+    messages = _messages(spark, data_dir)
+    cutoff = (F.lit(int(cutoff_ms)) if cutoff_ms is not None else
+              messages.agg(F.percentile_approx(to_epoch_millis("timestamp"), 0.5)).scalar())
+    # Both sides come from one decode and one grouped pass keyed by (ID, side).
+    events = ops.stage_events(messages).withColumn("_incoming", F.col("t") >= cutoff)
+    sides = ops.partial_documents(events, extra_keys=["_incoming"])
+    stored = sides.filter(~F.col("_incoming")).drop("_incoming")
+    incoming = sides.filter(F.col("_incoming")).drop("_incoming")
     merged = ops.finish_documents(ops.merge_partials(stored, incoming), payload=["price", "email"])
     return merged.select("ID", "start_time", *STAGES, "price", "email")
 
