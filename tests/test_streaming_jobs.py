@@ -31,3 +31,21 @@ def test_stream_matches_reference_sql(spark, data_root, job, sql, sf):
     want = duck_rows(duck(data_dir), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_intake_messages_parse_back(spark, data_root, sf):
+    from pyspark.sql import functions as F
+
+    from tracewise.plans import orders as O
+    from tracewise.schemas import ORDER_FIELDS, ORDER_MESSAGE
+
+    data_dir = f"{data_root}/{sf}"
+    published = SO.order_intake(spark, data_dir)
+    assert {r.topic for r in published.select("topic").distinct().collect()} == {"Procesando"}
+    parsed = published.select("ID", F.from_json("value", ORDER_MESSAGE).alias("m"))
+    assert parsed.filter(F.col("ID") != F.col("m.ID")).count() == 0
+    got = spark_rows(parsed.select(*[F.col(f"m.{f}") for f in ORDER_FIELDS]))
+    assert got == spark_rows(O.order_file_scan(spark, data_dir))
+    keys = published.select(F.map_keys(F.from_json("value", "map<string,string>")).alias("k"))
+    assert {tuple(r.k) for r in keys.distinct().collect()} == {tuple(ORDER_MESSAGE.fieldNames())}

@@ -78,7 +78,12 @@ def decode_stage_messages(messages: DataFrame) -> DataFrame:
 def stage_events(messages: DataFrame, stages=STAGES) -> DataFrame:
     """Readable messages of known stages as events: ID, stage, its position,
     event time in epoch ms, envelope identity and payload."""
-    d = decode_stage_messages(messages).filter("ok")
+    return events_of(decode_stage_messages(messages), stages)
+
+
+def events_of(decoded: DataFrame, stages=STAGES) -> DataFrame:
+    """Events from already decoded stage messages (see :func:`stage_events`)."""
+    d = decoded.filter("ok")
     return d.select("ID", "stage", stage_index("stage", stages).alias("stage_index"),
                     epoch_millis("timestamp").alias("t"), "partition", "offset",
                     *PAYLOAD).filter(F.col("stage_index").isNotNull())

@@ -61,8 +61,14 @@ def stream_lookup_label(spark: SparkSession, data_dir: str, shards: int = 1,
     zones = ops.normalize_zones(read_table(spark, data_dir, "zone_answers"))
     requests = source if source is not None else stream_table(
         spark, data_dir, "lookup_requests", max_files_per_trigger)
-    run_batches(requests, lambda df, b: label_batch(spark, df, zones, out, b, shards),
-                f"{out}/_checkpoint")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            label_batch(spark, batch, zones, out, batch_id, shards)
+        finally:
+            batch.unpersist()
+
+    run_batches(requests, handle, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/log", LOOKUP_LOG).select(*LOOKUP_LOG.fieldNames())
 
 

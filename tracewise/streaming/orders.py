@@ -29,12 +29,15 @@ def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
         spark, data_dir, "order_file", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = ops.type_order_lines(batch)
-        accepted = ops.accepted_orders(typed)
-        publish(accepted.select(F.lit(STAGES[0]).alias("topic"), "ID",
-                                ops.order_message_value().alias("value")),
-                f"{out}/topics", batch_id)
-        write_batch(ops.rejected_orders(typed), f"{out}/rejects", batch_id)
+        typed = ops.type_order_lines(batch).persist()
+        try:
+            accepted = ops.accepted_orders(typed)
+            publish(accepted.select(F.lit(STAGES[0]).alias("topic"), "ID",
+                                    ops.order_message_value().alias("value")),
+                    f"{out}/topics", batch_id)
+            write_batch(ops.rejected_orders(typed), f"{out}/rejects", batch_id)
+        finally:
+            typed.unpersist()
 
     run_batches(lines, handle, f"{out}/_checkpoint")
     return read_topic_log(spark, f"{out}/topics", STAGES[0]).select("topic", "ID", "value")
@@ -87,12 +90,15 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
         spark, data_dir, "stage_messages", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = ops.decode_stage_messages(batch)
-        write_batch(decoded.filter(~F.col("ok")).select("stage", "partition", "offset",
-                                                        "timestamp", "value"),
-                    f"{out}/rejects", batch_id)
-        partials = ops.partial_documents(ops.stage_events(batch))
-        store.upsert(partials, version=batch_id, merge=ops.merge_partials)
+        decoded = ops.decode_stage_messages(batch).persist()
+        try:
+            write_batch(decoded.filter(~F.col("ok")).select("stage", "partition", "offset",
+                                                            "timestamp", "value"),
+                        f"{out}/rejects", batch_id)
+            partials = ops.partial_documents(ops.events_of(decoded))
+            store.upsert(partials, version=batch_id, merge=ops.merge_partials)
+        finally:
+            decoded.unpersist()
 
     run_batches(messages, handle, f"{out}/_checkpoint")
     return ops.finish_documents(store.read())
