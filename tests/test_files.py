@@ -33,3 +33,20 @@ def test_domain_file_numbered_in_file_order(spark, scratch):
     assert [r.id for r in rows] == list(range(1, len(names) + 1))
     want = [None if n == "" else ("" if n == '""' else n) for n in names]
     assert [r.domain for r in rows] == want
+
+
+def test_sales_csv_with_crlf_quotes_and_accents(spark, scratch):
+    from tracewise.plans.orders import sales_file_scan_csv
+    path = os.path.join(scratch, "sales.csv")
+    # made-up sales lines in the exported layout
+    text = ("Transaction ID,Date,Product Category,Product Name,Units Sold,Unit Price,"
+            "Total Revenue,Region,Payment Method\r\n"
+            "1,2024-01-01,Home,\"Lamp, desk\",2,19.5,39.0,Europe,Card\r\n"
+            "2,2024-01-02,Home,\"Café \"\"Oro\"\" \",1,,,Asia,PayPal\r\n"
+            "2,2024-01-02,Home,\"Café \"\"Oro\"\" \",1,,,Asia,PayPal\r\n"
+            "3,2024-01-03,Toys,Ñandú,1,12000000.0,12000000.0,North America,Card\r\n")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = [tuple(r) for r in sales_file_scan_csv(spark, path).collect()]
+    assert sorted(rows, key=str) == sorted([("Lamp, desk", 19.5), ('Café "Oro" ', None),
+                                            ('Café "Oro" ', None), ("Ñandú", 12000000.0)], key=str)
