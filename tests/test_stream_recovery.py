@@ -131,3 +131,14 @@ def test_router_takes_an_explicit_source(spark, sf, scratch):
     got = spark_rows(SI.incident_router(spark, None, out=os.path.join(scratch, "o"),
                                         source=source))
     assert got == duck_rows(duck(sf), SI.INCIDENT_ROUTER_SQL)
+
+
+def test_request_rate_late_rows_across_batches(spark, sf, scratch):
+    from tracewise.streaming.lookups import STREAM_REQUEST_RATE_SQL
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    # storage order keeps the late rows late; a later file also reaches back in time
+    split_table(sf, "lookup_requests", src, 4)
+    got = spark_rows(SL.stream_request_rate(spark, src, out=os.path.join(scratch, "o"),
+                                            max_files_per_trigger=1))
+    assert got == duck_rows(duck(sf), STREAM_REQUEST_RATE_SQL)
