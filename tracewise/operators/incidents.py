@@ -35,8 +35,12 @@ def decode_incidents(messages: DataFrame) -> DataFrame:
 
 
 def distinct_readable(decoded: DataFrame) -> DataFrame:
-    """Readable messages, each envelope (topic, partition, offset) once."""
-    return decoded.filter("ok").dropDuplicates(["topic", "partition", "offset"])
+    """Readable messages, each envelope (topic, partition, offset) once.
+
+    Envelopes sharing that key are exact copies (and decode alike), so a
+    full-row ``distinct`` equals key de-duplication and runs as a hash
+    aggregation."""
+    return decoded.filter("ok").distinct()
 
 
 def timestamp_fields(decoded: DataFrame) -> DataFrame:

@@ -240,8 +240,14 @@ def delivered_value(documents: DataFrame, last_stage: str = STAGES[-1]) -> DataF
 # -- forwarding --------------------------------------------------------------------
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical."""
-    return messages.dropDuplicates(ENVELOPE_KEY)
+    """One row per (topic, partition, offset).
+
+    Envelopes sharing that key are exact copies, so a full-row ``distinct``
+    is the same as de-duplicating on the key, and it plans as a hash
+    aggregation (a key-only ``dropDuplicates`` keeps a ``first`` of each
+    text column, which forces a sort-based aggregation).
+    """
+    return messages.distinct()
 
 
 def forward(messages: DataFrame, stages=STAGES) -> DataFrame:
