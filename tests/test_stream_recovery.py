@@ -142,3 +142,9 @@ def test_request_rate_late_rows_across_batches(spark, sf, scratch):
     got = spark_rows(SL.stream_request_rate(spark, src, out=os.path.join(scratch, "o"),
                                             max_files_per_trigger=1))
     assert got == duck_rows(duck(sf), STREAM_REQUEST_RATE_SQL)
+
+
+def test_notifications_with_bounded_dedup_state(spark, sf, scratch):
+    got = spark_rows(SO.order_notifications(spark, sf, out=os.path.join(scratch, "o"),
+                                            dedup_watermark="1 day"))
+    assert got == duck_rows(duck(sf), SO.ORDER_NOTIFICATIONS_SQL)

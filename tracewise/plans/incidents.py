@@ -168,7 +168,7 @@ def incident_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 _OBJ = "coalesce(json_valid(value) AND try(json_type(value)) = 'OBJECT', false)"
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_DECODED = f"""
+DECODED_INCIDENTS_SQL = f"""
 SELECT topic, partition, "offset", {_OBJ} AS ok,
        CASE WHEN {_OBJ} THEN json_extract_string(value, '$.type') END AS type,
        CASE WHEN {_OBJ} THEN json_extract_string(value, '$.position') END AS position,
@@ -178,7 +178,7 @@ FROM incident_messages
 """
 
 INCIDENT_DECODE_SQL = f"""
-SELECT partition, "offset", ok, type, position, ts_text AS timestamp, raw FROM ({_DECODED})
+SELECT partition, "offset", ok, type, position, ts_text AS timestamp, raw FROM ({DECODED_INCIDENTS_SQL})
 """
 
 _TS = (f"CASE WHEN regexp_matches(ts_text, '{_ISO}') "
@@ -187,7 +187,7 @@ _TS = (f"CASE WHEN regexp_matches(ts_text, '{_ISO}') "
 INCIDENT_TIMESTAMP_FIELDS_SQL = f"""
 SELECT partition, "offset", ts, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS iso,
        strftime(ts, '%Y-%m-%d') AS date
-FROM (SELECT *, {_TS} AS ts FROM ({_DECODED}) WHERE ok)
+FROM (SELECT *, {_TS} AS ts FROM ({DECODED_INCIDENTS_SQL}) WHERE ok)
 """
 
 _XY_INT = r"translate3d\((-?\d+)px,\s*(-?\d+)px"
@@ -198,7 +198,7 @@ SELECT partition, "offset",
             THEN CAST(regexp_extract(position, '{_XY_INT}', 1) AS DOUBLE) END AS x_coordinate,
        CASE WHEN regexp_matches(position, '{_XY_INT}')
             THEN CAST(regexp_extract(position, '{_XY_INT}', 2) AS DOUBLE) END AS y_coordinate
-FROM ({_DECODED}) WHERE ok
+FROM ({DECODED_INCIDENTS_SQL}) WHERE ok
 """
 
 _PREFIX = "transform: translate3d("
@@ -213,11 +213,11 @@ def _piece(i: int) -> str:
 
 COORDINATES_SPLIT_SQL = f"""
 SELECT partition, "offset", {_piece(0)} AS x_coordinate, {_piece(1)} AS y_coordinate
-FROM ({_DECODED}) WHERE ok
+FROM ({DECODED_INCIDENTS_SQL}) WHERE ok
 """
 
 TYPE_KEYWORDS_SQL = f"""
-SELECT partition, "offset", string_split(type, ' ') AS keywords FROM ({_DECODED}) WHERE ok
+SELECT partition, "offset", string_split(type, ' ') AS keywords FROM ({DECODED_INCIDENTS_SQL}) WHERE ok
 """
 
 _RID = ("(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || "
@@ -231,11 +231,11 @@ _PRIORITY = ("coalesce(contains(type, 'accident') OR contains(type, 'road-closed
              "OR contains(type, 'hazard'), false)")
 
 INCIDENT_FILTER_SQL = f"""
-SELECT partition, "offset", type, position, ts_text AS timestamp FROM ({_DECODED})
+SELECT partition, "offset", type, position, ts_text AS timestamp FROM ({DECODED_INCIDENTS_SQL})
 WHERE ok AND {_PRIORITY}
 """
 
-_ROUTED = f"""
+ROUTED_INCIDENTS_SQL = f"""
 SELECT partition, "offset", {_RID} AS id, type, position, ts AS timestamp,
        strftime(ts, '%Y-%m-%d') AS date,
        CASE WHEN regexp_matches(position, '{_XY_INT}')
@@ -244,37 +244,37 @@ SELECT partition, "offset", {_RID} AS id, type, position, ts AS timestamp,
             THEN CAST(regexp_extract(position, '{_XY_INT}', 2) AS DOUBLE) END AS y_coordinate,
        ['alert'] AS type_keywords,
        CASE WHEN {_PRIORITY} THEN 'realtime' ELSE 'historical' END AS route
-FROM (SELECT DISTINCT ON (topic, partition, "offset") *, {_TS} AS ts FROM ({_DECODED}) WHERE ok)
+FROM (SELECT DISTINCT ON (topic, partition, "offset") *, {_TS} AS ts FROM ({DECODED_INCIDENTS_SQL}) WHERE ok)
 """
 
 INCIDENT_ENRICH_SQL = f"""
 SELECT partition, "offset", id, type, position, timestamp, date, x_coordinate, y_coordinate,
-       type_keywords FROM ({_ROUTED})
+       type_keywords FROM ({ROUTED_INCIDENTS_SQL})
 """
 
-INCIDENT_ROUTE_SQL = f'SELECT partition, "offset", type, route FROM ({_ROUTED})'
+INCIDENT_ROUTE_SQL = f'SELECT partition, "offset", type, route FROM ({ROUTED_INCIDENTS_SQL})'
 
 REALTIME_INCIDENT_UPSERT_SQL = f"""
 SELECT DISTINCT ON (id) id, type, position, timestamp, date, x_coordinate, y_coordinate,
-       type_keywords FROM ({_ROUTED}) WHERE route = 'realtime'
+       type_keywords FROM ({ROUTED_INCIDENTS_SQL}) WHERE route = 'realtime'
 """
 
 HISTORICAL_INCIDENT_APPEND_SQL = f"""
 SELECT id, type, position, timestamp, date, x_coordinate, y_coordinate, type_keywords
-FROM ({_ROUTED}) WHERE route = 'historical'
+FROM ({ROUTED_INCIDENTS_SQL}) WHERE route = 'historical'
 """
 
 _KIND = ("CASE WHEN regexp_matches(type, '(^| )alert-') "
          "THEN regexp_extract(type, '(^| )alert-([^ ]*)', 2) END")
 
 INCIDENT_DAILY_KIND_COUNTS_SQL = f"""
-SELECT date, {_KIND} AS kind, route, count(*) AS incidents FROM ({_ROUTED}) GROUP BY ALL
+SELECT date, {_KIND} AS kind, route, count(*) AS incidents FROM ({ROUTED_INCIDENTS_SQL}) GROUP BY ALL
 """
 
 INCIDENT_HOTSPOTS_SQL = f"""
 WITH c AS (SELECT CAST(floor(x_coordinate / 100) AS BIGINT) AS cell_x,
                   CAST(floor(y_coordinate / 100) AS BIGINT) AS cell_y, count(*) AS sightings
-           FROM ({_ROUTED}) WHERE route = 'realtime' AND x_coordinate IS NOT NULL
+           FROM ({ROUTED_INCIDENTS_SQL}) WHERE route = 'realtime' AND x_coordinate IS NOT NULL
              AND y_coordinate IS NOT NULL GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY sightings DESC, cell_x, cell_y) AS INTEGER) AS rank,
        cell_x, cell_y, sightings
@@ -283,11 +283,11 @@ FROM c ORDER BY sightings DESC, cell_x, cell_y LIMIT 20
 
 APPROX_DISTINCT_MARKERS_SQL = f"""
 SELECT date, count(DISTINCT struct_pack(t := type, p := position)) AS markers
-FROM ({_ROUTED}) WHERE date IS NOT NULL GROUP BY date
+FROM ({ROUTED_INCIDENTS_SQL}) WHERE date IS NOT NULL GROUP BY date
 """
 
 INCIDENT_LIFETIMES_SQL = f"""
-WITH r AS (SELECT type, position, timestamp, partition, "offset" FROM ({_ROUTED})
+WITH r AS (SELECT type, position, timestamp, partition, "offset" FROM ({ROUTED_INCIDENTS_SQL})
            WHERE timestamp IS NOT NULL AND type IS NOT NULL),
      g AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
                             OR epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 120000000

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tracewise.functions.incidents import alert_kind
 from tracewise.operators import incidents as ops
-from tracewise.plans.incidents import RECORD
+from tracewise.plans.incidents import DECODED_INCIDENTS_SQL, RECORD, ROUTED_INCIDENTS_SQL
 from tracewise.schemas import L, NTZ, S, struct
 from tracewise.session import run_dir
 from tracewise.sinks.batches import read_batches, write_batch
@@ -138,26 +138,16 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
 
 # -- reference SQL ---------------------------------------------------------------
 
-def _routed_sql() -> str:
-    from tracewise.plans import incidents as batch
-    return batch._ROUTED
-
-
-def _decoded_sql() -> str:
-    from tracewise.plans import incidents as batch
-    return batch._DECODED
-
-
 INCIDENT_ROUTER_SQL = f"""
 SELECT partition, "offset", id, type, position, timestamp, date, x_coordinate, y_coordinate,
-       type_keywords, route FROM ({_routed_sql()})
+       type_keywords, route FROM ({ROUTED_INCIDENTS_SQL})
 """
 
 _PIDX = f"""
 SELECT DISTINCT ON (topic, partition, "offset") *,
        CASE WHEN regexp_matches(ts_text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
             THEN TRY_CAST(replace(ts_text, 'T', ' ') AS TIMESTAMP) END AS ts
-FROM ({_decoded_sql()})
+FROM ({DECODED_INCIDENTS_SQL})
 WHERE ok AND coalesce(contains(type, 'accident') OR contains(type, 'road-closed')
                       OR contains(type, 'hazard'), false)
 """
@@ -195,6 +185,6 @@ SELECT TIMESTAMP '1970-01-01' + to_microseconds(CAST(floor(epoch_us(ts) / 300000
 FROM (SELECT DISTINCT ON (topic, partition, "offset") *,
              CASE WHEN regexp_matches(ts_text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
                   THEN TRY_CAST(replace(ts_text, 'T', ' ') AS TIMESTAMP) END AS ts
-      FROM ({_decoded_sql()}) WHERE ok)
+      FROM ({DECODED_INCIDENTS_SQL}) WHERE ok)
 WHERE ts IS NOT NULL GROUP BY ALL
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracewise.functions.orders import STAGES
 from tracewise.operators import orders as ops
+from tracewise.plans import orders as batch_orders
 from tracewise.schemas import TABLES
 from tracewise.session import run_dir
 from tracewise.sinks.batches import write_batch
@@ -124,11 +125,6 @@ def order_notifications(spark: SparkSession, data_dir: str, out: str | None = No
 # -- reference SQL ---------------------------------------------------------------
 # The stream jobs end in the same tables as these batch queries.
 
-def _reference():
-    from tracewise.plans import orders as batch
-    return batch
-
-
-STREAM_STAGE_ADVANCE_SQL = _reference().STAGE_ADVANCE_SQL
-STREAM_ORDER_TRACKER_SQL = _reference().ORDER_DOCUMENTS_SQL
-ORDER_NOTIFICATIONS_SQL = _reference().ORDER_NOTIFICATIONS_SQL
+STREAM_STAGE_ADVANCE_SQL = batch_orders.STAGE_ADVANCE_SQL
+STREAM_ORDER_TRACKER_SQL = batch_orders.ORDER_DOCUMENTS_SQL
+ORDER_NOTIFICATIONS_SQL = batch_orders.ORDER_NOTIFICATIONS_SQL
