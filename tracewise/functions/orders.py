@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 # The five stage topics, in the order an order moves through them.
 STAGES = ("Procesando", "Preparacion", "Finalizado", "Enviado", "Entregado")
 
-# Vocabularies the order-file generator picks from, as in the original
-# sales-order generator: payment gateways, card brands, banks, regions,
-# street addresses and mail domains.
+# Vocabularies the order-file generator picks from: payment gateways, card
+# brands, banks, Chilean regions, street addresses and mail domains.
 PAYMENT_GATEWAYS = ("MercadoPago", "Webpay", "EtPay", "Kiphu")
 CARD_BRANDS = ("VISA", "Mastercard", "AMEX")
 BANKS = ("Santander", "Banco de Chile", "Banco Estado", "Banco BCI", "Banco Falabella")
