@@ -148,3 +148,14 @@ def test_notifications_with_bounded_dedup_state(spark, sf, scratch):
     got = spark_rows(SO.order_notifications(spark, sf, out=os.path.join(scratch, "o"),
                                             dedup_watermark="1 day"))
     assert got == duck_rows(duck(sf), SO.ORDER_NOTIFICATIONS_SQL)
+
+
+def test_keyed_store_readers_keep_their_version(spark, scratch):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"], schema, buckets=2)
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema))
+    before = store.read()
+    store.upsert(spark.createDataFrame([("a", 10), ("c", 3)], schema))
+    assert sorted(map(tuple, before.collect())) == [("a", 1), ("b", 2)]
+    assert sorted(map(tuple, store.read().collect())) == [("a", 10), ("b", 2), ("c", 3)]
+    assert store.next_version() == 2
