@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracewise.functions import orders as vocab
@@ -48,7 +49,9 @@ def test_bootstrap_job_on_tables(spark, sf001):
     assert out.agg(F.countDistinct("ID")).first()[0] == 3000
 
 
-def test_hot_key_oversample(spark, sf001):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hot_key_oversample(spark, data_root, sf):
+    sf001 = f"{data_root}/{sf}"
     total = 5000
     out = lookups.hot_key_oversample(spark, sf001, total=total, hot=25, seed=3)
     base = spark.read.parquet(f"{sf001}/domain_list.parquet")
@@ -68,7 +71,9 @@ def test_hot_key_oversample_no_extra_rows(spark, sf001):
     assert out.filter(F.col("draw").isNotNull()).count() == 0
 
 
-def test_attribute_fill_vocabularies_and_determinism(spark, sf001):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_attribute_fill_vocabularies_and_determinism(spark, data_root, sf):
+    sf001 = f"{data_root}/{sf}"
     a = orders.order_attribute_fill(spark, sf001, seed=1)
     rows = a.collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/order_file.parquet").count()
@@ -95,7 +100,9 @@ def test_synthetic_email_pattern(spark, sf001):
     assert len({r.email for r in out}) > 0.95 * len(out)
 
 
-def test_order_dataset_build(spark, sf001):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_dataset_build(spark, data_root, sf):
+    sf001 = f"{data_root}/{sf}"
     out = orders.order_dataset_build(spark, sf001, n=2500, seed=3)
     rows = out.collect()
     assert sorted(r.ID for r in rows) == list(range(1, 2501))
