@@ -253,3 +253,13 @@ def test_approx_distinct_large_group_within_five_percent(spark):
     got = {r.g: r.n for r in approx_distinct(df.unionByName(small), ["g"], ["v"], "n").collect()}
     assert abs(got[0] - 25000) <= 0.05 * 25000 and abs(got[1] - 25000) <= 0.05 * 25000
     assert got[5] == 3
+
+
+def test_decoding_is_strict_json(spark):
+    # made-up payloads: single quotes and NaN are not JSON
+    rows = [("incidents", 0, 1, T0, "{'type': 'a'}"),
+            ("incidents", 0, 2, T0, '{"type": "a", "position": NaN}'),
+            ("incidents", 0, 3, T0, '{"type": "a"}')]
+    d = inc.decode_incidents(spark.createDataFrame(rows, TABLES["incident_messages"]))
+    assert [(r.offset, r.ok) for r in d.orderBy("offset").collect()] == [
+        (1, False), (2, False), (3, True)]

@@ -14,8 +14,11 @@ def parse_object(value, schema: T.StructType) -> Column:
     that holds the text whenever it is not a JSON object of that shape."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     v = F.col(value) if isinstance(value, str) else value
+    # Strict JSON: no single-quoted strings and no NaN/Infinity literals.
     return F.from_json(v, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT,
-                                         "mode": "PERMISSIVE"})
+                                         "mode": "PERMISSIVE",
+                                         "allowSingleQuotes": "false",
+                                         "allowNonNumericNumbers": "false"})
 
 
 def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str) -> DataFrame:
