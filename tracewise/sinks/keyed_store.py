@@ -44,20 +44,12 @@ class KeyedStore:
 
     # -- manifests ---------------------------------------------------------
     def _versions(self) -> list[int]:
-        """Published manifest versions, from one listing of the manifest
-        folder through the Hadoop filesystem API (no file is read)."""
+        """Published (complete) manifest versions, from one glob for their
+        commit markers through the Hadoop filesystem API."""
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and fs.exists(done):
-                versions.append(int(name[2:]))
-        return sorted(versions)
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/v=*/_SUCCESS")
+        found = pattern.getFileSystem(conf).globStatus(pattern) or []
+        return sorted(int(s.getPath().getParent().getName()[2:]) for s in found)
 
     def _manifest_rows(self, before: int | None = None) -> tuple[int | None, dict[int, int]]:
         """(version, {bucket: data version}) of the latest complete manifest,
