@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder, so that later steps survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tracewise.session import run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet and read back.
+
+    The plan starts anew from exact table sizes, which also lets adaptive
+    execution split skewed joins on it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
