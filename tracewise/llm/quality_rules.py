@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.llm.labelled import labelled_statistics, ratios
-from tracewise.llm.text import statistics
+from tracewise.llm.text import let, statistics
 
 
 @dataclass(frozen=True)
@@ -148,13 +148,10 @@ def verdict(s: Column, rules: list[Rule]) -> Column:
     return F.lit(None).cast("string") if found is None else found
 
 
-def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``docs`` with ``quality``: the statistics, ``base_failed``, ``rejected_by`` and ``kept``."""
-    measured = docs.withColumn("quality", statistics(F.col("text")))
-    s = F.col("quality")
-    failed, by = base_failed(s), verdict(s, rules)
-    return measured.withColumn("quality", s.withField("base_failed", failed).withField("rejected_by", by)
-                               .withField("kept", ~failed & by.isNull()))
+def judgement(text: Column, rules: list[Rule]) -> Column:
+    """A struct of the statistics with ``base_failed``, ``rejected_by`` and ``kept``, from one pass over the text."""
+    return let(let(statistics(text), lambda s: s.withField("base_failed", base_failed(s)).withField("rejected_by", verdict(s, rules))),
+               lambda s: s.withField("kept", ~s["base_failed"] & s["rejected_by"].isNull()))
 
 
 def learned_rules(docs: DataFrame, labels: DataFrame) -> list[Rule]:
@@ -169,11 +166,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     rules = learned_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return judge(docs, rules).select(
+    return docs.select("doc_id", judgement(F.col("text"), rules).alias("quality")).select(
         "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                              "base_failed", "kept", "rejected_by")])
 
 
 def reject_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns only."""
-    return judge(docs, learned_rules(docs, labels)).where("quality.kept").select(*docs.columns)
+    """The documents that pass."""
+    return docs.where(judgement(F.col("text"), learned_rules(docs, labels))["kept"])
