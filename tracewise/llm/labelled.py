@@ -13,7 +13,7 @@ MAX_LABELLED = 10_000
 
 
 def ratios(s: Column) -> dict[str, Column]:
-    """Length-free measures of a text, from its ``statistics``; all are 0 for an empty text."""
+    """Measures that a text's length alone doesn't move, from its ``statistics``; all are 0 for an empty text."""
     n = F.greatest(s["n_words"], F.lit(1))
     return {
         "symbols_per_word": s["n_symbols"] / n,
@@ -21,7 +21,6 @@ def ratios(s: Column) -> dict[str, Column]:
         "repeated_word_share": s["n_repeat_words"] / n,
         "capitals_per_word": s["n_upper"] / n,
         "letters_per_word": s["word_chars"] / n,
-        "distinct_word_share": s["n_distinct_words"] / n,
     }
 
 

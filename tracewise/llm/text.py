@@ -78,8 +78,7 @@ def statistics(text: Column) -> Column:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         words_in_repeated_windows(w).alias("n_repeat_words"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"))))
+        F.size(lines).cast("long").alias("n_lines"))))
 
 
 def replace_spans(text: Column, spans: Column, put: Callable[[Column], Column]) -> Column:
