@@ -33,7 +33,7 @@ LETTER = "[^\\W\\d_²³¹]"
 STRETCH = re.compile(f" *{LETTER}+| *(?:(?!{LETTER})[^ ])+| +")
 # A space and what follows it up to the next one; the first space is not part of the group.
 WORD = re.compile(" ( *[^ ]*)")
-CACHED = 400_000
+CACHED = 800_000
 
 ENCODED = T.StructType([
     T.StructField("ids", T.ArrayType(T.IntegerType())),
