@@ -263,3 +263,43 @@ def test_decoding_is_strict_json(spark):
     d = inc.decode_incidents(spark.createDataFrame(rows, TABLES["incident_messages"]))
     assert [(r.offset, r.ok) for r in d.orderBy("offset").collect()] == [
         (1, False), (2, False), (3, True)]
+
+
+def test_only_a_single_json_object_is_readable(spark):
+    # made-up payloads; the last one repeats a key
+    texts = ["", "  ", '{"type": "a"} trailing', '{"type": "a"},0', '"{}"', "[]", "null", None, ' {"type": "a"} ',
+             '{"type": {"b": 1}}', '{"type": "a", "type": "b"}']
+    rows = [("incidents", 0, i, T0, t) for i, t in enumerate(texts)]
+    d = inc.decode_incidents(spark.createDataFrame(rows, TABLES["incident_messages"])).orderBy("offset").collect()
+    assert [r.ok for r in d] == [False] * 8 + [True] * 3
+
+
+def test_order_messages_with_quoted_or_bad_prices_stay_readable(spark):
+    # made-up order messages
+    texts = ['{"ID": 1, "price": "12.5"}', '{"ID": 2, "price": "x"}', '{"ID": 3, "price": 7}', '{"ID": "4"}', '{"ID": 5} x']
+    rows = [("Procesando", 0, i, T0, t) for i, t in enumerate(texts)]
+    from tracewise.operators.orders import decode_stage_messages
+    d = decode_stage_messages(spark.createDataFrame(rows, TABLES["stage_messages"])).orderBy("offset").collect()
+    assert [(r.ok, r.ID, r.price) for r in d] == [
+        (True, 1, 12.5), (True, 2, None), (True, 3, 7.0), (False, None, None), (False, None, None)]
+
+
+def test_prices_and_times_end_where_the_text_ends(spark):
+    from tracewise.functions.times import parse_iso_ntz
+    from tracewise.operators.orders import type_order_lines
+    lines = spark.createDataFrame([(1, "12.5\n"), (2, " 12.5 ")], "id long, unit_price string")
+    for c in ("product_name", "payment_gateway", "card_brand", "bank", "region_name", "address", "email"):
+        lines = lines.withColumn(c, F.lit(""))
+    assert [r.price for r in type_order_lines(lines).orderBy("ID").collect()] == [None, 12.5]
+    times = spark.createDataFrame([("2026-03-02T10:00:00\n",), ("2026-03-02T10:00:00",)], "t string")
+    assert [r[0] is None for r in times.select(parse_iso_ntz("t")).collect()] == [True, False]
+
+
+def test_marker_attributes_are_whole_attributes(spark):
+    from tracewise.sources.pages import extract_markers
+    html = ("<div title=\"x class='leaflet-marker-icon' y\"></div>"
+            "<div class=\"leaflet-marker-icon a\"style=\"top: 1px\"></div>"
+            "<div title=\"style='no'\" class='leaflet-marker-icon b'></div>")
+    pages = spark.createDataFrame([(1, T0, html)], "snapshot_id long, captured_at timestamp, html string")
+    assert [(r.type, r.position) for r in extract_markers(pages).orderBy("seq").collect()] == [
+        ("leaflet-marker-icon a", "top: 1px"), ("leaflet-marker-icon b", None)]

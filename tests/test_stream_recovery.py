@@ -144,10 +144,24 @@ def test_request_rate_late_rows_across_batches(spark, sf, scratch):
     assert got == duck_rows(duck(sf), STREAM_REQUEST_RATE_SQL)
 
 
-def test_notifications_with_bounded_dedup_state(spark, sf, scratch):
-    got = spark_rows(SO.order_notifications(spark, sf, out=os.path.join(scratch, "o"),
-                                            dedup_watermark="1 day"))
-    assert got == duck_rows(duck(sf), SO.ORDER_NOTIFICATIONS_SQL)
+def test_streams_read_tables_stored_as_folders(spark, sf, scratch):
+    src = os.path.join(scratch, "in")
+    for name in ("stage_messages", "lookup_requests"):
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(3).write.parquet(f"{src}/{name}.parquet")
+    got = spark_rows(SO.order_notifications(spark, src, out=os.path.join(scratch, "n")))
+    assert got and got == duck_rows(duck(sf), SO.ORDER_NOTIFICATIONS_SQL)
+    got = spark_rows(SL.stream_request_rate(spark, src, out=os.path.join(scratch, "r")))
+    assert got and got == duck_rows(duck(sf), SL.STREAM_REQUEST_RATE_SQL)
+
+
+def test_only_a_missing_table_reads_as_empty(spark, scratch):
+    from tracewise.sinks.batches import read_or_empty
+    assert read_or_empty(spark.read, os.path.join(scratch, "none"), "a long").count() == 0
+    os.makedirs(os.path.join(scratch, "bad"))
+    with open(os.path.join(scratch, "bad", "x.parquet"), "w") as f:
+        f.write("made up for this test: not a Parquet file")
+    with pytest.raises(Exception):
+        read_or_empty(spark.read, os.path.join(scratch, "bad"), "a long").count()
 
 
 def test_keyed_store_readers_keep_their_version(spark, scratch):

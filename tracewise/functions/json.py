@@ -6,36 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
+# Strict JSON: no single-quoted strings and no NaN/Infinity literals.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(value, schema: T.StructType) -> Column:
-    """``from_json`` of ``value`` with ``schema`` plus a corrupt-record field
-    that holds the text whenever it is not a JSON object of that shape."""
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    v = F.col(value) if isinstance(value, str) else value
-    # Strict JSON: no single-quoted strings and no NaN/Infinity literals.
-    return F.from_json(v, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT,
-                                         "mode": "PERMISSIVE",
-                                         "allowSingleQuotes": "false",
-                                         "allowNonNumericNumbers": "false"})
+def is_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    JSON readers stop after the first value. Read as the first of two list
+    elements, a text with anything after its object breaks the list or makes
+    it longer.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    return text.rlike(r"^[ \t\r\n]*\{") & F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
 def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str) -> DataFrame:
     """Add struct column ``out``: the schema's fields plus ``_ok``.
 
-    ``_ok`` is true when the text is a JSON object (fields missing or null
-    in it are NULL); arrays, scalars, ``null`` and broken text give false
-    and NULL fields.
+    ``_ok`` is true when the text is a JSON object (fields missing, null or
+    of another type in it are NULL); arrays, scalars, ``null``, empty and
+    broken text and text after the object give false and NULL fields.
 
-    The text is parsed exactly once per row: the parsed struct comes out of
+    The text is parsed in one place per row: the parsed struct comes out of
     a one-element generator, so the optimizer cannot copy the parse into
     filters pushed below it or into every field reference.
     """
-    parsed = df.select("*", F.explode(F.array(parse_object(value, schema))).alias("_parsed"))
-    ok = F.col(value).isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
-    fields = [F.when(ok, F.col(f"_parsed.{f.name}")).alias(f.name) for f in schema.fields]
-    return parsed.withColumn(out, F.struct(*fields, ok.alias("_ok"))).drop("_parsed")
+    both = F.struct(F.from_json(F.col(value), schema, _STRICT).alias("fields"),
+                    F.coalesce(is_object(F.col(value)), F.lit(False)).alias("ok"))
+    parsed = df.select("*", F.explode(F.array(both)).alias("_parsed"))
+    fields = [F.when(F.col("_parsed.ok"), F.col(f"_parsed.fields.{f.name}")).alias(f.name) for f in schema.fields]
+    return parsed.withColumn(out, F.struct(*fields, F.col("_parsed.ok").alias("_ok"))).drop("_parsed")
 
 
 def encode(*cols) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Zone-less ISO text: date 'T' time with an optional fraction of 1-6 digits.
-_ISO_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_ISO_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c) -> Column:

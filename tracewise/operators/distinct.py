@@ -1,31 +1,19 @@
-"""Approximate distinct counts that are exact for small groups."""
+"""Approximate distinct counts by mergeable sketches."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: list[str], values: list[str], out: str,
-                    rsd: float = 0.02, exact_up_to: int = 1000) -> DataFrame:
+                    log_entries: int = 14) -> DataFrame:
     """Per group, the number of distinct ``values`` tuples (NULLs count as
-    values).
+    values), from one theta sketch per group.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) sizes every
-    group in one pass with partial aggregation. Groups whose estimate is at
-    most ``exact_up_to`` are then counted exactly, restricted to those
-    groups' rows, so small groups have no estimation error at all.
+    A sketch keeps up to 2 ** ``log_entries`` hashes: fewer distinct values
+    are counted exactly, more with an error of about 0.8 %.
     """
-    item = F.struct(*[F.col(v) for v in values])
-    est = df.groupBy(*group).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_up_to).select(*group)
-    cond = reduce(lambda a, b: a & b, [df[g].eqNullSafe(small[g]) for g in group])
-    rows = df.join(small, cond, "left_semi")
-    exact = (rows.select(*group, *values).distinct()
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
-    cond2 = reduce(lambda a, b: a & b, [est[g].eqNullSafe(exact[g]) for g in group])
-    joined = est.join(exact, cond2, "left")
-    return joined.select(*[est[g] for g in group],
-                         F.coalesce(exact["_exact"], est["_est"]).cast("long").alias(out))
+    item = F.to_json(F.struct(*[F.col(v) for v in values]), {"ignoreNullFields": "false"})
+    sketch = df.groupBy(*group).agg(F.theta_sketch_agg(item, log_entries).alias("_sketch"))
+    return sketch.select(*group, F.theta_sketch_estimate("_sketch").cast("long").alias(out))

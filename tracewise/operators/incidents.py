@@ -109,9 +109,9 @@ def hotspots(routed: DataFrame, k: int = 20, cell: int = 100) -> DataFrame:
     return top.select("rank", "cell_x", "cell_y", "sightings")
 
 
-def distinct_markers_per_day(routed: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_markers_per_day(routed: DataFrame) -> DataFrame:
     df = routed.filter(F.col("date").isNotNull()).select("date", "type", "position")
-    return approx_distinct(df, ["date"], ["type", "position"], "markers", rsd=rsd)
+    return approx_distinct(df, ["date"], ["type", "position"], "markers")
 
 
 def marker_lifetimes(routed: DataFrame, max_gap_seconds: int = 120,

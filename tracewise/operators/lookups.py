@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.functions.lookups import (NO_ADDRESS, answer_normalize, codepoint_sum,
-                                         shard_by_codepoint, shard_by_hash, stable_hash)
+                                         shard_by, shard_by_codepoint, shard_by_hash, stable_hash)
 from tracewise.functions.times import utc_day, utc_floor
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
@@ -249,8 +249,7 @@ def shard_layout_balance(layouts: DataFrame) -> DataFrame:
 
 
 def assign_shards(requests: DataFrame, n: int, mode: str) -> DataFrame:
-    fn = shard_by_hash if mode == "hash" else shard_by_codepoint
-    return requests.select("request_id", "domain", fn("domain", n).alias("shard"))
+    return requests.select("request_id", "domain", shard_by("domain", n, mode).alias("shard"))
 
 
 # -- gaps between requests ---------------------------------------------------
@@ -306,9 +305,9 @@ def eviction_miss_rate(ideal: DataFrame) -> DataFrame:
 
 # -- distinct and top-k ----------------------------------------------------------
 
-def approx_distinct_domains(answer_log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_domains(answer_log: DataFrame) -> DataFrame:
     df = answer_log.select(utc_day("timestamp").alias("day"), "partition_number", "domain")
-    return approx_distinct(df, ["day", "partition_number"], ["domain"], "domains", rsd=rsd)
+    return approx_distinct(df, ["day", "partition_number"], ["domain"], "domains")
 
 
 def top_requested_domains(requests: DataFrame, k: int = 25) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracewise.functions.json import with_decoded
 from tracewise.functions.orders import (STAGES, next_stage, notification_body,
@@ -23,7 +24,7 @@ PAYLOAD = [f for f in ORDER_FIELDS if f != "ID"]
 ENVELOPE_KEY = ["topic", "partition", "offset"]
 
 # A decimal number: optional sign, digits with at most one point, optional exponent.
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 # -- typing order lines ------------------------------------------------------
@@ -34,7 +35,7 @@ def type_order_lines(order_file: DataFrame) -> DataFrame:
     ``reason`` is NULL for accepted lines; rejected lines keep their raw
     fields so they can be written to a reject table.
     """
-    raw = F.regexp_replace(F.col("unit_price"), r"^ +| +$", "")
+    raw = F.regexp_replace(F.col("unit_price"), r"^ +| +\z", "")
     reason = (F.when(F.col("unit_price").isNull() | (raw == ""), F.lit("price_missing"))
               .when(~raw.rlike(_DECIMAL), F.lit("price_not_a_number")))
     return order_file.select(
@@ -67,7 +68,11 @@ def decode_stage_messages(messages: DataFrame) -> DataFrame:
     ``ok`` means the value is a JSON object with an integer ``ID``; when it
     is false every payload field is NULL.
     """
-    d = with_decoded(messages, "value", ORDER_MESSAGE, "_msg")
+    # The price is taken as text first, since some producers quote it.
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "price" else f.dataType)
+                            for f in ORDER_MESSAGE.fields])
+    d = with_decoded(messages, "value", as_text, "_msg")
+    d = d.withColumn("_msg", F.col("_msg").withField("price", F.col("_msg.price").try_cast("double")))
     ok = F.col("_msg._ok") & F.col("_msg.ID").isNotNull()
     return d.select(
         F.col("topic").alias("stage"), "partition", "offset", ok.alias("ok"),
@@ -261,18 +266,16 @@ def forward(messages: DataFrame, stages=STAGES) -> DataFrame:
             .filter(F.col("topic").isNotNull()))
 
 
-def forward_to_completion(first_stage: DataFrame, stages=STAGES,
-                          max_rounds: int | None = None) -> DataFrame:
+def forward_to_completion(first_stage: DataFrame, stages=STAGES) -> DataFrame:
     """Apply :func:`forward` round after round until a round is empty.
 
     ``first_stage`` holds (source_partition, source_offset, topic, value);
     each round keeps the source identity and adds ``hop``. The loop runs at
     most one round per stage, checking each round with ``isEmpty``.
     """
-    max_rounds = len(stages) if max_rounds is None else max_rounds
     cur = first_stage.withColumn("hop", F.lit(0))
     rounds = [cur]
-    for _ in range(max_rounds):
+    for _ in stages:
         nxt = (cur.select("source_partition", "source_offset", "hop",
                           next_stage("topic", stages).alias("topic"), "value")
                .filter(F.col("topic").isNotNull())

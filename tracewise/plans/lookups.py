@@ -9,6 +9,7 @@ from tracewise.operators import lookups as ops
 from tracewise.operators import sampling
 from tracewise.operators.ids import dense_ids
 from tracewise.session import run_dir
+from tracewise.sinks.batches import read_or_empty
 from tracewise.sources.tables import read_table
 
 
@@ -206,10 +207,7 @@ def cache_snapshot_refresh(spark: SparkSession, data_dir: str,
     table: new domains are appended with their first answer, stored entries
     are never rewritten. Returns the cache table."""
     cache = cache or f"{run_dir(spark, 'cache_snapshot_refresh')}/cache"
-    try:
-        stored = spark.read.parquet(cache)
-    except Exception:
-        stored = spark.createDataFrame([], "domain STRING, ip STRING, first_seen TIMESTAMP")
+    stored = read_or_empty(spark.read, cache, "domain STRING, ip STRING, first_seen TIMESTAMP")
     fresh = ops.new_cache_entries(stored, _t(spark, data_dir, "answer_log"))
     fresh.write.mode("append").parquet(cache)
     return spark.read.parquet(cache)

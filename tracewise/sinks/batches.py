@@ -7,7 +7,7 @@ and never adds rows twice; readers see every batch folder as one table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -25,10 +25,18 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
                  fmt: str = "parquet") -> DataFrame:
     """All batches of a table; ``batch`` (and any partition column) included.
     An absent table reads as empty when ``schema`` is given."""
-    try:
+    if schema is None:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        if schema is None:
+    fields = list(schema.fields) + [T.StructField("batch", T.LongType())]
+    return read_or_empty(spark.read.format(fmt), path, T.StructType(fields))
+
+
+def read_or_empty(reader: DataFrameReader, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, or no rows if there is none yet. Any other
+    read error is raised: taking it for an empty table would lose rows."""
+    try:
+        return reader.load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        fields = list(schema.fields) + [T.StructField("batch", T.LongType())]
-        return spark.createDataFrame([], T.StructType(fields))
+        return SparkSession.active().createDataFrame([], schema)

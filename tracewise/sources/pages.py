@@ -17,21 +17,20 @@ from tracewise.functions.times import ISO_MICROS, utc_wall_clock
 _HIDDEN = (r"(?s)<!--.*?-->"
            r"|(?is)<script\b[^>]*>.*?</script\s*>"
            r"|(?is)<style\b[^>]*>.*?</style\s*>")
-# A start tag: name, then attributes whose values may be quoted.
-_START_TAG = (r"<[A-Za-z][A-Za-z0-9-]*(?:\s+[^\s\"'>/=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'"
-              r"|[^\s\"'>]+))?)*\s*/?>")
-
-
-def _attr_pattern(name: str) -> str:
-    return (r"\s(?i:" + name + r")\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+# An attribute with its value, if any. After a quoted value the next one may follow without a space.
+_ATTRIBUTE = r"[^\s\"'>/=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?"
+_START_TAG = r"<[A-Za-z][A-Za-z0-9-]*(?:(?:\s+|(?<=[\"']))" + _ATTRIBUTE + r")*\s*/?>"
 
 
 def attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` of a start tag, NULL when absent."""
-    p = _attr_pattern(name)
-    value = F.concat(F.regexp_extract(tag, p, 1), F.regexp_extract(tag, p, 2),
-                     F.regexp_extract(tag, p, 3))
-    return F.when(tag.rlike(p), value)
+    """Value of attribute ``name`` of a start tag, NULL when absent.
+
+    The tag is first split into whole attributes, so text inside another
+    attribute's value is never taken for one.
+    """
+    inner = F.regexp_replace(tag, r"^<[A-Za-z][A-Za-z0-9-]*", "")
+    own = F.filter(F.regexp_extract_all(inner, F.lit(_ATTRIBUTE), 0), lambda a: a.rlike(rf"^(?i:{name})\s*="))
+    return F.regexp_extract(F.get(own, F.lit(0)), r"(?s)^[^=]*=\s*([\"']?)(.*)\1\z", 2)
 
 
 def extract_markers(pages: DataFrame, css_class: str = "leaflet-marker-icon") -> DataFrame:
@@ -44,8 +43,8 @@ def extract_markers(pages: DataFrame, css_class: str = "leaflet-marker-icon") ->
 
     def has_class(t: Column) -> Column:
         cls = attribute(t, "class")
-        return F.coalesce(F.array_contains(F.split(cls, r"[ \t\n\r\f]+"), F.lit(css_class)),
-                          F.lit(False))
+        return F.contains(t, F.lit(css_class)) & F.coalesce(
+            F.array_contains(F.split(cls, r"[ \t\n\r\f]+"), F.lit(css_class)), F.lit(False))
 
     markers = F.filter(tags, has_class)
     return (pages.select("snapshot_id", "captured_at", F.posexplode(markers).alias("seq", "tag"))

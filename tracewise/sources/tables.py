@@ -23,13 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: every Parquet file in ``data_dir``
-    whose name starts with ``<name>`` and ends in ``.parquet`` becomes input,
-    oldest first, so new files dropped into the folder are picked up."""
+    """Read a table as a file stream: ``<name>.parquet`` and every
+    ``<name>-*.parquet`` in ``data_dir``, each a file or a folder of part
+    files. Oldest files come first, and new ones are picked up."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topics: list[str],

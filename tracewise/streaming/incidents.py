@@ -11,7 +11,7 @@ from tracewise.operators import incidents as ops
 from tracewise.plans.incidents import DECODED_INCIDENTS_SQL, RECORD, ROUTED_INCIDENTS_SQL
 from tracewise.schemas import L, NTZ, S, struct
 from tracewise.session import run_dir
-from tracewise.sinks.batches import read_batches, write_batch
+from tracewise.sinks.batches import read_batches, read_or_empty, write_batch
 from tracewise.sinks.keyed_store import KeyedStore
 from tracewise.sources.tables import stream_table
 from tracewise.streaming.runner import distinct_envelopes, run_available, run_batches
@@ -22,15 +22,14 @@ ROUTED = T.StructType([T.StructField("partition", T.IntegerType()),
 REJECT = struct(("topic", S), ("partition", T.IntegerType()), ("offset", L), ("raw", S))
 
 
-def _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source=None):
+def _readable_stream(spark, data_dir, max_files_per_trigger, source=None):
     messages = source if source is not None else stream_table(
         spark, data_dir, "incident_messages", max_files_per_trigger)
-    return ops.decode_incidents(distinct_envelopes(messages, dedup_watermark))
+    return ops.decode_incidents(distinct_envelopes(messages))
 
 
 def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
-                    max_files_per_trigger: int | None = None,
-                    dedup_watermark: str | None = None, buckets: int = 16,
+                    max_files_per_trigger: int | None = None, buckets: int = 16,
                     source: DataFrame | None = None) -> DataFrame:
     """Enrich every distinct incident message and write it to exactly one
     store: priority kinds are upserted by id into the real-time store, the
@@ -38,7 +37,7 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
     messages go to the reject table. Returns both stores with the route."""
     out = out or run_dir(spark, "incident_router")
     realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED, buckets)
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -54,10 +53,7 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
     run_batches(decoded, handle, f"{out}/_checkpoint")
     hist_schema = T.StructType([f for f in ROUTED.fields if f.name != "date"] +
                                [T.StructField("batch", L), T.StructField("date", S)])
-    try:
-        historical = spark.read.schema(hist_schema).parquet(f"{out}/historical")
-    except Exception:
-        historical = spark.createDataFrame([], hist_schema)
+    historical = read_or_empty(spark.read.schema(hist_schema), f"{out}/historical", hist_schema)
     both = (realtime.read().withColumn("route", F.lit(ops.REALTIME))
             .unionByName(historical.select(*ROUTED.fieldNames())
                          .withColumn("route", F.lit(ops.HISTORICAL))))
@@ -70,13 +66,12 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             dedup_watermark: str | None = None,
                              source: DataFrame | None = None) -> DataFrame:
     """Append priority incidents as search-index documents (text
     coordinates, keywords, no id) through the exactly-once file sink with
     its own checkpoint."""
     out = out or run_dir(spark, "priority_incidents_index")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     docs = ops.priority_index_rows(decoded.filter("ok"))
     run_available(docs.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out}/index"), f"{out}/_checkpoint")
@@ -85,12 +80,11 @@ def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None
 
 def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               dedup_watermark: str | None = None,
                              source: DataFrame | None = None) -> DataFrame:
     """Append priority incidents with a stable id to the date-partitioned
     historical table through the exactly-once file sink."""
     out = out or run_dir(spark, "priority_incidents_history")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     rows = ops.priority_history_rows(decoded.filter("ok"))
     run_available(rows.writeStream.format("parquet").outputMode("append")
                   .partitionBy("date").option("path", f"{out}/history"), f"{out}/_checkpoint")
@@ -101,7 +95,6 @@ def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | No
 
 def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           dedup_watermark: str | None = None,
                            window: str = "5 minutes",
                            source: DataFrame | None = None) -> DataFrame:
     """Incidents per kind in five-minute windows of their reported time.
@@ -115,7 +108,7 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
     schema = struct(("window_start", NTZ), ("kind", S), ("incidents", L))
     key = ["window_start", "kind"]
     store = KeyedStore(spark, f"{out}/counts", key, schema)
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, dedup_watermark, source)
+    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     timed = ops.timestamp_fields(decoded.filter("ok")).filter(F.col("ts").isNotNull())
 
     def add_counts(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -75,25 +75,20 @@ def stream_lookup_label(spark: SparkSession, data_dir: str, shards: int = 1,
 def stream_request_rate(spark: SparkSession, data_dir: str, shards: int = 4,
                         out: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        source: DataFrame | None = None,
-                        watermark: str | None = None) -> DataFrame:
+                        source: DataFrame | None = None) -> DataFrame:
     """Requests per domain shard per minute, kept current as requests
     stream in, late ones included.
 
     The running counts live in the checkpointed state of a windowed
     aggregation; every micro-batch emits the windows it changed (update
     mode) and upserts them by (window_start, shard) into the stored table.
-    Without ``watermark`` every late request counts and the state keeps one
-    row per (minute, shard); with a delay such as ``"1 hour"`` windows older
-    than the delay leave the state and requests later than that are dropped.
+    Every late request counts; the state keeps one row per (minute, shard).
     """
     out = out or run_dir(spark, "stream_request_rate")
     schema = struct(("window_start", TS), ("shard", I), ("requests", L))
     store = KeyedStore(spark, f"{out}/rates", ["window_start", "shard"], schema)
     requests = source if source is not None else stream_table(
         spark, data_dir, "lookup_requests", max_files_per_trigger)
-    if watermark is not None:
-        requests = requests.withWatermark("ts", watermark)
     counts = (requests.groupBy(F.window("ts", "1 minute").start.alias("window_start"),
                                shard_by_codepoint("domain", shards).alias("shard"))
               .agg(F.count(F.lit(1)).alias("requests")))

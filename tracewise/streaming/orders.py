@@ -46,7 +46,6 @@ def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def stream_stage_advance(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         dedup_watermark: str | None = None,
                          source: DataFrame | None = None) -> DataFrame:
     """Forward stage messages to the next stage's topic as they arrive.
 
@@ -58,7 +57,7 @@ def stream_stage_advance(spark: SparkSession, data_dir: str, out: str | None = N
     for stage in STAGES[:-1]:
         messages = source if source is not None else stream_table(
             spark, data_dir, "stage_messages", max_files_per_trigger)
-        mine = distinct_envelopes(messages.filter(F.col("topic") == stage), dedup_watermark)
+        mine = distinct_envelopes(messages.filter(F.col("topic") == stage))
         forwarded = ops.forward(mine)
         run_batches(forwarded, lambda df, b, s=stage: publish(df, f"{out}/topics/{s}", b),
                     f"{out}/_checkpoint/{stage}")
@@ -107,7 +106,6 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
 
 def order_notifications(spark: SparkSession, data_dir: str, out: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        dedup_watermark: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Append one notification per distinct stage message with an order ID
     to the outbox (``<out>/outbox``), through Spark's exactly-once file
@@ -115,7 +113,7 @@ def order_notifications(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or run_dir(spark, "order_notifications")
     messages = distinct_envelopes(
         source if source is not None else
-        stream_table(spark, data_dir, "stage_messages", max_files_per_trigger), dedup_watermark)
+        stream_table(spark, data_dir, "stage_messages", max_files_per_trigger))
     notes = ops.notifications(ops.decode_stage_messages(messages))
     run_available(notes.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out}/outbox"), f"{out}/_checkpoint")

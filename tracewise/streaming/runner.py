@@ -24,15 +24,10 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     run_available(stream.writeStream.foreachBatch(handler), checkpoint)
 
 
-def distinct_envelopes(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+def distinct_envelopes(stream: DataFrame) -> DataFrame:
     """Drop copies of an envelope (same topic, partition and offset).
 
-    Without ``watermark`` the seen keys are kept in the state store for
-    good, which is exact. With a delay such as ``"1 day"`` on the broker
-    time, keys expire after that delay, bounding the state, for transports
-    that redeliver copies within that window.
+    The seen keys stay in the state store, so no message is dropped for being
+    late and no copy passes.
     """
-    if watermark is None:
-        return stream.dropDuplicates(ENVELOPE_KEY)
-    return (stream.withWatermark("timestamp", watermark)
-            .dropDuplicatesWithinWatermark(ENVELOPE_KEY))
+    return stream.dropDuplicates(ENVELOPE_KEY)
