@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["domain_list", "zone_answers", "lookup_requests", "answer_log", "outcome_log",
+TABLE_NAMES = ["domain_list", "zone_answers", "lookup_requests", "answer_log", "outcome_log", "direct_answers",
                "sales_records", "order_file", "stage_messages", "map_snapshots",
                "incident_messages"]
 

@@ -33,6 +33,7 @@ CASES = [
     (L.lookup_resolve, L.LOOKUP_RESOLVE_SQL),
     (L.lookup_log_split, L.LOOKUP_LOG_SPLIT_SQL),
     (L.lookup_report, L.LOOKUP_REPORT_SQL),
+    (L.lookup_answer_changes, L.LOOKUP_ANSWER_CHANGES_SQL),
     (L.cache_snapshot_refresh, L.CACHE_SNAPSHOT_SQL),
     (L.lookup_log_constraint_check, L.LOOKUP_LOG_CONSTRAINT_CHECK_SQL),
 ]

@@ -125,7 +125,7 @@ def test_dense_ids_ignore_partitioning(spark):
 
 def test_previous_time_null_group(spark):
     df = spark.createDataFrame([(None, 1, 10), (None, 2, 20), (1, 3, 15)], "g int, id int, us long")
-    got = {r.id: r.prev for r in previous_time(df, ["g"], "us", ["id"], "prev", 5).collect()}
+    got = {r.id: r.prev for r in previous_time(df, "g", "us", ["id"], "prev", 5).collect()}
     assert got == {1: None, 2: 10, 3: None}
 
 
@@ -179,7 +179,7 @@ def test_merge_equals_batch_for_any_split(spark):
         cutoff = int(T0.timestamp() * 1000) + cut
         s = od.partial_documents(events.filter(F.col("t") < cutoff))
         i = od.partial_documents(events.filter(F.col("t") >= cutoff))
-        assert od.finish_documents(od.merge_partials(s, i)).collect() == full
+        assert od.finish_documents(od.combine_partials(s.unionByName(i))).collect() == full
 
 
 def test_unreadable_messages_are_flagged(spark):

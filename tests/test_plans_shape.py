@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from tracewise.operators import lookups as lookup_ops
 from tracewise.plans import incidents as I
 from tracewise.plans import lookups as L
 from tracewise.plans import orders as O
@@ -62,3 +63,31 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(L.shard_load(spark, sf0001))
     assert "ReadSchema: struct<domain:string,ip_address:string,partition_number:int>" in plan
     assert "PushedFilters: [IsNotNull(ip_address), Not(EqualTo(ip_address,No IP found))]" in plan
+
+
+def test_ordered_work_shuffles_little(spark, sf0001):
+    def exchanges(df):
+        return _plan(df).count(" Exchange hashpartitioning")
+    assert exchanges(I.incident_lifetimes(spark, sf0001)) <= 3
+    assert exchanges(L.request_gaps(spark, sf0001)) <= 4
+
+
+def test_a_hot_domain_is_split_over_tasks(spark):
+    requests = spark.range(200_000).selectExpr(
+        "id AS request_id", "timestamp_seconds(id) AS ts",
+        "if(id % 10 < 6, 'hot.example', concat('d', id % 5000, '.example')) AS domain")
+    zones = spark.createDataFrame([("hot.example", "10.0.0.1")], "domain string, answer string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        log = lookup_ops.resolve_requests(requests.repartition(8), zones)
+        assert sum(r.result == "HIT" for r in log.collect()) == 119_999
+        assert "skew=true" in _plan(log)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -83,7 +83,7 @@ def test_order_tracker_across_batches(spark, sf, scratch):
 def test_keyed_store_replay_is_idempotent(spark, scratch):
     schema = "k string, v long"
     store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"],
-                       spark.createDataFrame([], schema).schema, buckets=4)
+                       spark.createDataFrame([], schema).schema)
     store.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), version=0)
     store.upsert(spark.createDataFrame([("a", 5), (None, 7)], schema), version=1)
     once = sorted(map(tuple, store.read().collect()), key=str)
@@ -166,10 +166,25 @@ def test_only_a_missing_table_reads_as_empty(spark, scratch):
 
 def test_keyed_store_readers_keep_their_version(spark, scratch):
     schema = spark.createDataFrame([], "k string, v long").schema
-    store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"], schema, buckets=2)
+    store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"], schema)
     store.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema))
     before = store.read()
     store.upsert(spark.createDataFrame([("a", 10), ("c", 3)], schema))
     assert sorted(map(tuple, before.collect())) == [("a", 1), ("b", 2)]
     assert sorted(map(tuple, store.read().collect())) == [("a", 10), ("b", 2), ("c", 3)]
     assert store.next_version() == 2
+
+
+def test_keyed_store_writes_only_the_batch_and_compacts(spark, scratch):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"], schema)
+    store.upsert(spark.range(1000).selectExpr("id AS k", "0L AS v"))
+    store.upsert(spark.createDataFrame([(5, 1)], schema))
+    assert spark.read.parquet(os.path.join(scratch, "store", "changes", "batch=1")).count() == 1
+    before = spark_rows(store.read())
+    store.compact()
+    assert spark_rows(store.read()) == before and len(before) == 1000
+    store.upsert(spark.createDataFrame([(5, 1)], schema), version=1)  # replayed after the compaction
+    assert spark_rows(store.read()) == before
+    store.upsert(spark.createDataFrame([(5, 2)], schema))
+    assert store.read().where("k = 5").first().v == 2

@@ -8,7 +8,7 @@ native column expression, so enrichment needs no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.incidents import (alert_kind, coordinates_regex, coordinates_split,
@@ -17,7 +17,6 @@ from tracewise.functions.json import with_decoded
 from tracewise.functions.times import day_text, iso_text, ntz_micros, parse_iso_ntz
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
-from tracewise.operators.sequence import previous_time, running_max
 from tracewise.schemas import RAW_INCIDENT
 
 REALTIME, HISTORICAL = "realtime", "historical"
@@ -119,25 +118,26 @@ def marker_lifetimes(routed: DataFrame, max_gap_seconds: int = 120,
     """Runs of sightings of each marker (exact type and position) whose
     consecutive gaps are at most ``max_gap_seconds``.
 
-    Gaps and run starts are computed per (marker, time bucket) and carried
-    across bucket boundaries, so a marker seen in every scrape is spread
-    over many tasks instead of one.
+    Runs are first built per (marker, time bucket), so a marker seen in every
+    scrape is spread over many tasks; then neighbouring runs of each marker,
+    at most a few per bucket, are joined.
     """
     marker = ["type", "position"]
-    df = (routed.filter(F.col("timestamp").isNotNull() & F.col("type").isNotNull())
-          .select(*marker, "timestamp", "partition", "offset",
-                  ntz_micros("timestamp").alias("_us")))
-    bucket = bucket_seconds * 1_000_000
-    df = previous_time(df, marker, "_us", ["partition", "offset"], "_prev", bucket)
-    starts = F.when(F.col("_prev").isNull() |
-                    (F.col("_us") - F.col("_prev") > F.lit(max_gap_seconds * 1_000_000)),
-                    F.col("_us"))
-    df = df.withColumn("_start_here", starts)
-    df = running_max(df, marker, "_us", ["partition", "offset"], "_start_here", "_run", bucket)
-    return (df.groupBy(*marker, "_run")
-            .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
-                 F.count(F.lit(1)).alias("sightings"))
-            .select(*marker, "first_seen", "last_seen", "sightings",
-                    (ntz_micros("last_seen") - ntz_micros("first_seen"))
-                    .cast("double").alias("_d"))
-            .withColumn("seconds", F.col("_d") / F.lit(1e6)).drop("_d"))
+    seen = (routed.filter(F.col("timestamp").isNotNull() & F.col("type").isNotNull())
+            .select(*marker, F.floor(ntz_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
+                    F.col("timestamp").alias("first_seen"), F.col("timestamp").alias("last_seen"),
+                    F.lit(1).cast("long").alias("sightings")))
+    runs = _join_runs(_join_runs(seen, [*marker, "_bucket"], max_gap_seconds), marker, max_gap_seconds)
+    return runs.withColumn("seconds", (ntz_micros("last_seen") - ntz_micros("first_seen")) / F.lit(1e6))
+
+
+def _join_runs(runs: DataFrame, group: list[str], max_gap_seconds: int) -> DataFrame:
+    """Runs of a group with gaps of at most ``max_gap_seconds`` made one.
+    Given runs don't overlap, so a run's predecessor is the one that ended last."""
+    order = Window.partitionBy(*group).orderBy("first_seen", "last_seen")
+    gap = ntz_micros("first_seen") - ntz_micros(F.lag("last_seen").over(order))
+    starts = runs.withColumn("_starts", F.coalesce(gap > max_gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy(*group, "_run")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("sightings").alias("sightings")).drop("_run"))

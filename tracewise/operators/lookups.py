@@ -8,7 +8,7 @@ the outcome log ``(id, domain, partition_number, result, timestamp)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.lookups import (NO_ADDRESS, answer_normalize, codepoint_sum,
@@ -17,6 +17,7 @@ from tracewise.functions.times import utc_day, utc_floor
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
 from tracewise.operators.sequence import previous_time
+from tracewise.session import stored
 
 HIT, MISS = "HIT", "MISS"
 
@@ -39,11 +40,11 @@ def earlier_flagged(df: DataFrame, key: str, order: list[str], flag: Column,
     exact ``key`` has ``flag`` true.
 
     The first flagged row of each key is found by a grouped ``min`` (partial
-    aggregation, so a hot key costs one row per task) and joined back; a
-    running window per key would put a hot key on one task.
+    aggregation, so a hot key costs one row per task), stored, and joined
+    back; Spark splits a hot key's rows in that join.
     """
-    first = (df.filter(flag).groupBy(key)
-             .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first")))
+    first = stored(df.filter(flag).groupBy(key)
+                   .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first")), "first_rows")
     joined = df.join(first, key, "left")
     here = F.struct(*[F.col(c) for c in order])
     return joined.withColumn(out, F.coalesce(F.col("_first") < here, F.lit(False))).drop("_first")
@@ -57,17 +58,31 @@ def resolve_requests(requests: DataFrame, zones: DataFrame, shards: int = 1) ->
     request is a HIT when an earlier request for the domain was answered;
     unresolved requests are always MISS and never cached.
     """
-    # A domain's answer does not depend on the request, so the first request
-    # of a resolved domain is its first request overall: the earlier-request
-    # check runs on the raw requests and the zone join happens once.
-    seen = earlier_flagged(requests, "domain", ["ts", "request_id"], F.lit(True), "_seen")
-    labelled = (seen.join(normalize_zones(zones), "domain", "left")
-                .withColumn("ip_address", F.coalesce("ip_address", F.lit(NO_ADDRESS))))
-    resolved = F.col("ip_address") != F.lit(NO_ADDRESS)
+    return label_requests(requests, normalize_zones(zones), shards)
+
+
+def label_requests(requests: DataFrame, answers: DataFrame, shards: int = 1,
+                   cached: DataFrame | None = None) -> DataFrame:
+    """Label ``requests`` by normalised ``answers`` (domain, ip_address) and
+    the domains ``cached`` before them.
+
+    An answer depends on the domain alone, so a resolved domain's first
+    request is the one that fills the cache. One stored row per domain holds
+    its answer and first request, and the log meets it in a single join,
+    where Spark splits a hot domain's rows.
+    """
+    domains = (requests.groupBy("domain").agg(F.min(F.struct("ts", "request_id")).alias("_first"))
+               .join(answers, "domain", "left"))
+    known = F.lit(False)
+    if cached is not None:
+        domains = domains.join(cached.select("domain", F.lit(True).alias("_known")).distinct(), "domain", "left")
+        known = F.coalesce("_known", F.lit(False))
+    labelled = requests.join(stored(domains, "requested_domains"), "domain", "left")
+    seen = known | (F.col("_first") < F.struct("ts", "request_id"))
     return labelled.select(
-        "request_id", "ts", "domain", "ip_address",
+        "request_id", "ts", "domain", F.coalesce("ip_address", F.lit(NO_ADDRESS)).alias("ip_address"),
         shard_by_codepoint("domain", shards).alias("partition_number"),
-        F.when(resolved & F.col("_seen"), F.lit(HIT)).otherwise(F.lit(MISS)).alias("result"))
+        F.when(_resolved() & seen, F.lit(HIT)).otherwise(F.lit(MISS)).alias("result"))
 
 
 def split_log(log: DataFrame) -> DataFrame:
@@ -259,7 +274,7 @@ def request_gaps(outcome_log: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     (timestamp, id) order; NULL for each shard's first request."""
     df = outcome_log.select("id", "partition_number", "timestamp",
                             F.unix_micros("timestamp").alias("_us"))
-    df = previous_time(df, ["partition_number"], "_us", ["id"], "_prev",
+    df = previous_time(df, "partition_number", "_us", ["id"], "_prev",
                        bucket_micros=bucket_seconds * 1_000_000)
     return df.select("id", "partition_number", "timestamp",
                      ((F.col("_us") - F.col("_prev")) / F.lit(1e6)).alias("response_time"))
@@ -329,6 +344,30 @@ def miss_hotlist(outcome_log: DataFrame, k: int = 25) -> DataFrame:
                       (F.col("misses") / F.col("requests")).alias("miss_rate"))
 
 
+# -- answers over time ------------------------------------------------------------
+
+def answer_changes(answer_log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per domain, its resolved requests and how many of them got another
+    address than the one before, in (timestamp, id) order.
+
+    Changes are counted inside (domain, time bucket) windows, then between
+    the last and first answers of neighbouring buckets, so a hot domain is
+    spread over many tasks.
+    """
+    order = F.struct("timestamp", "id")
+    rows = answer_log.filter(_resolved()).select(
+        "domain", "timestamp", "id", "ip_address",
+        F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"))
+    inside = Window.partitionBy("domain", "_bucket").orderBy("timestamp", "id")
+    rows = rows.withColumn("_changed", F.col("ip_address") != F.lag("ip_address").over(inside))
+    buckets = rows.groupBy("domain", "_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_changed").alias("changes"),
+        F.min_by("ip_address", order).alias("first"), F.max_by("ip_address", order).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("domain").orderBy("_bucket"))
+    return (buckets.withColumn("_changed", F.col("first") != before).groupBy("domain")
+            .agg(F.sum("n").alias("requests"), (F.sum("changes") + F.count_if("_changed")).alias("changes")))
+
+
 # -- cache snapshot ---------------------------------------------------------------
 
 def cache_entries(answer_log: DataFrame) -> DataFrame:
@@ -340,6 +379,6 @@ def cache_entries(answer_log: DataFrame) -> DataFrame:
                     F.col("_f.timestamp").alias("first_seen")))
 
 
-def new_cache_entries(stored: DataFrame, answer_log: DataFrame) -> DataFrame:
-    """Entries for domains not yet in ``stored``; stored entries never change."""
-    return cache_entries(answer_log).join(stored.select("domain"), "domain", "left_anti")
+def new_cache_entries(cache: DataFrame, answer_log: DataFrame) -> DataFrame:
+    """Entries for domains not yet in ``cache``; stored entries never change."""
+    return cache_entries(answer_log).join(cache.select("domain"), "domain", "left_anti")

@@ -174,7 +174,7 @@ def latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def partial_documents(events: DataFrame, stages=STAGES, extra_keys=()) -> DataFrame:
     """Per order: its first event key and payload, its latest event time and
     the least time per stage. This form merges associatively (see
-    :func:`merge_partials`). ``extra_keys`` split each order further (for
+    :func:`combine_partials`). ``extra_keys`` split each order further (for
     example into the two sides of a cutoff) within the same grouped pass."""
     key = F.struct("t", "stage_index", "partition", "offset")
     first = F.min_by(F.struct(*PAYLOAD), key)
@@ -183,22 +183,12 @@ def partial_documents(events: DataFrame, stages=STAGES, extra_keys=()) -> DataFr
         *_entry_cols(stages))
 
 
-def merge_partials(stored: DataFrame, incoming: DataFrame, stages=STAGES) -> DataFrame:
-    """Combine two partial-document tables keyed by ID.
-
-    Entry times take the lesser side; the payload and first-event key come
-    from the side whose first event is earlier (ties keep ``stored``).
-    """
-    s, i = stored.alias("s"), incoming.alias("i")
-    j = s.join(i, F.col("s.ID") == F.col("i.ID"), "full_outer")
-    take_in = F.col("s._first").isNull() | (F.col("i._first") < F.col("s._first"))
-    cols = [F.coalesce("s.ID", "i.ID").alias("ID"),
-            F.when(take_in, F.col("i._first")).otherwise(F.col("s._first")).alias("_first"),
-            F.when(take_in, F.col("i._payload")).otherwise(F.col("s._payload")).alias("_payload"),
-            F.greatest(F.col("s._last"), F.col("i._last")).alias("_last")]
-    cols += [F.least(F.col(f"s._e{k}"), F.col(f"i._e{k}")).alias(f"_e{k}")
-             for k in range(len(stages))]
-    return j.select(*cols)
+def combine_partials(partials: DataFrame, stages=STAGES) -> DataFrame:
+    """Partial documents of the same orders made one per ID: the least entry
+    time of each stage, and the payload of the earliest event."""
+    return partials.groupBy("ID").agg(
+        F.min("_first").alias("_first"), F.min_by("_payload", "_first").alias("_payload"),
+        F.max("_last").alias("_last"), *[F.min(f"_e{k}").alias(f"_e{k}") for k in range(len(stages))])
 
 
 def finish_documents(partials: DataFrame, stages=STAGES,

@@ -1,66 +1,37 @@
 """Ordered computations over large groups without one task per group.
 
 A plain ``Window.partitionBy(group).orderBy(time)`` sends each group to one
-task, so a shard or marker that holds a third of all rows would run on a
-single core. These operators split every group further into fixed time
-buckets, work inside (group, bucket) windows, and carry values across bucket
-boundaries through a small per-(group, bucket) summary table whose size
-depends on the time span, not on the row count.
+task, so a shard that holds a third of all rows would run on a single core.
+Here every group is split further into fixed time buckets; work runs inside
+(group, bucket) windows, and values are carried across bucket boundaries
+through a small per-(group, bucket) summary table whose size depends on the
+time span, not on the row count.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_B = "_time_bucket"
-
-
-def _join_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a per-(group, bucket) summary on null-safe key equality."""
-    renamed = summary.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                             *[c for c in summary.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b,
-                  [rows[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)])
-    return rows.join(renamed, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
-
-def previous_time(df: DataFrame, group: list[str], micros: str, tiebreak: list[str],
+def previous_time(df: DataFrame, group: str, micros: str, tiebreak: list[str],
                   out: str, bucket_micros: int = 60_000_000) -> DataFrame:
     """Add ``out``: the ``micros`` value of the previous row of the same group
     in (``micros``, *tiebreak) order; NULL for the group's first row.
 
-    NULL group values form a group of their own.
+    NULL group values form a group of their own. They are told apart by a
+    flag, so that the summary joins by plain equality on the columns that the
+    rows are already partitioned by, without another shuffle of them.
     """
-    order = [F.col(micros)] + [F.col(c) for c in tiebreak]
-    b = df.withColumn(_B, F.floor(F.col(micros) / F.lit(bucket_micros)))
-    inner = Window.partitionBy(*group, _B).orderBy(*order)
+    filler = F.lit("0").cast(df.schema[group].dataType)
+    b = df.withColumns({"_none": F.isnull(group), "_group": F.coalesce(F.col(group), filler),
+                        "_bucket": F.floor(F.col(micros) / F.lit(bucket_micros))})
+    whole, bucket = ["_none", "_group"], ["_none", "_group", "_bucket"]
+    inner = Window.partitionBy(*bucket).orderBy(micros, *tiebreak)
     b = b.withColumn("_prev_in", F.lag(micros).over(inner))
     # Latest time in each (group, bucket), then that of the previous
     # non-empty bucket of the same group.
-    last = b.groupBy(*group, _B).agg(F.max(micros).alias("_last"))
-    across = Window.partitionBy(*group).orderBy(_B)
-    last = last.select(*group, _B, F.lag("_last").over(across).alias("_prev_bucket"))
-    joined = _join_summary(b, last, group + [_B])
-    return joined.select(*df.columns,
-                         F.coalesce(F.col("_prev_in"), F.col("_prev_bucket")).alias(out))
-
-
-def running_max(df: DataFrame, group: list[str], micros: str, tiebreak: list[str],
-                value: str, out: str, bucket_micros: int = 60_000_000) -> DataFrame:
-    """Add ``out``: the largest non-NULL ``value`` over the group's rows up to
-    and including this one in (``micros``, *tiebreak) order."""
-    order = [F.col(micros)] + [F.col(c) for c in tiebreak]
-    b = df.withColumn(_B, F.floor(F.col(micros) / F.lit(bucket_micros)))
-    inner = (Window.partitionBy(*group, _B).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_max_in", F.max(value).over(inner))
-    per_bucket = b.groupBy(*group, _B).agg(F.max(value).alias("_bmax"))
-    before = (Window.partitionBy(*group).orderBy(_B)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.select(*group, _B, F.max("_bmax").over(before).alias("_carry"))
-    joined = _join_summary(b, per_bucket, group + [_B])
-    return joined.select(*df.columns,
-                         F.greatest(F.col("_max_in"), F.col("_carry")).alias(out))
+    last = b.groupBy(*bucket).agg(F.max(micros).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*whole).orderBy("_bucket"))
+    joined = b.join(last.select(*bucket, before.alias("_prev_bucket")), bucket, "left")
+    return joined.select(*df.columns, F.coalesce("_prev_in", "_prev_bucket").alias(out))

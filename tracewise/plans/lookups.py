@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracewise.operators import lookups as ops
 from tracewise.operators import sampling
 from tracewise.operators.ids import dense_ids
-from tracewise.session import run_dir
+from tracewise.session import run_dir, stored
 from tracewise.sinks.batches import read_or_empty
 from tracewise.sources.tables import read_table
 
@@ -129,6 +129,12 @@ def domain_miss_hotlist(spark: SparkSession, data_dir: str, k: int = 25) -> Data
     return ops.miss_hotlist(_t(spark, data_dir, "outcome_log"), k)
 
 
+def lookup_answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each domain's address changed while the cache was off: the
+    changes that a never-expiring cache would hide."""
+    return ops.answer_changes(_t(spark, data_dir, "direct_answers"))
+
+
 def lookup_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One metrics table (section, key, metric, value) with the hit/miss
     counts, the request-gap statistics per shard and the resolved load per
@@ -164,14 +170,15 @@ def write_lookup_logs(spark: SparkSession, log: DataFrame, out: str) -> DataFram
     invalid rows stay in the ``valid=false`` partition as the quarantine.
     Returns the combined log as read back.
     """
-    checked = ops.constraint_check(log.withColumnRenamed("request_id", "id"))
+    # The check reads the log twice; stored, it is resolved only once.
+    checked = ops.constraint_check(stored(log.withColumnRenamed("request_id", "id"), "resolved_log"))
     checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/lookup_log")
-    stored = (spark.read.parquet(f"{out}/lookup_log").withColumnRenamed("id", "request_id")
-              .withColumn("valid", F.col("valid").cast("boolean")))
-    valid = stored.filter("valid")
+    written = (spark.read.parquet(f"{out}/lookup_log").withColumnRenamed("id", "request_id")
+               .withColumn("valid", F.col("valid").cast("boolean")))
+    valid = written.filter("valid")
     ops.answer_log_of(valid).write.mode("overwrite").parquet(f"{out}/answer_log")
     ops.outcome_log_of(valid).write.mode("overwrite").parquet(f"{out}/outcome_log")
-    return stored.select("request_id", "ts", "domain", "ip_address", "partition_number", "result")
+    return written.select("request_id", "ts", "domain", "ip_address", "partition_number", "result")
 
 
 def lookup_resolve(spark: SparkSession, data_dir: str, shards: int = 1,
@@ -207,8 +214,8 @@ def cache_snapshot_refresh(spark: SparkSession, data_dir: str,
     table: new domains are appended with their first answer, stored entries
     are never rewritten. Returns the cache table."""
     cache = cache or f"{run_dir(spark, 'cache_snapshot_refresh')}/cache"
-    stored = read_or_empty(spark.read, cache, "domain STRING, ip STRING, first_seen TIMESTAMP")
-    fresh = ops.new_cache_entries(stored, _t(spark, data_dir, "answer_log"))
+    known = read_or_empty(spark.read, cache, "domain STRING, ip STRING, first_seen TIMESTAMP")
+    fresh = ops.new_cache_entries(known, _t(spark, data_dir, "answer_log"))
     fresh.write.mode("append").parquet(cache)
     return spark.read.parquet(cache)
 
@@ -457,3 +464,10 @@ SELECT id, violations, len(violations) = 0 AS valid FROM (
     AS violations
   FROM answer_log)
 """
+
+LOOKUP_ANSWER_CHANGES_SQL = f"""
+SELECT domain, count(*) AS requests, count(*) FILTER (WHERE ip_address <> before) AS changes
+FROM (SELECT domain, ip_address,
+             lag(ip_address) OVER (PARTITION BY domain ORDER BY timestamp, id) AS before
+      FROM direct_answers WHERE {_RESOLVED}) GROUP BY domain
+"""

@@ -195,9 +195,7 @@ def order_document_merge(spark: SparkSession, data_dir: str,
     # Both sides come from one decode and one grouped pass keyed by (ID, side).
     events = ops.stage_events(messages).withColumn("_incoming", F.col("t") >= cutoff)
     sides = ops.partial_documents(events, extra_keys=["_incoming"])
-    stored = sides.filter(~F.col("_incoming")).drop("_incoming")
-    incoming = sides.filter(F.col("_incoming")).drop("_incoming")
-    merged = ops.finish_documents(ops.merge_partials(stored, incoming), payload=["price", "email"])
+    merged = ops.finish_documents(ops.combine_partials(sides), payload=["price", "email"])
     return merged.select("ID", "start_time", *STAGES, "price", "email")
 
 

@@ -16,6 +16,8 @@ TABLES = {
     "lookup_requests": struct(("request_id", L), ("ts", TS), ("domain", S)),
     "answer_log": struct(("id", L), ("domain", S), ("ip_address", S),
                          ("partition_number", I), ("timestamp", TS)),
+    # Answers recorded with the cache off.
+    "direct_answers": struct(("id", L), ("domain", S), ("ip_address", S), ("timestamp", TS)),
     "outcome_log": struct(("id", L), ("domain", S), ("partition_number", I),
                           ("result", S), ("timestamp", TS)),
     "sales_records": struct(("transaction_id", L), ("sale_date", T.DateType()),

@@ -1,16 +1,14 @@
-"""A keyed table with versioned, bucket-wise upserts (copy on write).
+"""A keyed table that writers append to and readers merge.
 
-Rows are unique on ``key``. They are spread over ``buckets`` hash buckets; an
-upsert rewrites only the buckets its rows touch, into a new version folder,
-and then publishes a manifest naming the current version of every bucket.
-Nothing is rewritten in place, so readers of an older version are never
-disturbed, and an upsert tagged with the same version (a replayed stream
-batch) starts again from the previous version and gives the same result.
+Each batch of changes goes to a folder of its own; nothing stored earlier is
+read or rewritten, so a small batch costs what its own rows cost. A replayed
+batch replaces its own folder. Reading combines all rows of a key by the
+table's rule. ``compact`` stores that result, and later reads start from it.
 
 Layout::
 
-    <path>/data/v=<version>/_bucket=<k>/part-*.parquet
-    <path>/_manifest/v=<version>/part-*.json     rows (bucket, version)
+    <path>/changes/batch=<n>/   the rows of one batch
+    <path>/merged/batch=<n>/    all batches up to n, combined
 """
 
 from __future__ import annotations
@@ -21,92 +19,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BUCKET = "_bucket"
+_BATCH = "_batch"
+# Takes all stored rows of a table and its key, and returns one row per key.
+Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, key: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in key]
-
-
-def replace_rows(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: an incoming row replaces the stored row with its key."""
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        kept = old.join(new, null_safe_on(old, new, key), "left_anti")
-        return kept.unionByName(new)
-    return merge
+def latest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row of the last batch that has the key. NULL is a key like any other."""
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), _BATCH).alias("_row")).select("_row.*")
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, path: str, key: list[str],
-                 schema: T.StructType, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType,
+                 combine: Combine = latest):
         self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
-        self.schema, self.buckets = schema, int(buckets)
+        self.schema, self.combine = schema, combine
 
-    # -- manifests ---------------------------------------------------------
-    def _versions(self) -> list[int]:
-        """Published (complete) manifest versions, from one glob for their
-        commit markers through the Hadoop filesystem API."""
+    def _complete(self, part: str) -> list[int]:
+        """Batch numbers of completely written folders, from one glob for their commit markers."""
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/v=*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}/batch=*/_SUCCESS")
         found = pattern.getFileSystem(conf).globStatus(pattern) or []
-        return sorted(int(s.getPath().getParent().getName()[2:]) for s in found)
-
-    def _manifest_rows(self, before: int | None = None) -> tuple[int | None, dict[int, int]]:
-        """(version, {bucket: data version}) of the latest complete manifest,
-        only looking at versions below ``before`` when given."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return None, {}
-        latest = versions[-1]
-        rows = (self.spark.read.schema("bucket INT, version LONG")
-                .json(f"{self.path}/_manifest/v={latest}").collect())
-        return latest, {int(r.bucket): int(r.version) for r in rows}
-
-    def _read_buckets(self, layout: dict[int, int], only: set[int] | None = None) -> DataFrame:
-        paths = [f"{self.path}/data/v={ver}/{_BUCKET}={b}" for b, ver in sorted(layout.items())
-                 if only is None or b in only]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return sorted(int(s.getPath().getParent().getName()[len("batch="):]) for s in found)
 
-    # -- public API --------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The latest published version of the table."""
-        _, layout = self._manifest_rows()
-        return self._read_buckets(layout)
+    def _write(self, rows: DataFrame, part: str, batch: int) -> None:
+        (rows.select(*self.schema.fieldNames(), F.lit(batch).cast("long").alias(_BATCH))
+         .write.mode("overwrite").parquet(f"{self.path}/{part}/batch={batch}"))
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store ``rows`` as batch ``version`` (default: the next)."""
+        self._write(rows, "changes", self.next_version() if version is None else version)
 
     def next_version(self) -> int:
-        latest, _ = self._manifest_rows()
-        return 0 if latest is None else latest + 1
+        return max(self._complete("changes"), default=-1) + 1
+
+    def read(self) -> DataFrame:
+        """The table as of the batches that are complete now."""
+        return self._read(self._complete("changes"))
+
+    def _read(self, changes: list[int]) -> DataFrame:
+        merged = self._complete("merged")[-1:]
+        paths = [f"{self.path}/merged/batch={b}" for b in merged]
+        paths += [f"{self.path}/changes/batch={b}" for b in changes if not merged or b > merged[0]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        return self.combine(rows, self.key).select(*self.schema.fieldNames())
 
-    def upsert(self, rows: DataFrame, version: int | None = None,
-               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Merge ``rows`` into the table as ``version`` (default: next).
+    def compact(self) -> None:
+        """Combine all complete batches into one table for later reads.
 
-        ``merge(stored, incoming)`` returns the new rows of the touched
-        buckets; the default replaces stored rows by key. Only the distinct
-        bucket numbers (at most ``buckets`` values) reach the driver.
+        Run it between runs of the writing stream. Folders it replaces stay
+        for their readers; let the storage's retention rule expire them.
         """
-        if version is None:
-            version = self.next_version()
-        merge = merge or replace_rows(self.key)
-        _, base = self._manifest_rows(before=version)
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
-        # Used twice (touched buckets, then the merge): keep it for this call.
-        incoming = rows.select([F.col(f.name) for f in self.schema.fields]).persist()
-        try:
-            touched = {int(r[0]) for r in
-                       incoming.select(bucket.alias(_BUCKET)).distinct().collect()}
-            if not touched:
-                return
-            stored = self._read_buckets(base, only=touched)
-            merged = merge(stored, incoming).select([F.col(f.name) for f in self.schema.fields])
-            (merged.withColumn(_BUCKET, bucket)
-             .write.mode("overwrite").partitionBy(_BUCKET)
-             .parquet(f"{self.path}/data/v={version}"))
-        finally:
-            incoming.unpersist()
-        layout = dict(base)
-        layout.update({b: version for b in touched})
-        manifest = self.spark.createDataFrame(sorted(layout.items()), "bucket INT, version LONG")
-        manifest.coalesce(1).write.mode("overwrite").json(f"{self.path}/_manifest/v={version}")
+        changes = self._complete("changes")
+        if changes and changes[-1] not in self._complete("merged"):
+            self._write(self._read(changes), "merged", changes[-1])

@@ -29,14 +29,14 @@ def _readable_stream(spark, data_dir, max_files_per_trigger, source=None):
 
 
 def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
-                    max_files_per_trigger: int | None = None, buckets: int = 16,
+                    max_files_per_trigger: int | None = None,
                     source: DataFrame | None = None) -> DataFrame:
     """Enrich every distinct incident message and write it to exactly one
     store: priority kinds are upserted by id into the real-time store, the
     rest appended to the date-partitioned historical table; unreadable
     messages go to the reject table. Returns both stores with the route."""
     out = out or run_dir(spark, "incident_router")
-    realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED, buckets)
+    realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED)
     decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -99,31 +99,22 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
                            source: DataFrame | None = None) -> DataFrame:
     """Incidents per kind in five-minute windows of their reported time.
 
-    Each micro-batch's counts are added into a versioned keyed store of
-    (window_start, kind) counts, rewriting only touched buckets; a late
-    message updates its old window and a replayed batch starts again from
-    the version before it, so counts never double.
+    Each micro-batch's counts are appended to a keyed store that adds them
+    up by (window_start, kind) when read; a late message counts in its old
+    window, and a replayed batch replaces its own counts.
     """
     out = out or run_dir(spark, "incident_window_counts")
     schema = struct(("window_start", NTZ), ("kind", S), ("incidents", L))
-    key = ["window_start", "kind"]
-    store = KeyedStore(spark, f"{out}/counts", key, schema)
+    store = KeyedStore(spark, f"{out}/counts", ["window_start", "kind"], schema,
+                       lambda rows, key: rows.groupBy(*key).agg(F.sum("incidents").alias("incidents")))
     decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     timed = ops.timestamp_fields(decoded.filter("ok")).filter(F.col("ts").isNotNull())
 
-    def add_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-        o, n = old.alias("o"), new.alias("n")
-        cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key]
-        j = o.join(n, cond[0] & cond[1], "full_outer")
-        return j.select(*[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in key],
-                        (F.coalesce(F.col("o.incidents"), F.lit(0)) +
-                         F.coalesce(F.col("n.incidents"), F.lit(0))).alias("incidents"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(F.window("ts", window).start.alias("window_start"),
                                 alert_kind("type").alias("kind"))
                   .agg(F.count(F.lit(1)).alias("incidents")))
-        store.upsert(counts, version=batch_id, merge=add_counts)
+        store.upsert(counts, version=batch_id)
 
     run_batches(timed, handle, f"{out}/_checkpoint")
     return store.read()

@@ -26,21 +26,8 @@ def label_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, out: st
     folders of earlier batches, so a replayed batch sees the same state and
     rewrites its own log and cache folders with the same rows.
     """
-    # Only cache entries of domains in this batch matter: a semi-join with
-    # the batch's distinct domains keeps the probe side small.
-    cached = (read_batches(spark, f"{out}/cache", CACHE)
-              .filter(F.col("batch") < batch_id).select("domain")
-              .join(batch.select("domain").distinct(), "domain", "left_semi")
-              .select("domain", F.lit(True).alias("_cached")))
-    joined = (batch.join(zones, "domain", "left")
-              .withColumn("ip_address", F.coalesce("ip_address", F.lit(NO_ADDRESS))))
-    resolved = F.col("ip_address") != F.lit(NO_ADDRESS)
-    seen = ops.earlier_flagged(joined, "domain", ["ts", "request_id"], resolved, "_seen")
-    labelled = seen.join(cached, "domain", "left").select(
-        "request_id", "ts", "domain", "ip_address",
-        shard_by_codepoint("domain", shards).alias("partition_number"),
-        F.when(resolved & (F.col("_seen") | F.coalesce("_cached", F.lit(False))), F.lit("HIT"))
-        .otherwise(F.lit("MISS")).alias("result"))
+    cached = read_batches(spark, f"{out}/cache", CACHE).filter(F.col("batch") < batch_id)
+    labelled = ops.label_requests(batch, zones, shards, cached)
     write_batch(labelled, f"{out}/log", batch_id)
     written = spark.read.parquet(f"{out}/log/batch={batch_id}")
     first_answers = written.filter((F.col("result") == "MISS") &

@@ -73,19 +73,20 @@ def _partials_schema(spark: SparkSession):
 
 def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         buckets: int = 16, source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None) -> DataFrame:
     """Keep one tracking document per order current as stage messages
     stream in.
 
     Each micro-batch is reduced to partial documents (one grouped pass per
-    order id) and merged by ID into a versioned keyed store, rewriting only
-    the touched buckets. The merge is a ``min``/first-event rule, so repeats,
+    order id) and appended to a keyed store, which merges them by ID when
+    read. The merge is a ``min``/first-event rule, so repeats,
     redeliveries, late events and replayed batches leave every document as
     a batch run over all messages would build it. Unreadable messages go to
     ``<out>/rejects``.
     """
     out = out or run_dir(spark, "stream_order_tracker")
-    store = KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark), buckets)
+    store = KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark),
+                       lambda rows, key: ops.combine_partials(rows))
     messages = source if source is not None else stream_table(
         spark, data_dir, "stage_messages", max_files_per_trigger)
 
@@ -96,7 +97,7 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
                                                             "timestamp", "value"),
                         f"{out}/rejects", batch_id)
             partials = ops.partial_documents(ops.events_of(decoded))
-            store.upsert(partials, version=batch_id, merge=ops.merge_partials)
+            store.upsert(partials, version=batch_id)
         finally:
             decoded.unpersist()
 
