@@ -12,6 +12,8 @@ CASES = [
     (O.epoch_millis, O.EPOCH_MILLIS_SQL),
     (O.stage_first_entry, O.STAGE_FIRST_ENTRY_SQL),
     (O.stage_latency, O.STAGE_LATENCY_SQL),
+    (O.stage_transition_counts, O.STAGE_TRANSITION_COUNTS_SQL),
+    (O.order_delivery_audit, O.ORDER_DELIVERY_AUDIT_SQL),
     (O.stage_hourly_entries, O.STAGE_HOURLY_ENTRIES_SQL),
     (O.stage_funnel, O.STAGE_FUNNEL_SQL),
     (O.stage_latency_summary, O.STAGE_LATENCY_SUMMARY_SQL),

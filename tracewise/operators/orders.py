@@ -169,6 +169,46 @@ def latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].cast("long").alias("p95_ms")))
 
 
+def stage_transitions(events: DataFrame, stages=STAGES) -> DataFrame:
+    """How often orders went from one recorded stage to another, by first
+    entry times (equal times in stage order): to the ``next`` one, past some
+    (``skipped``) or ``backward``."""
+    per_order = events.groupBy("ID").agg(*_entry_cols(stages))
+    entered = F.array_sort(F.filter(F.array(*[
+        F.struct(F.col(f"_e{i}").alias("t"), F.lit(i).alias("stage")) for i in range(len(stages))]),
+        lambda e: e["t"].isNotNull()))
+    moves = F.zip_with(F.slice("_entered", 1, F.size("_entered") - 1), F.slice("_entered", 2, len(stages)),
+                       lambda a, b: F.struct(a["stage"].alias("a"), b["stage"].alias("b")))
+    counts = (per_order.select(entered.alias("_entered")).select(F.inline(moves))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("transitions")))
+    names = F.array(*[F.lit(s) for s in stages])
+    kind = (F.when(F.col("b") == F.col("a") + 1, "next").when(F.col("b") > F.col("a"), "skipped")
+            .otherwise("backward"))
+    return counts.select(F.get(names, F.col("a")).alias("from_stage"), F.get(names, F.col("b")).alias("to_stage"),
+                         kind.alias("kind"), "transitions")
+
+
+def delivery_audit(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders whose messages don't fit their submitted line, with the issues.
+
+    Messages are reduced to one row per order: the set of stages as bits, and
+    the least and greatest content, which both equal the line's unless some
+    message differs. NULL equals NULL.
+    """
+    content = F.struct(*PAYLOAD)
+    sent = events.groupBy("ID").agg(F.bit_or(F.expr("shiftleft(1, stage_index)")).alias("stages"),
+                                    F.min(content).alias("least"), F.max(content).alias("greatest"))
+    both = orders.select("ID", content.alias("line")).distinct().join(sent, "ID", "full_outer")
+    same = F.col("line").eqNullSafe(F.col("least")) & F.col("line").eqNullSafe(F.col("greatest"))
+    submitted, started = F.col("line").isNotNull(), F.col("stages").isNotNull()
+    issues = F.array_compact(F.array(
+        F.when(~submitted, "not_submitted"), F.when(~started, "not_started"),
+        # Stages without a gap are a run of ones from the lowest bit.
+        F.when(F.col("stages").bitwiseAND(F.col("stages") + 1) != 0, "stage_missing"),
+        F.when(submitted & started & ~same, "content_changed")))
+    return both.select("ID", issues.alias("issues")).filter(F.size("issues") > 0)
+
+
 # -- documents -------------------------------------------------------------------
 
 def partial_documents(events: DataFrame, stages=STAGES, extra_keys=()) -> DataFrame:

@@ -162,6 +162,17 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stage_funnel(ops.stage_latency(ops.stage_events(_messages(spark, data_dir))))
 
 
+def stage_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular, skipping and backward moves of orders between stages."""
+    return ops.stage_transitions(ops.stage_events(_messages(spark, data_dir)))
+
+
+def order_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that got lost, skipped a stage, changed on the way or were never submitted."""
+    orders = ops.accepted_orders(ops.type_order_lines(_t(spark, data_dir, "order_file")))
+    return ops.delivery_audit(orders, ops.stage_events(_messages(spark, data_dir)))
+
+
 def stage_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation and maximum of stage latency."""
     return ops.latency_summary(ops.stage_latency(ops.stage_events(_messages(spark, data_dir))))
@@ -374,3 +385,25 @@ SELECT stage, partition, "offset", ID, email AS recipient,
 FROM (SELECT DISTINCT ON (stage, partition, "offset") * FROM ({STAGE_MESSAGE_DECODE_SQL}))
 WHERE ok
 """
+
+STAGE_TRANSITION_COUNTS_SQL = f"""
+WITH f AS (SELECT ID, idx, min(t) AS t FROM ({_EVENTS}) GROUP BY ID, idx),
+     p AS (SELECT lag(idx) OVER (PARTITION BY ID ORDER BY t, idx) AS a, idx AS b FROM f)
+SELECT {list(STAGES)}[a + 1] AS from_stage, {list(STAGES)}[b + 1] AS to_stage,
+       CASE WHEN b = a + 1 THEN 'next' WHEN b > a THEN 'skipped' ELSE 'backward' END AS kind,
+       count(*) AS transitions
+FROM p WHERE a IS NOT NULL GROUP BY ALL
+"""
+
+ORDER_DELIVERY_AUDIT_SQL = f"""
+WITH e AS ({_EVENTS}), l AS (SELECT DISTINCT * FROM ({ORDER_FILE_SCAN_SQL})),
+     m AS (SELECT ID, count(DISTINCT idx) <= max(idx) AS missing FROM e GROUP BY ID),
+     c AS (SELECT DISTINCT e.ID FROM e JOIN l ON e.ID = l.ID
+           WHERE {" OR ".join(f"e.{f} IS DISTINCT FROM l.{f}" for f in ["price", *_TEXT])}),
+     j AS (SELECT coalesce(l.ID, m.ID) AS ID, list_filter([
+             CASE WHEN l.ID IS NULL THEN 'not_submitted' END, CASE WHEN m.ID IS NULL THEN 'not_started' END,
+             CASE WHEN missing THEN 'stage_missing' END, CASE WHEN c.ID IS NOT NULL THEN 'content_changed' END],
+             lambda x: x IS NOT NULL) AS issues
+           FROM l FULL JOIN m ON l.ID = m.ID LEFT JOIN c ON c.ID = coalesce(l.ID, m.ID))
+SELECT ID, issues FROM j WHERE len(issues) > 0
+"""

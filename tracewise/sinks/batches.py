@@ -13,8 +13,8 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=None,
-                fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite").format(fmt)
+                fmt: str = "parquet", options: dict | None = None) -> None:
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str)
                                       else partition_by))

@@ -31,9 +31,10 @@ def latest(rows: DataFrame, key: list[str]) -> DataFrame:
 
 class KeyedStore:
     def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType,
-                 combine: Combine = latest):
+                 combine: Combine = latest, fmt: str = "parquet", options: dict | None = None):
         self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
         self.schema, self.combine = schema, combine
+        self.fmt, self.options = fmt, dict(options or {})
 
     def _complete(self, part: str) -> list[int]:
         """Batch numbers of completely written folders, from one glob for their commit markers."""
@@ -44,7 +45,8 @@ class KeyedStore:
 
     def _write(self, rows: DataFrame, part: str, batch: int) -> None:
         (rows.select(*self.schema.fieldNames(), F.lit(batch).cast("long").alias(_BATCH))
-         .write.mode("overwrite").parquet(f"{self.path}/{part}/batch={batch}"))
+         .write.mode("overwrite").format(self.fmt).options(**self.options)
+         .save(f"{self.path}/{part}/batch={batch}"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as batch ``version`` (default: the next)."""
@@ -64,7 +66,7 @@ class KeyedStore:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         stored = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
-        rows = self.spark.read.schema(stored).parquet(*paths)
+        rows = self.spark.read.schema(stored).format(self.fmt).options(**self.options).load(paths)
         return self.combine(rows, self.key).select(*self.schema.fieldNames())
 
     def compact(self) -> None:

@@ -32,13 +32,23 @@ ORDER_CSV = struct(("ID", L), ("product_name", S), ("price", D), ("payment_metho
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# Submitted order files: header names with spaces, prices as text.
+ORDER_FILE_CSV = struct(("Product Name", S), ("Unit Price", S), ("ID", L), ("Payment Gateway", S),
+                        ("Card Brand", S), ("Bank", S), ("Region", S), ("Address", S), ("Email", S))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read a header CSV with a declared schema. Quoted fields may hold
     commas, quotes and line breaks; an unquoted empty field reads as NULL
-    and a quoted empty field as the empty string."""
+    and a quoted empty field as the empty string. Without ``line_breaks`` in
+    fields, Spark can split large files over many tasks."""
+    return _csv(spark.read, path, schema, line_breaks)
+
+
+def _csv(reader, path: str, schema: T.StructType, line_breaks: bool) -> DataFrame:
     from pyspark.sql import functions as F
 
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+    df = (reader.schema(schema).options(**CSV_OPTIONS | {"multiLine": str(line_breaks).lower()})
           .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
     cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
@@ -62,6 +72,25 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*names)
 
 
+def _order_lines(df: DataFrame) -> DataFrame:
+    return df.toDF("product_name", "unit_price", "id", "payment_gateway", "card_brand", "bank",
+                   "region_name", "address", "email")
+
+
+def read_order_files(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Submitted order files as untyped order lines with snake_case names."""
+    return _order_lines(read_csv(spark, path, ORDER_FILE_CSV, line_breaks))
+
+
+def stream_order_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       line_breaks: bool = True) -> DataFrame:
+    """As :func:`read_order_files`, as a stream that picks up new files in ``path``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _order_lines(_csv(reader, path, ORDER_FILE_CSV, line_breaks))
+
+
 def read_domain_csv(spark: SparkSession, path: str) -> DataFrame:
     """The one-column domain file, header skipped."""
     return read_csv(spark, path, DOMAIN_CSV)

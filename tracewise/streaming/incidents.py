@@ -30,13 +30,15 @@ def _readable_stream(spark, data_dir, max_files_per_trigger, source=None):
 
 def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    source: DataFrame | None = None) -> DataFrame:
+                    source: DataFrame | None = None, fmt: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
     """Enrich every distinct incident message and write it to exactly one
     store: priority kinds are upserted by id into the real-time store, the
     rest appended to the date-partitioned historical table; unreadable
-    messages go to the reject table. Returns both stores with the route."""
+    messages go to the reject table. ``fmt`` and ``options`` say how both
+    stores are written. Returns both stores with the route."""
     out = out or run_dir(spark, "incident_router")
-    realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED)
+    realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED, fmt=fmt, options=options)
     decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -47,13 +49,14 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
         realtime.upsert(routed.filter(F.col("route") == ops.REALTIME), version=batch_id)
         write_batch(routed.filter(F.col("route") == ops.HISTORICAL)
                     .select(*ROUTED.fieldNames()), f"{out}/historical", batch_id,
-                    partition_by="date")
+                    partition_by="date", fmt=fmt, options=options)
         batch.unpersist()
 
     run_batches(decoded, handle, f"{out}/_checkpoint")
     hist_schema = T.StructType([f for f in ROUTED.fields if f.name != "date"] +
                                [T.StructField("batch", L), T.StructField("date", S)])
-    historical = read_or_empty(spark.read.schema(hist_schema), f"{out}/historical", hist_schema)
+    historical = read_or_empty(spark.read.format(fmt).options(**(options or {})).schema(hist_schema),
+                               f"{out}/historical", hist_schema)
     both = (realtime.read().withColumn("route", F.lit(ops.REALTIME))
             .unionByName(historical.select(*ROUTED.fieldNames())
                          .withColumn("route", F.lit(ops.HISTORICAL))))
