@@ -50,3 +50,11 @@ def test_sales_csv_with_crlf_quotes_and_accents(spark, scratch):
     rows = [tuple(r) for r in sales_file_scan_csv(spark, path).collect()]
     assert sorted(rows, key=str) == sorted([("Lamp, desk", 19.5), ('Café "Oro" ', None),
                                             ('Café "Oro" ', None), ("Ñandú", 12000000.0)], key=str)
+
+
+def test_several_domain_files_are_numbered_by_name(spark, scratch):
+    for name, size in (("a.csv", 3), ("b.csv", 500)):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("domain\n" + "".join(f"{name}-{i}\n" for i in range(size)))
+    rows = load_domain_file(spark, scratch).orderBy("id").collect()
+    assert [r.domain for r in rows] == [f"a.csv-{i}" for i in range(3)] + [f"b.csv-{i}" for i in range(500)]

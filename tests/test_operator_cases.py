@@ -118,8 +118,8 @@ def test_cache_refresh_keeps_old_entries(spark):
 def test_dense_ids_ignore_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("line_no"),
                                      F.col("id").cast("string").alias("domain"))
-    a = dense_ids(df.repartition(1), "line_no", rows_per_range=300).orderBy("line_no").collect()
-    b = dense_ids(df.repartition(9), "line_no", rows_per_range=300).orderBy("line_no").collect()
+    a = dense_ids(df.repartition(1), ["line_no"], rows_per_range=300).orderBy("line_no").collect()
+    b = dense_ids(df.repartition(9), ["line_no"], rows_per_range=300).orderBy("line_no").collect()
     assert [r.id for r in a] == list(range(1, 5001)) == [r.id for r in b]
 
 
@@ -303,3 +303,12 @@ def test_marker_attributes_are_whole_attributes(spark):
     pages = spark.createDataFrame([(1, T0, html)], "snapshot_id long, captured_at timestamp, html string")
     assert [(r.type, r.position) for r in extract_markers(pages).orderBy("seq").collect()] == [
         ("leaflet-marker-icon a", "top: 1px"), ("leaflet-marker-icon b", None)]
+
+
+def test_dense_ids_keep_ranges_even_with_an_outlying_key(spark):
+    df = spark.range(2000).selectExpr("if(id = 1999, 1000000000000L, id) AS k")
+    numbered = dense_ids(df, ["k"], rows_per_range=250)
+    assert [r.id for r in numbered.orderBy("k").collect()] == list(range(1, 2001))
+    sizes = [r["count"] for r in spark.read.parquet(*{f.rsplit("/", 1)[0] for f in numbered.inputFiles()})
+             .groupBy("_range").count().collect()]
+    assert max(sizes) < 500

@@ -12,35 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracewise.session import stored
+
 _R = "_range"
 
 
-def dense_ids(df: DataFrame, order_by: str, out: str = "id", weight: str | None = None,
-              rows_per_range: int = 1_000_000,
-              extra_order: list[str] | None = None) -> DataFrame:
+def dense_ids(df: DataFrame, order_by: list[str], out: str = "id", weight: str | None = None,
+              rows_per_range: int = 1_000_000) -> DataFrame:
     """Add ``out``: the running total of ``weight`` (default 1 per row) in
-    (``order_by``, *extra_order) order, so with unit weights rows are
-    numbered 1..n without gaps. ``order_by`` must be numeric and non-NULL;
-    the numbering does not depend on how the input is partitioned, provided
-    the order columns leave no ties between different rows."""
-    extra_order = list(extra_order or [])
+    ``order_by`` order, so with unit weights rows are numbered 1..n without
+    gaps. The numbering does not depend on how the input is partitioned,
+    provided ``order_by`` leaves no ties between different rows.
+
+    Spark cuts the ranges from a sample of the keys, so outlying keys leave
+    them even. The cut is stored, since a second one could differ.
+    """
+    ranges = max(1, -(-df.count() // int(rows_per_range)))
     w: Column = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    stats = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats.n == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    ranges = max(1, -(-int(stats.n) // int(rows_per_range)))
-    width = max(1, -(-(int(stats.hi) - int(stats.lo) + 1) // ranges))
-    r = df.withColumn(_R, F.floor((F.col(order_by) - F.lit(int(stats.lo))) / F.lit(width)))
-    r = r.withColumn("_w", w)
-    within = (Window.partitionBy(_R).orderBy(F.col(order_by), *[F.col(c) for c in extra_order])
+    r = stored(df.repartitionByRange(ranges, *order_by)
+               .withColumns({_R: F.spark_partition_id(), "_w": w}), "key_ranges")
+    within = (Window.partitionBy(_R).orderBy(*order_by)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    r = r.withColumn("_cum", F.sum("_w").over(within))
-    sizes = r.groupBy(_R).agg(F.sum("_w").alias("_size"))
-    # One row per key range (at most `ranges` rows): a proven bound, so broadcast.
-    offsets = sizes.select(_R, (F.sum("_size").over(Window.orderBy(_R)) - F.col("_size"))
-                           .alias("_offset"))
-    numbered = r.join(F.broadcast(offsets), _R)
+    # One row per range.
+    offsets = r.groupBy(_R).agg(F.sum("_w").alias("_size")).select(
+        _R, (F.sum("_size").over(Window.orderBy(_R)) - F.col("_size")).alias("_offset"))
+    numbered = r.withColumn("_cum", F.sum("_w").over(within)).join(offsets, _R)
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_cum")).cast("long").alias(out))
 
 

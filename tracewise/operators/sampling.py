@@ -63,7 +63,7 @@ def bootstrap_sample(spark: SparkSession, rows: DataFrame, n: int, seed: int,
     """Exactly ``n`` rows drawn uniformly with replacement, ``ID`` 1..n.
 
     Every input row, repeats included, is one candidate. Distinct rows are
-    numbered with their multiplicity by ``order_by`` (numeric, non-NULL),
+    numbered with their multiplicity by ``order_by``,
     expanded into candidate numbers 1..count, and each draw is joined to
     its candidate. Copies of a row are identical, so which copy a draw gets
     does not matter.
@@ -73,8 +73,7 @@ def bootstrap_sample(spark: SparkSession, rows: DataFrame, n: int, seed: int,
     shared_root(spark)
     counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     others = [c for c in rows.columns if c != order_by]
-    numbered = dense_ids(counted, order_by, out="_last", weight="_c",
-                         extra_order=others)
+    numbered = dense_ids(counted, [order_by, *others], out="_last", weight="_c")
     total = numbered.agg(F.sum("_c")).first()[0] or 0
     if total == 0 or n <= 0:
         return (rows.limit(0).select(F.lit(None).cast("long").alias("ID"), *rows.columns))

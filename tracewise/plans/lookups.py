@@ -227,7 +227,7 @@ def domain_file_load(spark: SparkSession, data_dir: str, out: str | None = None)
     domain table to ``<out>/domains``."""
     out = out or run_dir(spark, "domain_file_load")
     lines = _t(spark, data_dir, "domain_list")
-    numbered = dense_ids(lines, "line_no", out="id").select("id", "domain")
+    numbered = dense_ids(lines, ["line_no"], out="id").select("id", "domain")
     numbered.write.mode("overwrite").parquet(f"{out}/domains")
     return spark.read.parquet(f"{out}/domains")
 

@@ -102,24 +102,24 @@ def load_domain_file(spark: SparkSession, path: str) -> DataFrame:
 
     The file is read as text lines, because a CSV reader drops blank lines,
     which here are entries (NULL, as a bulk loader reads them); a quoted
-    value is unquoted, so ``""`` is the empty string. File order is the
-    order of the read splits (by file and offset) and of lines inside each
-    split, which ``monotonically_increasing_id`` encodes; the dense
-    numbering then runs over key ranges, not one task.
+    value is unquoted, so ``""`` is the empty string. Several files follow
+    each other by path. Inside a file, lines are in the order of the read
+    splits and of their place in the split, which
+    ``monotonically_increasing_id`` encodes.
     """
     from pyspark.sql import functions as F
 
     from tracewise.operators.ids import dense_ids
 
     lines = spark.read.text(path).select(
-        "value", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    # One row per input file: a proven bound for the broadcast.
-    heads = lines.groupBy("_file").agg(F.min("_pos").alias("_head"))
-    body = lines.join(F.broadcast(heads), "_file").filter(F.col("_pos") != F.col("_head"))
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"))
+    heads = lines.filter(F.col("_split") == 0).groupBy("_file").agg(F.min("_pos").alias("_head"))
+    body = lines.join(heads, "_file").filter(F.col("_pos") != F.col("_head"))
     text = F.regexp_replace("value", r"\r$", "")
     quoted = text.rlike(r'^".*"$')
     unquoted = F.regexp_replace(F.expr("substring(value, 2, length(value) - 2)"), '""', '"')
     domain = (F.when(text == "", F.lit(None).cast("string"))
               .when(quoted, unquoted).otherwise(text))
-    numbered = dense_ids(body.select("_pos", domain.alias("domain")), "_pos", out="id")
+    numbered = dense_ids(body.select("_file", "_split", "_pos", domain.alias("domain")), ["_file", "_split", "_pos"])
     return numbered.select("id", "domain")
