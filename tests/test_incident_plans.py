@@ -23,6 +23,7 @@ CASES = [
     (I.incident_hotspots, I.INCIDENT_HOTSPOTS_SQL),
     (I.approx_distinct_markers, I.APPROX_DISTINCT_MARKERS_SQL),
     (I.incident_lifetimes, I.INCIDENT_LIFETIMES_SQL),
+    (I.jams_near_incidents, I.JAMS_NEAR_INCIDENTS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ from tracewise.functions.times import day_text, iso_text, ntz_micros, parse_iso_
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
 from tracewise.schemas import RAW_INCIDENT
+from tracewise.session import stored
 
 REALTIME, HISTORICAL = "realtime", "historical"
 
@@ -141,3 +142,31 @@ def _join_runs(runs: DataFrame, group: list[str], max_gap_seconds: int) -> DataF
     return (numbered.groupBy(*group, "_run")
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
                  F.sum("sightings").alias("sightings")).drop("_run"))
+
+
+def jams_near(lifetimes: DataFrame, distance: float = 100, minutes: int = 30) -> DataFrame:
+    """Per priority incident, the traffic jams that appeared at most
+    ``distance`` pixels away and up to ``minutes`` after it.
+
+    Screen and time are cut into cells of that size. An incident only meets
+    jams of its own and neighbouring cells, and jams that appear at the same
+    place and time are counted beforehand. Markers without coordinates are
+    left out.
+    """
+    x, y = coordinates_regex("position")
+    span, side = int(minutes * 60_000_000), max(distance, 1)
+    placed = stored(lifetimes.select("type", "position", "first_seen", x.alias("x"), y.alias("y"), ntz_micros("first_seen").alias("t"))
+                    .where("x IS NOT NULL AND y IS NOT NULL"), "placed_markers")
+    cells = [F.floor(F.col(c) / F.lit(size)).alias(f"cell_{c}") for c, size in (("x", side), ("y", side), ("t", span))]
+    jams = (placed.filter(F.contains("type", F.lit("jam"))).groupBy("x", "y", "t").agg(F.count(F.lit(1)).alias("n"))
+            .select(*cells, F.struct("x", "y", "t", "n").alias("jam")))
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
+                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
+    incidents = (placed.filter(is_priority("type")).select("*", *cells).select("*", F.inline(around))
+                 .withColumns({"cell_x": F.col("cell_x") + F.col("i"), "cell_y": F.col("cell_y") + F.col("j"),
+                               "cell_t": F.col("cell_t") + F.col("k")}))
+    later = F.col("jam.t") - F.col("t")
+    dx, dy = F.col("jam.x") - F.col("x"), F.col("jam.y") - F.col("y")
+    near = (later > 0) & (later <= span) & (dx * dx + dy * dy <= distance * distance)
+    return (incidents.join(jams, ["cell_x", "cell_y", "cell_t"], "left").groupBy("type", "position", "first_seen")
+            .agg(F.sum(F.when(near, F.col("jam.n")).otherwise(0)).alias("jams")))

@@ -163,6 +163,11 @@ def incident_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.marker_lifetimes(_routed(spark, data_dir))
 
 
+def jams_near_incidents(spark: SparkSession, data_dir: str, distance: float = 100, minutes: int = 30) -> DataFrame:
+    """Traffic jams that appeared close to each priority incident soon after it."""
+    return ops.jams_near(incident_lifetimes(spark, data_dir), distance, minutes)
+
+
 # -- reference SQL -------------------------------------------------------------------------
 
 _OBJ = "coalesce(json_valid(value) AND try(json_type(value)) = 'OBJECT', false)"
@@ -301,3 +306,14 @@ SELECT type, position, min(timestamp) AS first_seen, max(timestamp) AS last_seen
        (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS seconds
 FROM s GROUP BY type, position, run
 """
+
+JAMS_NEAR_INCIDENTS_SQL = f"""
+WITH p AS (SELECT type, position, first_seen, CAST(regexp_extract(position, '{_XY_INT}', 1) AS DOUBLE) AS x,
+                  CAST(regexp_extract(position, '{_XY_INT}', 2) AS DOUBLE) AS y
+           FROM ({INCIDENT_LIFETIMES_SQL}) WHERE regexp_matches(position, '{_XY_INT}'))
+SELECT i.type, i.position, i.first_seen, count(j.x) AS jams
+FROM (SELECT * FROM p WHERE {_PRIORITY}) i LEFT JOIN (SELECT * FROM p WHERE contains(type, 'jam')) j
+  ON j.first_seen > i.first_seen AND j.first_seen <= i.first_seen + INTERVAL 30 MINUTE
+ AND sqrt(power(i.x - j.x, 2) + power(i.y - j.y, 2)) <= 100
+GROUP BY ALL
+"""
