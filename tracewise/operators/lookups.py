@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.lookups import (NO_ADDRESS, answer_normalize, codepoint_sum,
-                                         shard_by, shard_by_codepoint, shard_by_hash, stable_hash)
+                                         shard_by, shard_by_codepoint, stable_hash)
 from tracewise.functions.times import utc_day, utc_floor
 from tracewise.operators.distinct import approx_distinct
 from tracewise.operators.ranking import top_k
