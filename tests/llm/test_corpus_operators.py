@@ -108,6 +108,20 @@ def test_shifted_passages_are_found(spark):
     assert chunks.repeated_passages(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklm", "абвгдежзик", "日月火水木金土"])
+def test_passages_of_51_words_are_found_anywhere(letters):
+    draw = random.Random(11)
+    words = lambda n: " ".join("".join(draw.choices(letters, k=draw.randrange(3, 9))) for _ in range(n))
+    missed = 0
+    for _ in range(200):
+        passage, covered = words(51), set()
+        (known, _, _), (digests, starts, ends) = (chunks.chunks(f"{words(40)} {passage} {words(40)}") for _ in range(2))
+        for d, a, b in zip(digests, starts.tolist(), ends.tolist()):
+            covered |= set(range(a, b)) if d in set(known) else set()
+        missed += len(covered) < chunks.MIN_PASSAGE
+    assert missed <= 4
+
+
 def test_linked_sets_match_all_pairs():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 1 << 63, 40, dtype=np.uint64)

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tracewise.session import stored
 from tracewise.llm.text import let
 
-# The hash covers the last 32 bytes; a border is the least hash within this many bytes on each side.
-REACH = 32
-MIN_CHUNK = 96
+# The hash covers the last 16 bytes; a border is the least hash within this many bytes on each side.
+# Short distances keep the parts of a passage that no chunk covers, its two ends, well below its length.
+REACH = 16
+MIN_CHUNK = 64
 # Shorter shared passages, in characters, are common phrases rather than copies.
 MIN_PASSAGE = 150
 
@@ -31,9 +32,9 @@ GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
-    """Rolling hash at each byte: the sum of the last 32 bytes' gear values, each shifted by its distance."""
+    """Rolling hash at each byte: the sum of the last 16 bytes' gear values, each shifted by its distance."""
     h = GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
+    for shift in (1, 2, 4, 8):
         h[shift:] = h[shift:] + (h[:-shift] << np.uint32(shift))
     return h
 
@@ -54,8 +55,9 @@ def borders(data: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     h = gear_hash(data)
     at = np.flatnonzero(h == _least_around(h, REACH)) + 1
-    at = at[at < len(data)]
-    return at[(data[at] & 0xC0) != 0x80]
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    at = np.unique(characters[np.searchsorted(characters, at)])
+    return at[at < len(data)]
 
 
 def chunks(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
