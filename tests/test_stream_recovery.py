@@ -11,6 +11,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from tracewise.functions.orders import STAGES
 from tracewise.plans import lookups as L
 from tracewise.plans import orders as O
 from tracewise.sinks.keyed_store import KeyedStore
@@ -188,3 +189,33 @@ def test_keyed_store_writes_only_the_batch_and_compacts(spark, scratch):
     assert spark_rows(store.read()) == before
     store.upsert(spark.createDataFrame([(5, 2)], schema))
     assert store.read().where("k = 5").first().v == 2
+
+
+def test_stage_advance_forwards_late_copies_once(spark, sf, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    split_table(sf, "stage_messages", src, 2)
+    table = pq.read_table(os.path.join(sf, "stage_messages.parquet")).slice(0, 200)
+    path = os.path.join(src, "stage_messages-009.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_100, 1_700_000_100))
+    out = os.path.join(scratch, "out")
+    got = spark_rows(SO.stream_stage_advance(spark, src, out=out, max_files_per_trigger=1))
+    assert got == duck_rows(duck(sf), SO.STREAM_STAGE_ADVANCE_SQL)
+    assert not any("state" in names for _, names, _ in os.walk(os.path.join(out, "_checkpoint")))
+    # A batch that runs again replaces its own messages only.
+    stage = STAGES[0]
+    again = spark.read.parquet(f"{sf}/stage_messages.parquet").filter(f"topic = '{stage}'")
+    SO.forward_batch(spark, again, f"{out}/topics/{stage}", 7)
+    SO.forward_batch(spark, again, f"{out}/topics/{stage}", 7)
+    assert spark_rows(SO.stream_stage_advance(spark, src, out=out)) == got
+
+
+@pytest.mark.parametrize("job,sql", [(SO.order_notifications, SO.ORDER_NOTIFICATIONS_SQL),
+                                     (SI.priority_incidents_index, SI.PRIORITY_INCIDENTS_INDEX_SQL),
+                                     (SI.priority_incidents_history, SI.PRIORITY_INCIDENTS_HISTORY_SQL),
+                                     (SI.incident_router, SI.INCIDENT_ROUTER_SQL)])
+def test_streams_write_the_format_asked_for(spark, sf, scratch, job, sql):
+    got = spark_rows(job(spark, sf, out=scratch, fmt="json", options={"compression": "gzip"}))
+    assert got == duck_rows(duck(sf), sql)
+    assert any(f.endswith(".json.gz") for _, _, files in os.walk(scratch) for f in files)

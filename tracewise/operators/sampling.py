@@ -63,10 +63,10 @@ def bootstrap_sample(spark: SparkSession, rows: DataFrame, n: int, seed: int,
     """Exactly ``n`` rows drawn uniformly with replacement, ``ID`` 1..n.
 
     Every input row, repeats included, is one candidate. Distinct rows are
-    numbered with their multiplicity by ``order_by``,
-    expanded into candidate numbers 1..count, and each draw is joined to
-    its candidate. Copies of a row are identical, so which copy a draw gets
-    does not matter.
+    numbered with their multiplicity by ``order_by``, and each draw is
+    joined to its candidate. Only repeated rows are expanded to have a line
+    per number. Copies of a row are identical, so which copy a draw gets does
+    not matter.
     """
     # Used by several jobs below (range bounds, numbering, total): written
     # once to the shared checkpoint folder instead of recomputed each time.
@@ -77,8 +77,10 @@ def bootstrap_sample(spark: SparkSession, rows: DataFrame, n: int, seed: int,
     total = numbered.agg(F.sum("_c")).first()[0] or 0
     if total == 0 or n <= 0:
         return (rows.limit(0).select(F.lit(None).cast("long").alias("ID"), *rows.columns))
-    cand = expand_counts(numbered.withColumn("_first", F.col("_last") - F.col("_c") + 1),
-                         "_first", "_last", "_num").drop("_first", "_last", "_c")
+    repeated = expand_counts(numbered.filter("_c > 1").withColumn("_first", F.col("_last") - F.col("_c") + 1),
+                             "_first", "_last", "_num")
+    cand = (numbered.filter("_c = 1").withColumnRenamed("_last", "_num").select("_num", *rows.columns)
+            .unionByName(repeated.select("_num", *rows.columns)))
     draws = (spark.range(1, int(n) + 1).withColumnRenamed("id", "ID")
              .withColumn("_num", uniform_index(seed, "bootstrap", int(total), "ID") + 1))
     return draws.join(cand, "_num").select("ID", *rows.columns)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewise.functions.lookups import is_resolved
+from tracewise.operators import cache_sizes
 from tracewise.operators import lookups as ops
 from tracewise.operators import sampling
 from tracewise.operators.ids import dense_ids
@@ -190,6 +192,15 @@ def lookup_resolve(spark: SparkSession, data_dir: str, shards: int = 1,
     return write_lookup_logs(spark, log, out)
 
 
+def cache_size_trial(spark: SparkSession, data_dir: str, shard_counts=range(1, 9),
+                     capacities=(10, 100, 1_000, 10_000)) -> DataFrame:
+    """Hits and misses the lookup traffic would have had with caches of
+    limited size, per shard count and capacity in domains per shard."""
+    log = ops.resolve_requests(_t(spark, data_dir, "lookup_requests"), _t(spark, data_dir, "zone_answers"))
+    domain = F.when(is_resolved("ip_address"), F.col("domain")).alias("domain")
+    return cache_sizes.cache_size_trial(log.select(domain, "ts", "request_id"), list(shard_counts), list(capacities))
+
+
 def lookup_log_split(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
     """The resolver's combined log split into answer and outcome rows."""
     log = ops.resolve_requests(_t(spark, data_dir, "lookup_requests"),

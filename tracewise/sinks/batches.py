@@ -12,9 +12,18 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+# Text formats would cut times to milliseconds; other formats ignore these.
+WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def file_options(options: dict | None) -> dict:
+    """Options for writing files and reading them back, with times kept whole."""
+    return WHOLE_TIMES | (options or {})
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=None,
                 fmt: str = "parquet", options: dict | None = None) -> None:
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    writer = df.write.mode("overwrite").format(fmt).options(**file_options(options))
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str)
                                       else partition_by))

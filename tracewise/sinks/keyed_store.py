@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracewise.sinks.batches import file_options
+
 _BATCH = "_batch"
 # Takes all stored rows of a table and its key, and returns one row per key.
 Combine = Callable[[DataFrame, list[str]], DataFrame]
@@ -34,7 +36,7 @@ class KeyedStore:
                  combine: Combine = latest, fmt: str = "parquet", options: dict | None = None):
         self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
         self.schema, self.combine = schema, combine
-        self.fmt, self.options = fmt, dict(options or {})
+        self.fmt, self.options = fmt, file_options(options)
 
     def _complete(self, part: str) -> list[int]:
         """Batch numbers of completely written folders, from one glob for their commit markers."""

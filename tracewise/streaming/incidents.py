@@ -11,10 +11,10 @@ from tracewise.operators import incidents as ops
 from tracewise.plans.incidents import DECODED_INCIDENTS_SQL, RECORD, ROUTED_INCIDENTS_SQL
 from tracewise.schemas import L, NTZ, S, struct
 from tracewise.session import run_dir
-from tracewise.sinks.batches import read_batches, read_or_empty, write_batch
+from tracewise.sinks.batches import file_options, read_batches, read_or_empty, write_batch
 from tracewise.sinks.keyed_store import KeyedStore
 from tracewise.sources.tables import stream_table
-from tracewise.streaming.runner import distinct_envelopes, run_available, run_batches
+from tracewise.streaming.runner import append_files, distinct_envelopes, run_batches
 
 # Router store rows: the envelope position next to the record.
 ROUTED = T.StructType([T.StructField("partition", T.IntegerType()),
@@ -55,7 +55,7 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
     run_batches(decoded, handle, f"{out}/_checkpoint")
     hist_schema = T.StructType([f for f in ROUTED.fields if f.name != "date"] +
                                [T.StructField("batch", L), T.StructField("date", S)])
-    historical = read_or_empty(spark.read.format(fmt).options(**(options or {})).schema(hist_schema),
+    historical = read_or_empty(spark.read.format(fmt).options(**file_options(options)).schema(hist_schema),
                                f"{out}/historical", hist_schema)
     both = (realtime.read().withColumn("route", F.lit(ops.REALTIME))
             .unionByName(historical.select(*ROUTED.fieldNames())
@@ -69,31 +69,28 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             source: DataFrame | None = None) -> DataFrame:
+                             source: DataFrame | None = None, fmt: str = "parquet",
+                             options: dict | None = None) -> DataFrame:
     """Append priority incidents as search-index documents (text
     coordinates, keywords, no id) through the exactly-once file sink with
-    its own checkpoint."""
+    its own checkpoint. ``fmt`` and ``options`` say how files are written."""
     out = out or run_dir(spark, "priority_incidents_index")
     decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     docs = ops.priority_index_rows(decoded.filter("ok"))
-    run_available(docs.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{out}/index"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/index")
+    return append_files(docs, f"{out}/index", f"{out}/_checkpoint", fmt, options)
 
 
 def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | None = None,
                                max_files_per_trigger: int | None = None,
-                             source: DataFrame | None = None) -> DataFrame:
+                               source: DataFrame | None = None, fmt: str = "parquet",
+                               options: dict | None = None) -> DataFrame:
     """Append priority incidents with a stable id to the date-partitioned
-    historical table through the exactly-once file sink."""
+    historical table through the exactly-once file sink. ``fmt`` and
+    ``options`` say how files are written."""
     out = out or run_dir(spark, "priority_incidents_history")
     decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
     rows = ops.priority_history_rows(decoded.filter("ok"))
-    run_available(rows.writeStream.format("parquet").outputMode("append")
-                  .partitionBy("date").option("path", f"{out}/history"), f"{out}/_checkpoint")
-    schema = T.StructType([f for f in rows.schema.fields if f.name != "date"] +
-                          [T.StructField("date", S)])
-    return spark.read.schema(schema).parquet(f"{out}/history").select(*rows.columns)
+    return append_files(rows, f"{out}/history", f"{out}/_checkpoint", fmt, options, partition_by=["date"])
 
 
 def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,

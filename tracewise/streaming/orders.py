@@ -12,11 +12,11 @@ from tracewise.operators import orders as ops
 from tracewise.plans import orders as batch_orders
 from tracewise.schemas import TABLES
 from tracewise.session import run_dir
-from tracewise.sinks.batches import write_batch
+from tracewise.sinks.batches import read_or_empty, write_batch
 from tracewise.sinks.keyed_store import KeyedStore
 from tracewise.sinks.topics import publish, read_topic_log
 from tracewise.sources.tables import stream_table
-from tracewise.streaming.runner import distinct_envelopes, run_available, run_batches
+from tracewise.streaming.runner import append_files, distinct_envelopes, run_batches
 
 
 def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -44,24 +44,49 @@ def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
     return read_topic_log(spark, f"{out}/topics", STAGES[0]).select("topic", "ID", "value")
 
 
+FORWARDED = "source_topic string, source_partition int, source_offset long, topic string, value string"
+
+
+def published(spark: SparkSession, target: str) -> DataFrame:
+    """What a stage has forwarded so far, with the ``batch`` that did."""
+    schema = f"{FORWARDED}, batch long"
+    return read_or_empty(spark.read.schema(schema), target, schema)
+
+
+def forward_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
+    """Publish a batch's messages to the next stage, each envelope once.
+
+    Only earlier batches count as published, so a replayed batch forwards
+    the same messages again and replaces its first attempt.
+    """
+    messages = ops.forward(ops.distinct_envelopes(batch))
+    low, high = messages.agg(F.min("source_offset"), F.max("source_offset")).first()
+    if low is None:
+        return
+    known = published(spark, target).filter((F.col("batch") < batch_id) & F.col("source_offset").between(low, high))
+    envelope = ["source_topic", "source_partition", "source_offset"]
+    publish(messages.join(known.select(*envelope), envelope, "left_anti"), target, batch_id)
+
+
 def stream_stage_advance(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
                          source: DataFrame | None = None) -> DataFrame:
     """Forward stage messages to the next stage's topic as they arrive.
 
-    One stateless query per source stage, each with its own checkpoint
-    (``<out>/_checkpoint/<stage>``), reading only its own topic; copies of
-    an envelope are forwarded once. Returns the forwarded messages.
+    One query per source stage, each with its own checkpoint
+    (``<out>/_checkpoint/<stage>``), reading only its own topic. No query
+    keeps state: a copy that arrives in a later batch is found in what the
+    stage has published, of which only the batch's range of offsets is read.
+    Returns the forwarded messages.
     """
     out = out or run_dir(spark, "stream_stage_advance")
     for stage in STAGES[:-1]:
         messages = source if source is not None else stream_table(
             spark, data_dir, "stage_messages", max_files_per_trigger)
-        mine = distinct_envelopes(messages.filter(F.col("topic") == stage))
-        forwarded = ops.forward(mine)
-        run_batches(forwarded, lambda df, b, s=stage: publish(df, f"{out}/topics/{s}", b),
+        run_batches(messages.filter(F.col("topic") == stage),
+                    lambda batch, b, s=stage: forward_batch(spark, batch, f"{out}/topics/{s}", b),
                     f"{out}/_checkpoint/{stage}")
-    parts = [read_topic_log(spark, f"{out}/topics/{s}") for s in STAGES[:-1]]
+    parts = [published(spark, f"{out}/topics/{s}") for s in STAGES[:-1]]
     return reduce(DataFrame.unionByName, parts).select(
         "source_topic", "source_partition", "source_offset", "topic", "value")
 
@@ -107,18 +132,18 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
 
 def order_notifications(spark: SparkSession, data_dir: str, out: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        source: DataFrame | None = None) -> DataFrame:
+                        source: DataFrame | None = None, fmt: str = "parquet",
+                        options: dict | None = None) -> DataFrame:
     """Append one notification per distinct stage message with an order ID
     to the outbox (``<out>/outbox``), through Spark's exactly-once file
-    sink; a restart sends nothing twice."""
+    sink; a restart sends nothing twice. ``fmt`` and ``options`` say how
+    files are written."""
     out = out or run_dir(spark, "order_notifications")
     messages = distinct_envelopes(
         source if source is not None else
         stream_table(spark, data_dir, "stage_messages", max_files_per_trigger))
     notes = ops.notifications(ops.decode_stage_messages(messages))
-    run_available(notes.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{out}/outbox"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/outbox")
+    return append_files(notes, f"{out}/outbox", f"{out}/_checkpoint", fmt, options)
 
 
 # -- reference SQL ---------------------------------------------------------------

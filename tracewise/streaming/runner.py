@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tracewise.sinks.batches import file_options
+
 ENVELOPE_KEY = ["topic", "partition", "offset"]
 
 
@@ -24,6 +26,16 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     run_available(stream.writeStream.foreachBatch(handler), checkpoint)
 
 
+def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                 options: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Append all available rows to the files below ``path``, each exactly
+    once, and read back everything appended so far."""
+    options = file_options(options)
+    run_available(stream.writeStream.format(fmt).options(**options).outputMode("append")
+                  .partitionBy(*(partition_by or [])).option("path", path), checkpoint)
+    return stream.sparkSession.read.format(fmt).options(**options).schema(stream.schema).load(path).select(*stream.columns)
+
+
 def distinct_envelopes(stream: DataFrame) -> DataFrame:
     """Drop copies of an envelope (same topic, partition and offset).
 
