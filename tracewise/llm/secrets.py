@@ -1,8 +1,9 @@
 """Secret scans: credential-like strings, judged by how widely the corpus shares them.
 
-A string found under many owners is a copied example; one that a single owner
-uses looks live. Opaque strings that fit no known form are reported only when
-they are owner-specific.
+A string found under several owners, or in very many documents of any owner, is
+a copied example; others look live, even if a document was copied to a second
+owner. Opaque strings that fit no known form are reported only when they look
+live.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ def opaque_strings(text: Column) -> Column:
                    & (F.size(F.array_distinct(F.split(v, ""))) >= 14))
 
 
-def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 2, max_rows: int = 100) -> DataFrame:
     """``key``, spans of known forms (``base``), opaque ones (``found``), and counts of live and example values.
 
-    A value counts as live if at most ``max_owners`` distinct owners hold it;
-    rows without an owner count as one owner. Values are compared by their
+    A value counts as live if at most ``max_owners`` distinct owners and at most
+    ``max_rows`` distinct rows hold it; rows without an owner count as one owner. Values are compared by their
     SHA-256. Texts are scanned once; all further steps read the stored spans.
     A null text is empty.
     """
@@ -49,10 +50,10 @@ def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners
     secret = F.when(F.col("span.kind") == "assign", F.regexp_extract("span.value", ASSIGN, 2)).otherwise(F.col("span.value"))
     held = stored(seen.select("row", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
                   .select("row", F.coalesce("owner", F.lit("")).alias("owner"), "span", F.sha2(secret, 256).alias("digest")), "held_secrets")
-    # Repositories are rows here. Counting per owner first keeps a widely copied value from meeting in one task.
-    spread = stored(held.groupBy("digest", "owner").agg(F.count("*").alias("n")).groupBy("digest")
-                    .agg(F.count("*").alias("owners"), F.sum("n").alias("copies")), "secret_owners")
-    judged = held.join(spread, "digest").withColumn("live", F.col("owners") <= max_owners)
+    # Repositories are rows here. Counting in steps keeps a widely copied value from meeting in one task.
+    spread = stored(held.select("digest", "owner", "row").distinct().groupBy("digest", "owner").agg(F.count("*").alias("n"))
+                    .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("n").alias("rows")), "secret_owners")
+    judged = held.join(spread, "digest").withColumn("live", (F.col("owners") <= max_owners) & (F.col("rows") <= max_rows))
     per_row = judged.groupBy("row").agg(
         F.sum(F.col("live").cast("long")).alias("n_live"), F.sum((~F.col("live")).cast("long")).alias("n_examples"),
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == "opaque"), F.col("span"))).alias("found"))
