@@ -108,6 +108,19 @@ def test_shifted_passages_are_found(spark):
     assert chunks.repeated_passages(df.limit(0)).count() == 0
 
 
+def test_copies_within_one_text_are_removable(spark):
+    draw = random.Random(7)
+    words = lambda n: " ".join("".join(draw.choices("abcdefghij", k=draw.randrange(3, 9))) for _ in range(n))
+    passage, period = words(60), words(20)
+    texts = [" ".join(f"{words(9)}, {passage}" for _ in range(3)), f"{words(30)} {passage}", " ".join([period] * 10)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in chunks.repeated_passages(df).collect()}
+    cut = {i: [texts[i][s.start:s.end] for s in r.removable] for i, r in got.items()}
+    assert cut[0] == [passage] * 2 and cut[1] == [passage] and got[0].first_in == got[1].first_in == [0]
+    # Of a text that goes on repeating itself, the first copy of every 51 words stays whole.
+    assert got[2].removable[0].start == len(" ".join(texts[2].split()[:70])) and got[2].removable[0].end == len(texts[2])
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijklm", "абвгдежзик", "日月火水木金土"])
 def test_passages_of_51_words_are_found_anywhere(letters):
     draw = random.Random(11)
@@ -118,7 +131,7 @@ def test_passages_of_51_words_are_found_anywhere(letters):
         (known, _, _), (digests, starts, ends) = (chunks.chunks(f"{words(40)} {passage} {words(40)}") for _ in range(2))
         for d, a, b in zip(digests, starts.tolist(), ends.tolist()):
             covered |= set(range(a, b)) if d in set(known) else set()
-        missed += len(covered) < chunks.MIN_PASSAGE
+        missed += len(covered) < 150
     assert missed <= 4
 
 
