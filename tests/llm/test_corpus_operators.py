@@ -121,6 +121,17 @@ def test_copies_within_one_text_are_removable(spark):
     assert got[2].removable[0].start == len(" ".join(texts[2].split()[:70])) and got[2].removable[0].end == len(texts[2])
 
 
+def test_passages_of_short_words_are_found_to_their_ends(spark):
+    draw = random.Random(3)
+    words = lambda n, k=1: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=k)) for _ in range(n))
+    pairs = [(words(51), words(50, 9)) for _ in range(40)]
+    # Both texts of a pair share 51 words of one letter, and 50 long words, which are too few.
+    texts = [f"{words(30, 5)} {short} {words(30, 6)} {long} {words(5, 7)}" for short, long in pairs for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.shared] for r in chunks.repeated_passages(df).collect()}
+    assert got == {i: [pairs[i // 2][0]] for i in range(80)}
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijklm", "абвгдежзик", "日月火水木金土"])
 def test_passages_of_51_words_are_found_anywhere(letters):
     draw = random.Random(11)
