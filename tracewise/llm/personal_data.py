@@ -2,9 +2,11 @@
 
 Known forms (e-mail, network address, payment card, phone) are the seeds. The
 two words before a seed are a lexical pattern. Patterns and the values that
-follow them form a graph; a pattern is as reliable as its values are on
-average, a value as its best pattern. After a few rounds, long numbers that
-follow a reliable pattern count as personal data too.
+follow them form a graph; a pattern is as reliable as its judged values are on
+average, a value as its best pattern. Values of which nothing else is known
+don't count; those that also follow words without any seed count against a
+pattern. After a few rounds, long numbers that follow a reliable pattern count
+as personal data too.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # What a pattern may discover: six or more digits with single separators, and up to three capitals before.
 NUMBER = r"(?<![0-9A-Za-z+.-])(?:[A-Z]{1,3}-?)?[0-9](?:[./-]?[0-9]){5,}+(?![0-9A-Za-z])"
+# The same with single spaces between digits, unless the digits after a space belong to a word such as "3rd".
+SPACED = NUMBER.replace("(?:[./-]?[0-9])", r"(?:[./-]?[0-9]|\x20(?=[0-9./-]++(?![A-Za-z]))[0-9])")
 CONTEXT = r"(\p{L}+)[^\p{L}]+(\p{L}+)[^\p{L}]*\z"
 
 
@@ -53,16 +57,23 @@ def known_forms(text: Column) -> Column:
 def reliable_patterns(held: DataFrame, rounds: int = 3, min_reliability: float = 0.8, min_seeds: int = 3) -> DataFrame:
     """``pattern``s of ``held`` (``pattern``, ``value``, ``seed``) that lead up to personal data.
 
-    Seeds are worth 1 and other values 0 at first. A pattern needs
+    Seeds are worth 1, other values are unknown at first. A pattern needs
     ``min_seeds`` different values that are worth ``min_reliability`` or more.
+    Unknown values leave its average alone unless another pattern, one without
+    seeds, holds them too; then they are worth 0.
     Repeated copies of a text count once, since the graph holds each pair once.
     """
     graph = stored(held.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern_graph")
+    seedless = graph.groupBy("pattern").agg((~F.max("seed")).alias("seedless"))
+    graph = stored(graph.join(seedless, "pattern"), "pattern_graph")
+    doubts = graph.where("seedless").groupBy("value").agg(F.count("*").alias("doubts"))
+    graph = stored(graph.join(doubts, "value", "left").withColumn(
+        "doubted", F.coalesce("doubts", F.lit(0)) > F.col("seedless").cast("int")).select("pattern", "value", "seed", "doubted"), "pattern_graph")
     worth = graph.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("worth"))
     for _ in range(rounds):
         worth = stored(worth, "value_worth")
         patterns = stored(graph.join(worth, "value").groupBy("pattern").agg(
-            F.avg("worth").alias("reliability"),
+            F.avg(F.when(F.col("worth") > 0, F.col("worth")).when(F.col("doubted"), 0.0)).alias("reliability"),
             F.sum((F.col("worth") >= min_reliability).cast("int")).alias("support")), "pattern_worth")
         strong = patterns.where((F.col("support") >= min_seeds) & (F.col("reliability") >= min_reliability))
         worth = (graph.join(strong, "pattern", "left").groupBy("value")
@@ -78,8 +89,9 @@ def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     seen = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), known_forms(text).alias("base"),
-                              matches(text, "number", NUMBER).alias("numbers"))
-                  .withColumn("numbers", clear_of(F.col("numbers"), F.col("base"))), "personal_spans")
+                              matches(text, "number", SPACED).alias("spaced"), matches(text, "number", NUMBER).alias("numbers"))
+                  .withColumn("spaced", clear_of(F.col("spaced"), F.col("base")))
+                  .withColumn("numbers", F.concat("spaced", clear_of(F.col("numbers"), F.concat("base", "spaced")))).drop("spaced"), "personal_spans")
     words = F.regexp_extract_all(F.lower("span.before"), F.lit(CONTEXT), F.lit(1)), F.regexp_extract_all(F.lower("span.before"), F.lit(CONTEXT), F.lit(2))
     held = stored(seen.select("row", F.explode(F.concat("base", "numbers")).alias("span"))
                   .select("row", "span", F.concat_ws(" ", *words).alias("pattern"), F.col("span.value").alias("value"),
