@@ -94,6 +94,12 @@ def test_decoding_restores_texts(spark, model_file):
     assert [r.text for r in back.orderBy("doc_id").collect()] == texts
 
 
+def test_encoded_documents_are_decoded_again(spark, model_file, scratch):
+    texts = [None, "", "a  b\n\tc", "▁ 😀 é"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id: r.restored for r in pieces.encoded_documents(spark, scratch).collect()} == {0: None, 1: True, 2: True, 3: True}
+
+
 def test_shifted_passages_are_found(spark):
     draw = random.Random(5)
     words = lambda n: " ".join("".join(draw.choices("abcdefghijé", k=draw.randrange(2, 9))) for _ in range(n))

@@ -283,9 +283,11 @@ def default_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Piece ids of every document, with the two next best segmentations."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return encode_texts(docs, model_file or default_model())
+    """Piece ids of every document, with the two next best segmentations, and whether the ids decode to its text."""
+    docs, model_file = spark.read.parquet(f"{data_dir}/documents.parquet"), model_file or default_model()
+    found = encode(docs.select("doc_id", "text"), model_file).select(
+        "doc_id", "text", F.size("encoded.ids").cast("long").alias("n_pieces"), "encoded.*")
+    return decode(found, model_file, into="decoded").withColumn("restored", F.col("decoded") == F.col("text")).drop("text", "decoded")
 
 
 def encode_texts(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
