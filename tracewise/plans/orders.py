@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracewise.functions.orders import STAGES
 from tracewise.functions.times import epoch_millis as to_epoch_millis
 from tracewise.operators import orders as ops
-from tracewise.operators import sampling
+from tracewise.operators import sampling, survival
 from tracewise.schemas import ORDER_FIELDS
 from tracewise.session import run_dir
 from tracewise.sinks.topics import publish, read_topic_log
@@ -210,6 +210,11 @@ def order_document_merge(spark: SparkSession, data_dir: str,
     return merged.select("ID", "start_time", *STAGES, "price", "email")
 
 
+def stage_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of orders still in a stage after a given time, those that never left it included."""
+    return survival.time_survival(survival.stage_stays(ops.stage_events(_messages(spark, data_dir))))
+
+
 # -- reference SQL ------------------------------------------------------------------------
 
 _OK = ("coalesce(json_valid(value) AND try(json_type(value)) = 'OBJECT' AND "
@@ -266,6 +271,28 @@ SELECT f.ID, f.stage, CAST(f.idx AS INTEGER) AS stage_index, f.entry_time,
 FROM f LEFT JOIN f p ON p.ID = f.ID AND p.idx = f.idx - 1
 """
 
+STAGE_TIME_SURVIVAL_SQL = f"""
+WITH f AS ({_FIRST}), last AS (SELECT max(t) AS t FROM ({_EVENTS})),
+     stays AS (SELECT f.stage, min(later.entry_time) IS NOT NULL AS finished,
+                      coalesce(min(later.entry_time), any_value(last.t)) - f.entry_time AS ms
+               FROM f CROSS JOIN last LEFT JOIN f later ON later.ID = f.ID AND later.idx > f.idx
+               WHERE f.idx < {len(STAGES) - 1} GROUP BY f.ID, f.stage, f.entry_time),
+     lengths AS (SELECT stage, ms, count(*) AS stays, count_if(finished) AS ended FROM stays WHERE ms >= 0 GROUP BY ALL),
+     risks AS (SELECT *, CAST(sum(stays) OVER (PARTITION BY stage ORDER BY ms DESC) AS BIGINT) AS at_risk FROM lengths)
+SELECT stage, ms, at_risk, ended AS "left", product(1 - ended / at_risk) OVER (PARTITION BY stage ORDER BY ms) AS share_staying
+FROM risks WHERE ended > 0
+"""
+
+# Orders that stayed longer than a second in a stage and still lack a timely later one.
+OVERDUE_STAGES_SQL = f"""
+WITH f AS ({_FIRST}), last AS (SELECT max(t) AS t FROM ({_EVENTS})),
+     stays AS (SELECT f.ID, f.stage, f.entry_time, min(later.entry_time) AS left_time
+               FROM f LEFT JOIN f later ON later.ID = f.ID AND later.idx > f.idx
+               WHERE f.idx < {len(STAGES) - 1} GROUP BY f.ID, f.stage, f.entry_time)
+SELECT stays.* FROM stays, last
+WHERE last.t > entry_time + 1000 AND (left_time IS NULL OR left_time > entry_time + 1000)
+"""
+
 STAGE_FUNNEL_SQL = f"""
 WITH f AS ({_FIRST}),
      l AS (SELECT f.stage, f.ID, p.entry_time AS prev, f.entry_time AS cur
