@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ LETTER = "[^\\W\\d_²³¹]"
 STRETCH = re.compile(f" *{LETTER}+| *(?:(?!{LETTER})[^ ])+| +")
 # A space and what follows it up to the next one; the first space is not part of the group.
 WORD = re.compile(" ( *[^ ]*)")
-CACHED = 800_000
+# Bytes of words and stretches a task remembers with their pieces. Longer ones rarely come again.
+CACHE_BYTES = 350_000_000
+CACHE_LONGEST = 100
 
 ENCODED = T.StructType([
     T.StructField("ids", T.ArrayType(T.IntegerType())),
@@ -55,18 +58,19 @@ class Vocabulary:
 
     pieces: dict[str, tuple[int, float]]
     bytes_: list[int]
-    trie: dict = field(init=False)
+    endings: dict = field(init=False)
     unseen: float = field(init=False)
     separable: bool = field(init=False)
 
     def __post_init__(self):
-        # Nested by character; the empty key holds the piece that ends there.
-        self.trie = {}
+        # By character from a piece's end: the piece that starts there, if any, and what comes before.
+        self.endings = {}
         for piece, edge in self.pieces.items():
-            node = self.trie
-            for character in piece:
-                node = node.setdefault(character, {})
-            node[""] = edge
+            nodes = self.endings
+            for character in piece[:0:-1]:
+                nodes = nodes.setdefault(character, [None, {}])[1]
+            nodes.setdefault(piece[0], [None, {}])[0] = edge
+        self.walked, self.first, self.second, self.into = "", [0.0], [-math.inf], [None]
         self.unseen = min((s for _, s in self.pieces.values()), default=0.0) - 1
         self.separable = all(STRETCH.fullmatch(p) for p in self.pieces)
 
@@ -90,29 +94,45 @@ class Vocabulary:
         return tuple(self.bytes_[b] for b in raw), self.unseen * len(raw)
 
     def best(self, text: str) -> tuple[tuple[int, ...], float, float]:
-        """Ids and score of the best segmentation, and how much less the second best scores."""
-        size, trie = len(text), self.trie
-        first, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
-        into: list = [None] * (size + 1)
-        for start in range(size):
-            one, two, node = first[start], second[start], trie
-            edges = []
-            for end in range(start, size):
-                node = node.get(text[end])
-                if node is None:
+        """Ids and score of the best segmentation, and how much less the second best scores.
+
+        The scores up to a place only depend on the text before it, so those of
+        what this text shares with the last one are used again.
+        """
+        size, endings = len(text), self.endings
+        first, second, into = self.first, self.second, self.into
+        shared = 0
+        for a, b in zip(text, self.walked):
+            if a != b:
+                break
+            shared += 1
+        self.walked = text
+        del first[shared + 1:], second[shared + 1:], into[shared + 1:]
+        for last in range(shared, size):
+            node = endings.get(text[last])
+            if node is None or node[0] is None:
+                ids, weight = self._spelled(text[last])
+                top, next_, way = first[last] + weight, second[last] + weight, (last, ids)
+            else:
+                top, next_, way = -math.inf, -math.inf, None
+            start = last
+            while node is not None:
+                edge, nodes = node
+                if edge is not None:
+                    score = first[start] + edge[1]
+                    if score >= top:
+                        other = second[start] + edge[1]
+                        next_ = top if top > other else other
+                        top, way = score, (start, edge[0])
+                    elif score > next_:
+                        next_ = score
+                if not start:
                     break
-                if "" in node:
-                    edges.append((end + 1, *node[""]))
-            if text[start] not in self.pieces:
-                edges.append((start + 1, *self._spelled(text[start])))
-            for end, piece, weight in edges:
-                score = one + weight
-                if score > first[end]:
-                    second[end] = max(first[end], two + weight)
-                    first[end] = score
-                    into[end] = start, piece
-                elif score > second[end]:
-                    second[end] = score
+                start -= 1
+                node = nodes.get(text[start])
+            first.append(top)
+            second.append(next_)
+            into.append(way)
         ids: list[int] = []
         at = size
         while at:
@@ -123,25 +143,28 @@ class Vocabulary:
                 ids += piece[::-1]
         return tuple(ids[::-1]), first[size], first[size] - second[size]
 
+    def _edges(self, text: str, end: int) -> list[tuple[int, int | tuple[int, ...], float]]:
+        """Start, piece and weight of every edge of the lattice that ends at ``end``, by start."""
+        edges, nodes = [], self.endings
+        for start in range(end - 1, -1, -1):
+            edge, nodes = nodes.get(text[start], (None, None))
+            if edge is not None:
+                edges.append((start, *edge))
+            if nodes is None:
+                break
+        if text[end - 1] not in self.pieces:
+            edges.insert(0, (end - 1, *self._spelled(text[end - 1])))
+        return edges[::-1]
+
     def segmentations(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a text (fewer if there are no more), best first."""
         size = len(text)
-        best = [0.0] + [-math.inf] * size
+        best = [0.0]
         # Edges by end: best score from the text's start through the edge, its start, its piece.
-        into: list[list[tuple[float, int, int | tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            node, edges = self.trie, []
-            for end in range(start, size):
-                node = node.get(text[end])
-                if node is None:
-                    break
-                if "" in node:
-                    edges.append((end + 1, *node[""]))
-            if text[start] not in self.pieces:
-                edges.append((start + 1, *self._spelled(text[start])))
-            for end, piece, weight in edges:
-                into[end].append((best[start] + weight, start, piece))
-                best[end] = max(best[end], best[start] + weight)
+        into: list[list[tuple[float, int, int | tuple[int, ...]]]] = [[]]
+        for end in range(1, size + 1):
+            into.append([(best[start] + weight, start, piece) for start, piece, weight in self._edges(text, end)])
+            best.append(max(e[0] for e in into[end]))
         found: list[tuple[float, tuple[int, ...]]] = []
         # Partial segmentations from the end, best first: minus the total, a number for ties, the place
         # reached, the score from there on, the pieces from there on. As totals are exact, each entry
@@ -170,32 +193,41 @@ class Vocabulary:
         return found
 
 
+Found = tuple[tuple[int, ...], float, float]
+
+
 class Encoder:
-    """Encodes whole texts; keeps the best segmentation of up to ``CACHED`` words and stretches."""
+    """Encodes whole texts; remembers the best segmentation of words and stretches, in about ``CACHE_BYTES``."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
-        self.vocabulary, self.n = vocabulary, n
-        self.words: dict[str, tuple[tuple[int, ...], float, float]] = {}
-        self.stretches: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.vocabulary, self.n, self.held = vocabulary, n, 0
+        self.words: dict[str, Found] = {}
+        # Stretches inside a word, such as a full stop at its end.
+        self.stretches: dict[str, Found] = {}
 
     def _stretches(self, word: str) -> list[str]:
         return STRETCH.findall(" " + word) if self.vocabulary.separable else [" " + word]
 
-    def _stretch(self, text: str) -> tuple[tuple[int, ...], float, float]:
-        if len(self.stretches) >= CACHED:
-            self.stretches.clear()
-        self.stretches[text] = found = self.vocabulary.best(text)
+    def _keep(self, cache: dict[str, Found], text: str, found: Found) -> Found:
+        if len(text) <= CACHE_LONGEST:
+            # A text, two tuples, two numbers and their place in the table, then characters and ids.
+            self.held += 320 + 4 * len(text) + 8 * len(found[0])
+            if self.held > CACHE_BYTES:
+                self.words.clear()
+                self.stretches.clear()
+                self.held = 0
+            cache[text] = found
         return found
 
-    def word(self, text: str) -> tuple[tuple[int, ...], float, float]:
+    def word(self, text: str) -> Found:
         """The best way to write a word with the spaces before it, and what the second best costs more."""
-        if len(self.words) >= CACHED:
-            self.words.clear()
-        parts = [self.stretches.get(p) or self._stretch(p) for p in self._stretches(text)]
-        found = parts[0] if len(parts) == 1 else (
-            tuple(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts]), min([p[2] for p in parts]))
-        self.words[text] = found
-        return found
+        first, *others = (" " + text,) if text.isalpha() else self._stretches(text)
+        if not others:
+            return self._keep(self.words, text, self.vocabulary.best(first))
+        parts = [self.words.get(first[1:]) or self.word(first[1:])]
+        parts += [self.stretches.get(p) or self._keep(self.stretches, p, self.vocabulary.best(p)) for p in others]
+        return self._keep(self.words, text, (
+            tuple(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts]), min([p[2] for p in parts])))
 
     def ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best ways to write a word."""
@@ -205,26 +237,36 @@ class Encoder:
             ways = sorted([(a + b, x + y) for a, x in ways for b, y in more], key=lambda w: -w[0])[:self.n]
         return ways
 
+    def _words(self, text: str) -> list[str]:
+        if not self.vocabulary.separable:
+            return [text]
+        return WORD.findall(" " + text) if "  " in text or text[:1] == " " else text.split(" ")
+
+    def learn(self, texts: list[str]) -> None:
+        """Remember the words of some texts, in order, since neighbours share their beginnings."""
+        unseen = set().union(*map(self._words, texts)) - self.words.keys()
+        for word in sorted(w for w in unseen if len(w) <= CACHE_LONGEST):
+            self.word(word)
+
     def encode(self, text: str) -> dict:
         """Ids of the best segmentation, and the next best ones as changes to it."""
         if not text:
             return {"ids": [], "score": 0.0, "alternatives": []}
-        if self.vocabulary.separable:
-            words = WORD.findall(" " + text) if "  " in text or text[0] == " " else text.split(" ")
-        else:
-            words = [text]
-        known = self.words
+        words, known = self._words(text), self.words
         found = [known.get(w) or self.word(w) for w in words]
-        ids = list(chain.from_iterable([f[0] for f in found]))
+        pieces = [f[0] for f in found]
+        ids = list(chain.from_iterable(pieces))
         score = math.fsum([f[1] for f in found])
         if self.n == 1:
             return {"ids": ids, "score": score, "alternatives": []}
         # Only the words with the cheapest second choice can differ in the n best texts.
-        open_ = sorted(heapq.nsmallest(self.n - 1, range(len(found)), key=[f[2] for f in found].__getitem__))
-        starts, at, total = {}, 0, 0
-        for i in open_:
-            total += sum(len(f[0]) for f in found[at:i])
-            at, starts[i] = i, total
+        costs, open_ = [f[2] for f in found], []
+        while len(open_) < self.n - 1 and (least := min(costs)) < math.inf:
+            open_.append(costs.index(least))
+            costs[open_[-1]] = math.inf
+        open_.sort()
+        sizes = list(map(len, pieces))
+        starts = {i: sum(sizes[:i]) for i in open_}
         texts: list[tuple[float, tuple]] = [(0.0, ())]
         for i in open_:
             ways = self.ways(words[i])
@@ -239,41 +281,54 @@ class Encoder:
 _ENCODERS: dict[tuple[str, int], Encoder] = {}
 
 
-def encode(docs: DataFrame, model_file: str, n: int = 3, into: str = "encoded") -> DataFrame:
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that each id stands for; null for ids that stand for none."""
+    spelled = {i: p.encode() for p, (i, _) in vocabulary.pieces.items()} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_)}
+    return pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
+
+
+def _decoded(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The text of each list of ids, without the space before its first word; null for null."""
+    pieces = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values), mask=ids.is_null())
+    return pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+
+
+def encode(docs: DataFrame, model_file: str, n: int = 3, into: str = "encoded", restored: str | None = None) -> DataFrame:
     """``docs`` with a struct ``into``: ids and score of the best segmentation, and the next ``n - 1``.
 
     An alternative lists its ``changes``: ``length`` ids from ``start`` give way
-    to other ids. A null text gives null, an empty one no ids. A column that is
-    named ``into`` already is replaced.
+    to other ids. Segmentations with equal scores come in a fixed order. A null text gives null,
+    an empty one no ids. ``restored`` names a column for whether the ids decode to the text.
+    Columns with the names of results are replaced.
     """
     vocabulary = Vocabulary.load(model_file)
-    docs = docs.drop(into)
+    docs = docs.drop(into, *([restored] if restored else []))
+    spellings = _spellings(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.setdefault((model_file, n), Encoder(vocabulary, n))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = (t.as_py() for t in part.column("text"))
-                added = pa.array([None if t is None else encoder.encode(t) for t in texts], ENCODED_ARROW)
-                yield pa.RecordBatch.from_arrays([*part.columns, added], [*part.schema.names, into])
+                texts = part.column("text").to_pylist()
+                encoder.learn([t for t in texts if t])
+                added = [pa.array([None if t is None else encoder.encode(t) for t in texts], ENCODED_ARROW)]
+                if restored:
+                    added.append(pc.equal(_decoded(added[0].field("ids"), spellings), part.column("text")))
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, into, *([restored] if restored else [])])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, ENCODED)]))
+    fields = [T.StructField(into, ENCODED), *([T.StructField(restored, T.BooleanType())] if restored else [])]
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *fields]))
 
 
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """``encoded`` with the text that each array of ``ids`` stands for; null for null."""
-    vocabulary = Vocabulary.load(model_file)
-    spelled = {i: p.encode() for p, (i, _) in vocabulary.pieces.items()} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_)}
+    spellings = _spellings(Vocabulary.load(model_file))
     encoded = encoded.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [None if x is None else b"".join(map(spelled.__getitem__, x))[1:].decode("utf-8", "surrogatepass")
-                         for x in (v.as_py() for v in part.column(ids))]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column(ids), spellings)], [*batch.schema.names, into])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(into, T.StringType())]))
 
@@ -285,9 +340,8 @@ def default_model() -> str:
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, with the two next best segmentations, and whether the ids decode to its text."""
     docs, model_file = spark.read.parquet(f"{data_dir}/documents.parquet"), model_file or default_model()
-    found = encode(docs.select("doc_id", "text"), model_file).select(
-        "doc_id", "text", F.size("encoded.ids").cast("long").alias("n_pieces"), "encoded.*")
-    return decode(found, model_file, into="decoded").withColumn("restored", F.col("decoded") == F.col("text")).drop("text", "decoded")
+    found = encode(docs.select("doc_id", "text"), model_file, restored="restored")
+    return found.select("doc_id", F.size("encoded.ids").cast("long").alias("n_pieces"), "encoded.*", "restored")
 
 
 def encode_texts(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
