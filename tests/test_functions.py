@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracewise.functions.incidents import (alert_kind, coordinates_regex, coordinates_split,
                                            is_priority, record_id, type_keywords)
+from tracewise.functions.json import with_decoded
 from tracewise.functions.lookups import answer_normalize, shard_by_codepoint, shard_by_hash
 from tracewise.functions.orders import float_text, next_stage, stage_index
 from tracewise.functions.times import epoch_millis, iso_text, parse_iso_ntz
@@ -23,6 +25,7 @@ def _one(spark, col, value, ddl):
     (1e-05, "1e-05"), (1.5e16, "1.5e+16"), (123.456, "123.456"), (0.1, "0.1"), (-2.5, "-2.5"),
     (0.0, "0.0"), (1e15 + 0.5, "1000000000000000.5"), (9999999999999998.0, "9999999999999998.0"),
     (0.00012345, "0.00012345"), (1.2345e-07, "1.2345e-07"), (None, None),
+    (1e23, "1e+23"), (9.5e22, "9.5e+22"), (1.7976931348623157e308, "1.7976931348623157e+308"), (2.5e-101, "2.5e-101"),
 ])
 def test_float_text_matches_python_repr(spark, value, text):
     assert _one(spark, float_text(F.col("v")), value, "double") == text
@@ -124,3 +127,13 @@ def test_stage_helpers(spark):
     df = spark.createDataFrame([("Procesando",), ("Entregado",), ("Otro",)], "v string")
     rows = df.select(stage_index("v"), next_stage("v")).collect()
     assert [tuple(r) for r in rows] == [(0, "Preparacion"), (4, None), (None, None)]
+
+
+@pytest.mark.parametrize("text,number", [
+    ('{"ID":1}', 1), (' {"ID":2}\n', 2), ('{"ID":"x"}', None), ("{}", None), ('{"ID":1},0]', "bad"), ('{"ID":1} x', "bad"), ('{"ID":1},{"_end":1}]', "bad"),
+    ('{"ID":1', "bad"), ("[1]", "bad"), ("null", "bad"), ("", "bad"), (None, "bad"),
+])
+def test_only_a_single_object_is_readable(spark, text, number):
+    schema = T.StructType([T.StructField("ID", T.LongType())])
+    got = with_decoded(spark.createDataFrame([(text,)], "v string"), "v", schema, "o").first().o
+    assert (got._ok, got.ID) == ((False, None) if number == "bad" else (True, number))

@@ -64,3 +64,9 @@ def test_hand_written_page(spark):
         (1, 0, "leaflet-marker-icon  alert-jam", "transform: translate3d(1px, 2px, 0px);",
          "2026-03-02T01:02:03.000000"),
         (1, 1, "leaflet-marker-icon", None, "2026-03-02T01:02:03.000000")]
+
+
+def test_unclosed_tag_before_a_long_text(spark):
+    html = "<p>if x <y then " + "word " * 200_000 + '<div class="leaflet-marker-icon a" style="b">'
+    page = spark.createDataFrame([(1, html)], "snapshot_id long, html string").selectExpr("*", "timestamp '2026-03-02' AS captured_at")
+    assert [(r.type, r.position) for r in extract_markers(page).collect()] == [("leaflet-marker-icon a", "b")]

@@ -10,17 +10,6 @@ from pyspark.sql import types as T
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing else.
-
-    JSON readers stop after the first value. Read as the first of two list
-    elements, a text with anything after its object breaks the list or makes
-    it longer.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
-    return text.rlike(r"^[ \t\r\n]*\{") & F.coalesce(F.size(pair) == 2, F.lit(False))
-
-
 def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str) -> DataFrame:
     """Add struct column ``out``: the schema's fields plus ``_ok``.
 
@@ -28,15 +17,21 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str) -> D
     of another type in it are NULL); arrays, scalars, ``null``, empty and
     broken text and text after the object give false and NULL fields.
 
-    The text is parsed in one place per row: the parsed struct comes out of
+    JSON readers stop after the first value. The text is therefore read as the
+    first of two list elements, of which the second holds the text's hash: any
+    text after the object breaks the list, or puts something else in second place.
+
+    The text is parsed in one place per row: the parsed list comes out of
     a one-element generator, so the optimizer cannot copy the parse into
     filters pushed below it or into every field reference.
     """
-    both = F.struct(F.from_json(F.col(value), schema, _STRICT).alias("fields"),
-                    F.coalesce(is_object(F.col(value)), F.lit(False)).alias("ok"))
-    parsed = df.select("*", F.explode(F.array(both)).alias("_parsed"))
-    fields = [F.when(F.col("_parsed.ok"), F.col(f"_parsed.fields.{f.name}")).alias(f.name) for f in schema.fields]
-    return parsed.withColumn(out, F.struct(*fields, F.col("_parsed.ok").alias("_ok"))).drop("_parsed")
+    text = F.col(value)
+    pair = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    fields = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.LongType())]))
+    parsed = df.select("*", F.explode(F.array(F.from_json(pair, fields, _STRICT))).alias("_parsed"))
+    ok = F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["_end"] == F.xxhash64(text)), F.lit(False))
+    found = [F.when(ok, F.get("_parsed", F.lit(0))[f.name]).alias(f.name) for f in schema.fields]
+    return parsed.withColumn(out, F.struct(*found, ok.alias("_ok"))).drop("_parsed")
 
 
 def encode(*cols) -> Column:

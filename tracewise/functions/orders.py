@@ -75,6 +75,9 @@ def float_text(x) -> Column:
     """
     v = _col(x).cast("double")
     s = F.abs(v).cast("string")                         # Java text: '190.0', '1.2E7', '5.0E-4'
+    # From 1e22 on, Java sometimes writes more digits than needed, such as 9.999999999999999E22.
+    shorter = [F.format_string(f"%.{k}E", F.abs(v)) for k in (14, 15)]
+    s = F.when(F.abs(v) >= 1e22, F.coalesce(*[F.when(t.cast("double") == F.abs(v), t) for t in shorter], s)).otherwise(s)
     has_e = F.instr(s, "E") > 0
     mant = F.substring_index(s, "E", 1)
     exp = F.when(has_e, F.substring_index(s, "E", -1).cast("int")).otherwise(F.lit(0))
@@ -96,7 +99,7 @@ def float_text(x) -> Column:
                       F.concat(F.substring(sci_digits, 1, 1), F.lit("."),
                                F.substring(sci_digits, 2, 1 << 20))).otherwise(sci_digits)
     sci = F.concat(sci_mant, F.lit("e"), F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(sci_exp).cast("string"), 2, "0"))
+                   F.when(F.abs(sci_exp) < 10, "0").otherwise(""), F.abs(sci_exp).cast("string"))
     a = F.abs(v)
     body = F.when((a >= F.lit(1e-4)) & (a < F.lit(1e16)) | (a == 0), plain).otherwise(sci)
     sign = F.when(F.startswith(v.cast("string"), F.lit("-")), F.lit("-")).otherwise(F.lit(""))

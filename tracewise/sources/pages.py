@@ -19,7 +19,8 @@ _HIDDEN = (r"(?s)<!--.*?-->"
            r"|(?is)<style\b[^>]*>.*?</style\s*>")
 # An attribute with its value, if any. After a quoted value the next one may follow without a space.
 _ATTRIBUTE = r"[^\s\"'>/=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?"
-_START_TAG = r"<[A-Za-z][A-Za-z0-9-]*(?:(?:\s+|(?<=[\"']))" + _ATTRIBUTE + r")*\s*/?>"
+# Attributes once read are not given back, so a tag that never ends costs no more than one that does.
+_START_TAG = r"<[A-Za-z][A-Za-z0-9-]*(?:(?:\s+|(?<=[\"']))" + _ATTRIBUTE + r")*+\s*/?>"
 
 
 def attribute(tag: Column, name: str) -> Column:

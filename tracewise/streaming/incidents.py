@@ -14,7 +14,7 @@ from tracewise.session import run_dir
 from tracewise.sinks.batches import file_options, read_batches, read_or_empty, write_batch
 from tracewise.sinks.keyed_store import KeyedStore
 from tracewise.sources.tables import stream_table
-from tracewise.streaming.runner import append_files, distinct_envelopes, run_batches
+from tracewise.streaming.runner import append_first_copies, first_copies, run_batches
 
 # Router store rows: the envelope position next to the record.
 ROUTED = T.StructType([T.StructField("partition", T.IntegerType()),
@@ -22,10 +22,8 @@ ROUTED = T.StructType([T.StructField("partition", T.IntegerType()),
 REJECT = struct(("topic", S), ("partition", T.IntegerType()), ("offset", L), ("raw", S))
 
 
-def _readable_stream(spark, data_dir, max_files_per_trigger, source=None):
-    messages = source if source is not None else stream_table(
-        spark, data_dir, "incident_messages", max_files_per_trigger)
-    return ops.decode_incidents(distinct_envelopes(messages))
+def _messages(spark, data_dir, max_files_per_trigger, source=None):
+    return source if source is not None else stream_table(spark, data_dir, "incident_messages", max_files_per_trigger)
 
 
 def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -39,10 +37,9 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
     stores are written. Returns both stores with the route."""
     out = out or run_dir(spark, "incident_router")
     realtime = KeyedStore(spark, f"{out}/realtime", ["id"], ROUTED, fmt=fmt, options=options)
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        batch = ops.decode_incidents(first_copies(messages, f"{out}/seen", batch_id)).persist()
         write_batch(batch.filter(~F.col("ok")).select("topic", "partition", "offset", "raw"),
                     f"{out}/rejects", batch_id)
         routed = ops.route(ops.enrich(batch.filter("ok")))
@@ -52,7 +49,7 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
                     partition_by="date", fmt=fmt, options=options)
         batch.unpersist()
 
-    run_batches(decoded, handle, f"{out}/_checkpoint")
+    run_batches(_messages(spark, data_dir, max_files_per_trigger, source), handle, f"{out}/_checkpoint")
     hist_schema = T.StructType([f for f in ROUTED.fields if f.name != "date"] +
                                [T.StructField("batch", L), T.StructField("date", S)])
     historical = read_or_empty(spark.read.format(fmt).options(**file_options(options)).schema(hist_schema),
@@ -72,12 +69,12 @@ def priority_incidents_index(spark: SparkSession, data_dir: str, out: str | None
                              source: DataFrame | None = None, fmt: str = "parquet",
                              options: dict | None = None) -> DataFrame:
     """Append priority incidents as search-index documents (text
-    coordinates, keywords, no id) through the exactly-once file sink with
-    its own checkpoint. ``fmt`` and ``options`` say how files are written."""
+    coordinates, keywords, no id), each once, with a checkpoint of its own.
+    ``fmt`` and ``options`` say how files are written."""
     out = out or run_dir(spark, "priority_incidents_index")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
-    docs = ops.priority_index_rows(decoded.filter("ok"))
-    return append_files(docs, f"{out}/index", f"{out}/_checkpoint", fmt, options)
+    return append_first_copies(_messages(spark, data_dir, max_files_per_trigger, source),
+                               lambda batch: ops.priority_index_rows(ops.decode_incidents(batch).filter("ok")),
+                               f"{out}/index", out, fmt, options)
 
 
 def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -85,12 +82,12 @@ def priority_incidents_history(spark: SparkSession, data_dir: str, out: str | No
                                source: DataFrame | None = None, fmt: str = "parquet",
                                options: dict | None = None) -> DataFrame:
     """Append priority incidents with a stable id to the date-partitioned
-    historical table through the exactly-once file sink. ``fmt`` and
-    ``options`` say how files are written."""
+    historical table, each once. ``fmt`` and ``options`` say how files are
+    written."""
     out = out or run_dir(spark, "priority_incidents_history")
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
-    rows = ops.priority_history_rows(decoded.filter("ok"))
-    return append_files(rows, f"{out}/history", f"{out}/_checkpoint", fmt, options, partition_by=["date"])
+    return append_first_copies(_messages(spark, data_dir, max_files_per_trigger, source),
+                               lambda batch: ops.priority_history_rows(ops.decode_incidents(batch).filter("ok")),
+                               f"{out}/history", out, fmt, options, partition_by="date")
 
 
 def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -107,16 +104,16 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
     schema = struct(("window_start", NTZ), ("kind", S), ("incidents", L))
     store = KeyedStore(spark, f"{out}/counts", ["window_start", "kind"], schema,
                        lambda rows, key: rows.groupBy(*key).agg(F.sum("incidents").alias("incidents")))
-    decoded = _readable_stream(spark, data_dir, max_files_per_trigger, source)
-    timed = ops.timestamp_fields(decoded.filter("ok")).filter(F.col("ts").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.window("ts", window).start.alias("window_start"),
+        decoded = ops.decode_incidents(first_copies(batch, f"{out}/seen", batch_id))
+        timed = ops.timestamp_fields(decoded.filter("ok")).filter(F.col("ts").isNotNull())
+        counts = (timed.groupBy(F.window("ts", window).start.alias("window_start"),
                                 alert_kind("type").alias("kind"))
                   .agg(F.count(F.lit(1)).alias("incidents")))
         store.upsert(counts, version=batch_id)
 
-    run_batches(timed, handle, f"{out}/_checkpoint")
+    run_batches(_messages(spark, data_dir, max_files_per_trigger, source), handle, f"{out}/_checkpoint")
     return store.read()
 
 

@@ -16,15 +16,16 @@ from tracewise.sinks.batches import read_or_empty, write_batch
 from tracewise.sinks.keyed_store import KeyedStore
 from tracewise.sinks.topics import publish, read_topic_log
 from tracewise.sources.tables import stream_table
-from tracewise.streaming.runner import append_files, distinct_envelopes, run_batches
+from tracewise.streaming.runner import append_first_copies, run_batches
 
 
 def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
                  max_files_per_trigger: int | None = None,
-                 source: DataFrame | None = None) -> DataFrame:
+                 source: DataFrame | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Publish every order line that types as a JSON message to the first
     stage topic; rejected lines go to ``<out>/rejects``. Returns the
-    published messages (topic, ID, value)."""
+    published messages (topic, ID, value). With ``fmt="kafka"`` and its
+    ``options`` they also go to Kafka."""
     out = out or run_dir(spark, "order_intake")
     lines = source if source is not None else stream_table(
         spark, data_dir, "order_file", max_files_per_trigger)
@@ -33,9 +34,10 @@ def order_intake(spark: SparkSession, data_dir: str, out: str | None = None,
         typed = ops.type_order_lines(batch).persist()
         try:
             accepted = ops.accepted_orders(typed)
-            publish(accepted.select(F.lit(STAGES[0]).alias("topic"), "ID",
-                                    ops.order_message_value().alias("value")),
-                    f"{out}/topics", batch_id)
+            published = accepted.select(F.lit(STAGES[0]).alias("topic"), "ID", ops.order_message_value().alias("value"))
+            publish(published, f"{out}/topics", batch_id)
+            if fmt == "kafka":
+                publish(published, f"{out}/topics", batch_id, fmt, options)
             write_batch(ops.rejected_orders(typed), f"{out}/rejects", batch_id)
         finally:
             typed.unpersist()
@@ -135,15 +137,12 @@ def order_notifications(spark: SparkSession, data_dir: str, out: str | None = No
                         source: DataFrame | None = None, fmt: str = "parquet",
                         options: dict | None = None) -> DataFrame:
     """Append one notification per distinct stage message with an order ID
-    to the outbox (``<out>/outbox``), through Spark's exactly-once file
-    sink; a restart sends nothing twice. ``fmt`` and ``options`` say how
-    files are written."""
+    to the outbox (``<out>/outbox``); copies and a restart send nothing
+    twice. ``fmt`` and ``options`` say how files are written."""
     out = out or run_dir(spark, "order_notifications")
-    messages = distinct_envelopes(
-        source if source is not None else
-        stream_table(spark, data_dir, "stage_messages", max_files_per_trigger))
-    notes = ops.notifications(ops.decode_stage_messages(messages))
-    return append_files(notes, f"{out}/outbox", f"{out}/_checkpoint", fmt, options)
+    messages = source if source is not None else stream_table(spark, data_dir, "stage_messages", max_files_per_trigger)
+    return append_first_copies(messages, lambda batch: ops.notifications(ops.decode_stage_messages(batch)),
+                               f"{out}/outbox", out, fmt, options)
 
 
 # -- reference SQL ---------------------------------------------------------------

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tracewise.sinks.batches import file_options
+from tracewise.sinks.batches import file_options, read_batches, read_or_empty, write_batch
 
 ENVELOPE_KEY = ["topic", "partition", "offset"]
 
@@ -26,20 +28,30 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     run_available(stream.writeStream.foreachBatch(handler), checkpoint)
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 options: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Append all available rows to the files below ``path``, each exactly
-    once, and read back everything appended so far."""
-    options = file_options(options)
-    run_available(stream.writeStream.format(fmt).options(**options).outputMode("append")
-                  .partitionBy(*(partition_by or [])).option("path", path), checkpoint)
-    return stream.sparkSession.read.format(fmt).options(**options).schema(stream.schema).load(path).select(*stream.columns)
+def first_copies(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's messages that no earlier batch had, each envelope once.
 
-
-def distinct_envelopes(stream: DataFrame) -> DataFrame:
-    """Drop copies of an envelope (same topic, partition and offset).
-
-    The seen keys stay in the state store, so no message is dropped for being
-    late and no copy passes.
+    The envelopes of each batch are written below ``seen``. Of these only the
+    batch's range of offsets is read, so nothing stays in memory and old
+    messages cost nothing, while a copy is found however late it comes. Earlier
+    batches alone count, so a replayed batch finds the same messages again.
     """
-    return stream.dropDuplicates(ENVELOPE_KEY)
+    spark = batch.sparkSession
+    key = [batch.schema[c] for c in ENVELOPE_KEY]
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    known = read_batches(spark, seen, T.StructType(key)).filter(
+        (F.col("batch") < batch_id) & F.col("offset").between(low, high)).select(*ENVELOPE_KEY)
+    fresh = batch.distinct().join(known, ENVELOPE_KEY, "left_anti").select(*batch.columns)
+    write_batch(fresh.select(*ENVELOPE_KEY), seen, batch_id)
+    return fresh
+
+
+def append_first_copies(messages: DataFrame, rows_of: Callable[[DataFrame], DataFrame], path: str, out: str, fmt: str = "parquet",
+                        options: dict | None = None, partition_by: str | None = None) -> DataFrame:
+    """Append ``rows_of`` each new message to ``path``, once however often it is delivered, and read all back."""
+    spark = messages.sparkSession
+    run_batches(messages, lambda batch, batch_id: write_batch(
+        rows_of(first_copies(batch, f"{out}/seen", batch_id)), path, batch_id, partition_by, fmt, options), f"{out}/_checkpoint")
+    schema = rows_of(spark.createDataFrame([], messages.schema)).schema
+    rows = read_or_empty(spark.read.format(fmt).options(**file_options(options)).schema(schema), path, schema)
+    return rows.select(*schema.fieldNames())
