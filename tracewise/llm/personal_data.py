@@ -54,11 +54,13 @@ def known_forms(text: Column) -> Column:
         matches(text, "phone", PHONE, lambda v: F.length(_digits(v)).between(9, 15)))
 
 
-def reliable_patterns(held: DataFrame, rounds: int = 3, min_reliability: float = 0.8, min_seeds: int = 3) -> DataFrame:
+def reliable_patterns(held: DataFrame, rounds: int = 3, min_reliability: float = 0.8, min_seeds: int = 3,
+                      min_share: float = 0.1) -> DataFrame:
     """``pattern``s of ``held`` (``pattern``, ``value``, ``seed``) that lead up to personal data.
 
     Seeds are worth 1, other values are unknown at first. A pattern needs
-    ``min_seeds`` different values that are worth ``min_reliability`` or more.
+    ``min_seeds`` different values that are worth ``min_reliability`` or more, and they must be at
+    least ``min_share`` of all its values, so that a few seeds behind common words prove nothing.
     Unknown values leave its average alone unless another pattern, one without
     seeds, holds them too; then they are worth 0.
     Repeated copies of a text count once, since the graph holds each pair once.
@@ -74,8 +76,9 @@ def reliable_patterns(held: DataFrame, rounds: int = 3, min_reliability: float =
         worth = stored(worth, "value_worth")
         patterns = stored(graph.join(worth, "value").groupBy("pattern").agg(
             F.avg(F.when(F.col("worth") > 0, F.col("worth")).when(F.col("doubted"), 0.0)).alias("reliability"),
-            F.sum((F.col("worth") >= min_reliability).cast("int")).alias("support")), "pattern_worth")
-        strong = patterns.where((F.col("support") >= min_seeds) & (F.col("reliability") >= min_reliability))
+            F.count_if(F.col("worth") >= min_reliability).alias("support"), F.count(F.lit(1)).alias("held")), "pattern_worth")
+        strong = patterns.where((F.col("support") >= min_seeds) & (F.col("support") >= min_share * F.col("held"))
+                                & (F.col("reliability") >= min_reliability))
         worth = (graph.join(strong, "pattern", "left").groupBy("value")
                  .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("reliability"), F.lit(0.0))).alias("worth")))
     return strong.select("pattern")
@@ -85,7 +88,7 @@ def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, spans of known forms (``base``) and of discovered numbers (``found``) for every row.
 
     A null text is empty. Texts are scanned once; all further steps read the
-    stored spans.
+    stored spans. The words that lead up to a value are looked for in the 60 characters before it.
     """
     text = F.coalesce("text", F.lit(""))
     seen = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), known_forms(text).alias("base"),

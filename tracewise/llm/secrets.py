@@ -34,12 +34,13 @@ def opaque_strings(text: Column) -> Column:
                    & (F.size(F.array_distinct(F.split(v, ""))) >= 14))
 
 
-def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 2, max_rows: int = 100) -> DataFrame:
+def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 2, max_rows: int = 100,
+         owner_share: float = 0.01, row_share: float = 0.0001) -> DataFrame:
     """``key``, spans of known forms (``base``), opaque ones (``found``), and counts of live and example values.
 
     A value counts as live if at most ``max_owners`` distinct owners and at most
-    ``max_rows`` distinct rows hold it; rows without an owner count as one owner. Values are compared by their
-    SHA-256. Texts are scanned once; all further steps read the stored spans.
+    ``max_rows`` distinct rows hold it, or at most ``owner_share`` of all owners and ``row_share`` of all rows if
+    that is more; rows without an owner count as one owner. Values are compared by their SHA-256. Texts are scanned once; all further steps read the stored spans.
     A null text is empty.
     """
     text = F.coalesce("text", F.lit(""))
@@ -53,7 +54,9 @@ def scan(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners
     # Repositories are rows here. Counting in steps keeps a widely copied value from meeting in one task.
     spread = stored(held.select("digest", "owner", "row").distinct().groupBy("digest", "owner").agg(F.count("*").alias("n"))
                     .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("n").alias("rows")), "secret_owners")
-    judged = held.join(spread, "digest").withColumn("live", (F.col("owners") <= max_owners) & (F.col("rows") <= max_rows))
+    rows, owners = seen.groupBy("owner").agg(F.count("*").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    judged = held.join(spread, "digest").withColumn("live", (F.col("owners") <= max(max_owners, owner_share * owners))
+                                                    & (F.col("rows") <= max(max_rows, row_share * rows)))
     per_row = judged.groupBy("row").agg(
         F.sum(F.col("live").cast("long")).alias("n_live"), F.sum((~F.col("live")).cast("long")).alias("n_examples"),
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == "opaque"), F.col("span"))).alias("found"))

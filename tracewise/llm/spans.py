@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracewise.llm.text import let
+from tracewise.llm.text import in_blocks, let, running
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 
@@ -24,16 +24,15 @@ def matches(text: Column, kind: str, pattern: str, keep: Callable[[Column], Colu
     lengths of gaps and values add up to the places. Texts without a match, by
     far the most, are scanned only once.
     """
+    def span(step: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(step["value"])).alias("start"), end.alias("end"),
+                        step["value"].alias("value"), F.right(step["gap"], F.lit(60)).alias("before"))
+
     def place(gaps: Column) -> Column:
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         steps = F.zip_with(values, F.slice(gaps, 1, F.size(gaps) - 1), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("found"))
-        return F.aggregate(steps, start, lambda done, s: let(done["at"] + F.length(s["gap"]), lambda at: F.struct(
-            (at + F.length(s["value"])).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
-                F.lit(kind).alias("kind"), at.alias("start"), (at + F.length(s["value"])).alias("end"),
-                s["value"].alias("value"), F.right(s["gap"], F.lit(60)).alias("before"))).cast(SPANS)).alias("found"))),
-            lambda done: done["found"])
+        return let(steps, lambda s: F.zip_with(s, running(
+            F.transform(s, lambda x: (F.length(x["gap"]) + F.length(x["value"])).cast("long")), lambda a, b: a + b), span)).cast(SPANS)
 
     found = F.when(text.rlike(pattern), let(F.split(text, pattern), place)).otherwise(F.array().cast(SPANS))
     return F.filter(found, lambda s: keep(s["value"])) if keep else found
@@ -52,15 +51,26 @@ def written(spans: Column) -> Column:
 
 
 def clear_of(spans: Column, others: Column) -> Column:
-    """The ``spans`` that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    """The ``spans`` that overlap none of ``others``. Whole blocks of these are ruled out by their bounds."""
+    places = F.array_sort(F.transform(others, lambda o: F.struct(o["start"].alias("start"), o["end"].alias("end"))))
+    bounded = let(places, lambda p: F.transform(in_blocks(p), lambda b: F.struct(
+        F.get(b, F.lit(0))["start"].alias("start"), F.array_max(F.transform(b, lambda o: o["end"])).alias("end"), b.alias("places"))))
+
+    def overlaps(s: Column, o: Column) -> Column:
+        return (o["start"] < s["end"]) & (s["start"] < o["end"])
+
+    free = let(bounded, lambda blocks: F.filter(spans, lambda s: ~F.exists(
+        blocks, lambda b: overlaps(s, b) & F.exists(b["places"], lambda o: overlaps(s, o)))))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(free)
 
 
 def merged(spans: Column) -> Column:
     """Sorted spans with overlapping ones joined under the first one's kind."""
-    def add(done: Column, s: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(last.withField("end", F.greatest(last["end"], s["end"]))))
-        return F.when((F.size(done) > 0) & (last["end"] > s["start"]), joined).otherwise(F.concat(done, F.array(s)))
-
-    return F.aggregate(spans, F.array().cast(SPANS), lambda done, s: add(done, s).cast(SPANS))
+    def join(s: Column, reach: Column) -> Column:
+        # A span that starts behind all earlier ones begins a joined one, which ends where the next begins.
+        firsts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.coalesce(F.get(s, i)["start"] >= F.get(reach, i - 1), F.lit(True)))
+        return let(firsts, lambda f: F.transform(f, lambda i, k: F.get(s, i).withField(
+            "end", F.get(reach, F.coalesce(F.get(f, k + 1), F.size(s)) - 1))))
+
+    joined = let(spans, lambda s: let(running(F.transform(s, lambda x: x["end"]), F.greatest), lambda reach: join(s, reach)))
+    return F.when(F.size(spans) > 1, joined).otherwise(spans).cast(SPANS)

@@ -25,6 +25,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def in_blocks(items: Column, size: int = 256) -> Column:
+    """The array ``items`` cut into arrays of ``size``. Work on each block keeps that on long arrays from taking the square of their length."""
+    cuts = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / F.lit(size)).cast("int"))
+    return F.when(F.size(items) > 0, F.transform(cuts, lambda b: F.slice(items, b * size + 1, F.lit(size)))).otherwise(F.array())
+
+
+def _running(items: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    return F.aggregate(items, F.array().cast("array<bigint>"), lambda done, x: F.concat(
+        done, F.array(F.coalesce(fold(F.get(done, F.size(done) - 1), x), x))))
+
+
+def running(items: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """Running totals, or another ``fold``, over an array of longs."""
+    def carried(blocks: Column) -> Column:
+        ends = _running(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)), fold)
+        return let(ends, lambda e: F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b, lambda x: F.coalesce(fold(F.get(e, i - 1), x), x)))))
+
+    return let(F.transform(in_blocks(items), lambda b: _running(b, fold)), carried)
+
+
 def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
@@ -85,11 +106,20 @@ def replace_spans(text: Column, spans: Column, put: Callable[[Column], Column])
     """``text`` with each span replaced by ``put(span)``.
 
     ``spans`` are structs with ``start`` and ``end`` in characters, end
-    exclusive, sorted and without overlap.
+    exclusive, sorted and without overlap. The text is cut once per block of
+    spans, and each block's part once per span.
     """
-    def piece(s: Column, i: Column) -> Column:
-        before = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0).cast("long"))
-        return F.concat(F.substring(text, (before + 1).cast("int"), (s["start"] - before).cast("int")), put(s))
+    def part(of: Column, start: Column, end: Column) -> Column:
+        return F.substring(of, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def rewritten(blocks: Column) -> Column:
+        def block(b: Column, k: Column) -> Column:
+            start = F.coalesce(F.get(F.get(blocks, k - 1), F.size(F.get(blocks, k - 1)) - 1)["end"], F.lit(0).cast("long"))
+            return let(F.struct(start.alias("start"), part(text, start, F.get(b, F.size(b) - 1)["end"]).alias("text")), lambda own: F.array_join(
+                F.transform(b, lambda s, i: F.concat(part(
+                    own["text"], F.coalesce(F.get(b, i - 1)["end"], own["start"]) - own["start"], s["start"] - own["start"]), put(s))), ""))
+
+        return F.array_join(F.transform(blocks, block), "")
 
     rest = F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0).cast("long"))
-    return F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, (rest + 1).cast("int"), F.length(text)))
+    return F.concat(let(in_blocks(spans), rewritten), F.substring(text, (rest + 1).cast("int"), F.length(text)))
