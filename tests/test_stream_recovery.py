@@ -219,3 +219,12 @@ def test_streams_write_the_format_asked_for(spark, sf, scratch, job, sql):
     got = spark_rows(job(spark, sf, out=scratch, fmt="json", options={"compression": "gzip"}))
     assert got == duck_rows(duck(sf), sql)
     assert any(f.endswith(".json.gz") for _, _, files in os.walk(scratch) for f in files)
+
+
+def test_order_tracker_merges_batches_that_pile_up(spark, sf, scratch):
+    split_table(sf, "stage_messages", scratch, 3)
+    out = os.path.join(scratch, "out")
+    got = spark_rows(SO.stream_order_tracker(spark, scratch, out=out, max_files_per_trigger=1, compact_after=3))
+    assert got == duck_rows(duck(sf), O.ORDER_DOCUMENTS_SQL)
+    assert os.listdir(os.path.join(out, "documents", "merged")) == ["batch=2"]
+    assert spark_rows(SO.stream_order_tracker(spark, scratch, out=out, compact_after=3)) == got

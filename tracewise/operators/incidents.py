@@ -8,7 +8,7 @@ native column expression, so enrichment needs no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.incidents import (alert_kind, coordinates_regex, coordinates_split,
@@ -148,9 +148,10 @@ def jams_near(lifetimes: DataFrame, distance: float = 100, minutes: int = 30) ->
     """Per priority incident, the traffic jams that appeared at most
     ``distance`` pixels away and up to ``minutes`` after it.
 
-    Screen and time are cut into cells of that size. An incident only meets
-    jams of its own and neighbouring cells, and jams that appear at the same
-    place and time are counted beforehand. Markers without coordinates are
+    Screen and time are cut into cells of that size. An incident only meets the
+    places with jams in its own and neighbouring cells. Each place has one sorted
+    list of times, in which the jams are counted by binary search, so more jams at
+    the same places cost no more comparisons. Markers without coordinates are
     left out.
     """
     x, y = coordinates_regex("position")
@@ -158,15 +159,25 @@ def jams_near(lifetimes: DataFrame, distance: float = 100, minutes: int = 30) ->
     placed = stored(lifetimes.select("type", "position", "first_seen", x.alias("x"), y.alias("y"), ntz_micros("first_seen").alias("t"))
                     .where("x IS NOT NULL AND y IS NOT NULL"), "placed_markers")
     cells = [F.floor(F.col(c) / F.lit(size)).alias(f"cell_{c}") for c, size in (("x", side), ("y", side), ("t", span))]
-    jams = (placed.filter(F.contains("type", F.lit("jam"))).groupBy("x", "y", "t").agg(F.count(F.lit(1)).alias("n"))
-            .select(*cells, F.struct("x", "y", "t", "n").alias("jam")))
+    place = ["x", "y", "cell_x", "cell_y", "cell_t"]
+    jams = placed.filter(F.contains("type", F.lit("jam"))).select("x", "y", "t", *cells).groupBy(*place, "t").agg(F.count(F.lit(1)).alias("n"))
+    jams = (jams.withColumn("upto", F.sum("n").over(Window.partitionBy(*place).orderBy("t")))
+            .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("t", "upto"))).alias("times"))
+            .select("cell_x", "cell_y", "cell_t", F.struct("x", "y", "times").alias("jam")))
     around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
     incidents = (placed.filter(is_priority("type")).select("*", *cells).select("*", F.inline(around))
                  .withColumns({"cell_x": F.col("cell_x") + F.col("i"), "cell_y": F.col("cell_y") + F.col("j"),
                                "cell_t": F.col("cell_t") + F.col("k")}))
-    later = F.col("jam.t") - F.col("t")
     dx, dy = F.col("jam.x") - F.col("x"), F.col("jam.y") - F.col("y")
-    near = (later > 0) & (later <= span) & (dx * dx + dy * dy <= distance * distance)
+    near = dx * dx + dy * dy <= distance * distance
+    jams_after = _counted(F.col("jam.times"), F.col("t") + span) - _counted(F.col("jam.times"), F.col("t"))
     return (incidents.join(jams, ["cell_x", "cell_y", "cell_t"], "left").groupBy("type", "position", "first_seen")
-            .agg(F.sum(F.when(near, F.col("jam.n")).otherwise(0)).alias("jams")))
+            .agg(F.sum(F.when(near, jams_after).otherwise(0)).alias("jams")))
+
+
+def _counted(times: Column, until: Column) -> Column:
+    """The running count ``upto`` at the last of the sorted ``times`` that is not after ``until``."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(30))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(times, at + step - 1)["t"] <= until, at + step).otherwise(at))
+    return F.coalesce(F.get(times, found - 1)["upto"], F.lit(0))

@@ -10,6 +10,7 @@ from tracewise.functions.incidents import (coordinates_regex as regex_xy,
                                            coordinates_split as split_xy, record_id as rid,
                                            is_priority, type_keywords as keywords)
 from tracewise.functions.json import encode
+from tracewise.operators import incident_clusters as clusters
 from tracewise.operators import incidents as ops
 from tracewise.schemas import D, NTZ, S, struct
 from tracewise.session import run_dir
@@ -168,6 +169,11 @@ def jams_near_incidents(spark: SparkSession, data_dir: str, distance: float = 10
     return ops.jams_near(incident_lifetimes(spark, data_dir), distance, minutes)
 
 
+def incident_clusters(spark: SparkSession, data_dir: str, distance: float = 100, minutes: int = 30, others: int = 2) -> DataFrame:
+    """Places and times where several accidents, hazards or road closures came together."""
+    return clusters.incident_clusters(incident_lifetimes(spark, data_dir), distance, minutes, others)
+
+
 # -- reference SQL -------------------------------------------------------------------------
 
 _OBJ = "coalesce(json_valid(value) AND try(json_type(value)) = 'OBJECT', false)"

@@ -71,12 +71,12 @@ class KeyedStore:
         rows = self.spark.read.schema(stored).format(self.fmt).options(**self.options).load(paths)
         return self.combine(rows, self.key).select(*self.schema.fieldNames())
 
-    def compact(self) -> None:
-        """Combine all complete batches into one table for later reads.
+    def compact(self, min_batches: int = 1) -> None:
+        """Combine all complete batches into one table for later reads, if ``min_batches`` or more came since the last time.
 
         Run it between runs of the writing stream. Folders it replaces stay
         for their readers; let the storage's retention rule expire them.
         """
-        changes = self._complete("changes")
-        if changes and changes[-1] not in self._complete("merged"):
+        changes, merged = self._complete("changes"), self._complete("merged")
+        if sum(not merged or b > merged[-1] for b in changes) >= min_batches:
             self._write(self._read(changes), "merged", changes[-1])

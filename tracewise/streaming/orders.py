@@ -100,7 +100,7 @@ def _partials_schema(spark: SparkSession):
 
 def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None, compact_after: int = 20) -> DataFrame:
     """Keep one tracking document per order current as stage messages
     stream in.
 
@@ -108,8 +108,9 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
     order id) and appended to a keyed store, which merges them by ID when
     read. The merge is a ``min``/first-event rule, so repeats,
     redeliveries, late events and replayed batches leave every document as
-    a batch run over all messages would build it. Unreadable messages go to
-    ``<out>/rejects``.
+    a batch run over all messages would build it. Once ``compact_after`` batches
+    have come together, the run ends by merging them for later readers.
+    Unreadable messages go to ``<out>/rejects``.
     """
     out = out or run_dir(spark, "stream_order_tracker")
     store = KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark),
@@ -129,6 +130,7 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
             decoded.unpersist()
 
     run_batches(messages, handle, f"{out}/_checkpoint")
+    store.compact(compact_after)
     return ops.finish_documents(store.read())
 
 
