@@ -185,6 +185,7 @@ def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per row of ``docs`` with a passage that occurs elsewhere, in another row or its own.
 
+    ``docs`` is a stored table, whose rows keep their order each time it is read.
     ``shared`` has all such passages. Of each, the first copy (first row, then
     first place in it) is kept whole; ``removable`` has what only other copies
     cover, and ``first_in`` the keys of the rows that keep those, which can be
