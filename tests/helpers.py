@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = ["domain_list", "zone_answers", "lookup_requests", "answer_log", "outcome_log", "direct_answers",
                "sales_records", "order_file", "stage_messages", "map_snapshots",
-               "incident_messages"]
+               "incident_messages", "pages"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
