@@ -19,13 +19,14 @@ from tracewise.functions.json import encode
 from tracewise.functions.orders import STAGES
 from tracewise.operators.orders import stage_events
 from tracewise.plans.orders import OVERDUE_STAGES_SQL
-from tracewise.session import run_dir
+from tracewise.session import RECOMMENDED_CONF, run_dir
 from tracewise.sinks.batches import read_batches, write_batch
 from tracewise.sinks.topics import publish
 from tracewise.sources.tables import stream_table
 from tracewise.streaming.runner import run_batches
 
 TOPIC = "order_alerts"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 CHANGE = "ID long, stage string, entry_time long, left_time long, standing boolean, version long"
 # Rows older than the watermark would be dropped, so it stays this far behind the event time, and so do the timers.
 BEHIND_DAYS = 3650
@@ -113,7 +114,13 @@ def overdue_order_alerts(spark: SparkSession, data_dir: str | None, limit_ms: in
         finally:
             batch.unpersist()
 
-    run_batches(changes, handle, f"{out}/_checkpoint")
+    # Timers need this state store, whatever the session's other streams use.
+    used = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        run_batches(changes, handle, f"{out}/_checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, used)
     return standing_alerts(read_batches(spark, f"{out}/changes", spark.createDataFrame([], CHANGE).schema))
 
 
