@@ -58,3 +58,20 @@ def test_several_domain_files_are_numbered_by_name(spark, scratch):
             fh.write("domain\n" + "".join(f"{name}-{i}\n" for i in range(size)))
     rows = load_domain_file(spark, scratch).orderBy("id").collect()
     assert [r.domain for r in rows] == [f"a.csv-{i}" for i in range(3)] + [f"b.csv-{i}" for i in range(500)]
+
+
+def test_sales_files_are_split_unless_fields_have_line_breaks(spark, scratch):
+    from tracewise.sources.files import SALES_CSV, has_line_breaks, read_sales_csv
+    rows = [(i, None, "Home", f'Lamp, "{i}"', 1, 2.0, 2.0, "Asia", "Card") for i in range(2000)]
+    plain, broken = os.path.join(scratch, "plain"), os.path.join(scratch, "broken")
+    write_csv(spark.createDataFrame(rows, SALES_CSV).coalesce(1), plain)
+    write_csv(spark.createDataFrame([*rows, (9999, None, "Home", 'Lamp\n"new"', 1, 2.0, 2.0, "Asia", "Card")], SALES_CSV).coalesce(1), broken)
+    assert (has_line_breaks(spark, plain), has_line_breaks(spark, broken)) == (False, True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        df = read_sales_csv(spark, plain)
+        assert df.rdd.getNumPartitions() > 4 and df.select("product_name").distinct().count() == df.count() == 2000
+        assert read_sales_csv(spark, broken).where("product_name = 'Lamp\\n\"new\"'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -228,3 +228,61 @@ def test_order_tracker_merges_batches_that_pile_up(spark, sf, scratch):
     assert got == duck_rows(duck(sf), O.ORDER_DOCUMENTS_SQL)
     assert os.listdir(os.path.join(out, "documents", "merged")) == ["batch=2"]
     assert spark_rows(SO.stream_order_tracker(spark, scratch, out=out, compact_after=3)) == got
+
+
+def test_upkeep_leaves_one_stored_row_per_order(spark, sf, scratch):
+    split_table(sf, "stage_messages", scratch, 6, last=5)
+    out = os.path.join(scratch, "out")
+    SO.order_store_upkeep(spark, scratch, out=out, max_files_per_trigger=1)
+    split_table(sf, "stage_messages", scratch, 6, first=5)
+    got = SO.order_store_upkeep(spark, scratch, out=out, max_files_per_trigger=1)
+    want = duck_rows(duck(sf), O.ORDER_DOCUMENTS_SQL)
+    assert spark_rows(got) == want
+    documents = os.path.join(out, "documents")
+    assert spark.read.parquet(os.path.join(documents, "merged", "batch=5")).count() == len(want)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(SO.order_store_upkeep(spark, scratch, out=out)) == want
+
+
+def test_merges_keep_what_readers_still_use(spark, scratch):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    path = os.path.join(scratch, "store")
+
+    def put(store, *rows):
+        store.upsert(spark.createDataFrame(list(rows), schema))
+
+    earlier = KeyedStore(spark, path, ["k"], schema)
+    put(earlier, ("a", 1))
+    store = KeyedStore(spark, path, ["k"], schema)
+    put(store, ("a", 2), ("b", 2))
+    store.compact()
+    put(store, ("b", 3))
+    reader = store.read()
+    store.compact()
+    assert sorted(map(tuple, reader.collect())) == [("a", 2), ("b", 3)]
+    # A merge that was broken off has no commit marker.
+    os.makedirs(os.path.join(path, "merged", "batch=3"))
+    put(store, ("c", 4))
+    store.compact()
+    assert sorted(map(tuple, store.read().collect())) == [("a", 2), ("b", 3), ("c", 4)]
+    # The first folder isn't this store object's own.
+    assert sorted(os.listdir(os.path.join(path, "changes"))) == ["batch=0", "batch=3"]
+    assert sorted(os.listdir(os.path.join(path, "merged"))) == ["batch=2", "batch=3"]
+    assert store.next_version() == 4
+
+
+def test_lookup_service_reports_the_same_for_any_batches(spark, sf, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    link_static(sf, src, "zone_answers")
+    # Storage order keeps late requests late.
+    split_table(sf, "lookup_requests", src, 3, last=2)
+    SL.lookup_service_run(spark, src, out=out, max_files_per_trigger=1)
+    split_table(sf, "lookup_requests", src, 3, first=2)
+    want = duck_rows(duck(sf), SL.LOOKUP_SERVICE_RUN_SQL)
+    assert spark_rows(SL.lookup_service_run(spark, src, out=out, max_files_per_trigger=1)) == want
+    assert spark_rows(SL.lookup_service_run(spark, src, out=out)) == want
+    requests = pq.read_table(os.path.join(sf, "lookup_requests.parquet")).num_rows
+    assert spark.read.parquet(f"{out}/answer_log").count() == spark.read.parquet(f"{out}/outcome_log").count() == requests
+    found = {v for r in spark.read.parquet(f"{out}/violations").collect() for v in r.violations}
+    assert found <= {"domain_missing", "domain_too_long", "ip_too_long"}

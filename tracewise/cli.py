@@ -15,12 +15,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tracewise.plans import incidents, lookups, orders
+from tracewise.plans import incidents, lookups, orders, traffic
+from tracewise.streaming import alerts
 from tracewise.streaming import incidents as stream_incidents
 from tracewise.streaming import lookups as stream_lookups
 from tracewise.streaming import orders as stream_orders
+from tracewise.streaming import topologies
 
-_MODULES = (lookups, orders, incidents, stream_lookups, stream_orders, stream_incidents)
+_MODULES = (lookups, traffic, orders, incidents, stream_lookups, stream_orders, stream_incidents, alerts, topologies)
 
 
 def jobs() -> dict:

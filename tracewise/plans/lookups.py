@@ -141,8 +141,11 @@ def lookup_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """One metrics table (section, key, metric, value) with the hit/miss
     counts, the request-gap statistics per shard and the resolved load per
     shard, written to ``<out>/report``."""
-    out = out or run_dir(spark, "lookup_report")
-    answers, outcomes = _t(spark, data_dir, "answer_log"), _t(spark, data_dir, "outcome_log")
+    return write_report(_t(spark, data_dir, "answer_log"), _t(spark, data_dir, "outcome_log"), out or run_dir(spark, "lookup_report"))
+
+
+def write_report(answers: DataFrame, outcomes: DataFrame, out: str) -> DataFrame:
+    """Write the metrics of the two logs to ``<out>/report`` and return them."""
     hm = ops.hit_miss_report(answers, outcomes).select(
         F.lit("hit_miss").alias("section"), F.col("hit_rate").alias("key"),
         F.lit("cantidad").alias("metric"), F.col("cantidad").cast("double").alias("value"))
@@ -159,7 +162,7 @@ def lookup_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
         F.lit("dominio").alias("metric"), F.col("dominio").cast("double").alias("value"))
     report = hm.unionByName(rt).unionByName(load)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return report.sparkSession.read.parquet(f"{out}/report")
 
 
 # -- resolving and the written logs ------------------------------------------------

@@ -64,9 +64,19 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over several lines: only then does a line
+    of a well-formed file hold an odd number of quotes."""
+    from pyspark.sql import functions as F
+
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The sales file with snake_case column names."""
-    df = read_csv(spark, path, SALES_CSV)
+    """The sales file with snake_case column names. A first look at its lines
+    tells whether it can be split over many tasks."""
+    df = read_csv(spark, path, SALES_CSV, has_line_breaks(spark, path))
     names = ["transaction_id", "sale_date", "product_category", "product_name", "units_sold",
              "unit_price", "total_revenue", "sale_region", "payment_method"]
     return df.toDF(*names)

@@ -108,13 +108,39 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
     order id) and appended to a keyed store, which merges them by ID when
     read. The merge is a ``min``/first-event rule, so repeats,
     redeliveries, late events and replayed batches leave every document as
-    a batch run over all messages would build it. Once ``compact_after`` batches
-    have come together, the run ends by merging them for later readers.
+    a batch run over all messages would build it. Whenever ``compact_after``
+    batches have come together, they are merged for later readers.
     Unreadable messages go to ``<out>/rejects``.
     """
     out = out or run_dir(spark, "stream_order_tracker")
-    store = KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark),
-                       lambda rows, key: ops.combine_partials(rows))
+    store = document_store(spark, out)
+    track_orders(spark, data_dir, store, out, max_files_per_trigger, source, compact_after)
+    return ops.finish_documents(store.read())
+
+
+def order_store_upkeep(spark: SparkSession, data_dir: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None,
+                       source: DataFrame | None = None, compact_after: int = 2) -> DataFrame:
+    """Track orders as :func:`stream_order_tracker` does, and leave one stored row per order.
+
+    Upkeep runs after every ``compact_after`` batches and once more at the end.
+    Reading the store then needs no merge, however many batches there were.
+    """
+    out = out or run_dir(spark, "order_store_upkeep")
+    store = document_store(spark, out)
+    track_orders(spark, data_dir, store, out, max_files_per_trigger, source, compact_after)
+    store.compact()
+    return ops.finish_documents(store.read())
+
+
+def document_store(spark: SparkSession, out: str) -> KeyedStore:
+    """The order documents below ``out``, in the form that can still be merged."""
+    return KeyedStore(spark, f"{out}/documents", ["ID"], _partials_schema(spark), lambda rows, key: ops.combine_partials(rows))
+
+
+def track_orders(spark: SparkSession, data_dir: str | None, store: KeyedStore, out: str, max_files_per_trigger: int | None,
+                 source: DataFrame | None, compact_after: int) -> None:
+    """Bring ``store`` up to date with all stage messages that have arrived."""
     messages = source if source is not None else stream_table(
         spark, data_dir, "stage_messages", max_files_per_trigger)
 
@@ -128,10 +154,9 @@ def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = N
             store.upsert(partials, version=batch_id)
         finally:
             decoded.unpersist()
+        store.compact(compact_after)
 
     run_batches(messages, handle, f"{out}/_checkpoint")
-    store.compact(compact_after)
-    return ops.finish_documents(store.read())
 
 
 def order_notifications(spark: SparkSession, data_dir: str, out: str | None = None,
