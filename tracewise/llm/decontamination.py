@@ -2,8 +2,8 @@
 
 Each task indexes its own shard of the corpus (an FM-index over words), looks
 up every benchmark phrase by backward search and locates the occurrences.
-Texts are never shuffled. Benchmark phrases are sent to the tasks in blocks of
-bounded size, each block in a further pass over the rows.
+Texts are never shuffled. The benchmark lies on each executor's disk in blocks of
+bounded size, which a task loads one after the other for each of its shards.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters,
 with A-Z lower-cased. A phrase is a window of consecutive words of one item;
@@ -14,20 +14,24 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracewise.llm.fm_index import FMIndex
 from tracewise.llm.text import replace_spans
+from tracewise.session import stored
 
-# Benchmark text sent to the tasks at once, and words indexed at once.
+# Benchmark text in memory at once, characters indexed at once, and phrases searched at once.
 BLOCK_BYTES = 8 << 20
-SHARD_WORDS = 1 << 20
+SHARD_CHARS = 6 << 20
+PHRASES_AT_ONCE = 1 << 16
 
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -43,19 +47,25 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Phrases:
-    """The phrases of one block of benchmark items, as word numbers grouped by length."""
+    """The phrases of one block of benchmark items: word numbers of all texts, and where phrases start in them."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: Iterable[tuple[str, str | None]], window: int):
         self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        self.items: list[str] = []
+        texts, places, size = [np.empty(0, np.int32)], defaultdict(list), 0
         for item, text in items:
-            found = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)]
-            for i in range(max(1, len(found) - window + 1) if found else 0):
-                owners[tuple(found[i:i + window])].add(item)
-        by_length: dict[int, list[tuple[int, ...]]] = defaultdict(list)
-        for p in owners:
-            by_length[len(p)].append(p)
-        self.groups = [(n, np.array(p, np.int64), [owners[x] for x in p]) for n, p in sorted(by_length.items())]
+            found = words(text)
+            if found:
+                texts.append(np.fromiter((self.numbers.setdefault(w, len(self.numbers) + 1) for w in found), np.int32, len(found)))
+                places[min(window, len(found))].append((size, max(1, len(found) - window + 1), len(self.items)))
+                self.items.append(item)
+                size += len(found)
+        self.symbols = np.concatenate(texts)
+        self.groups = []
+        for length, found in sorted(places.items()):
+            first, count, owner = np.array(found, np.int32).T
+            skipped = np.cumsum(count, dtype=np.int32) - count
+            self.groups.append((length, np.arange(count.sum(), dtype=np.int32) + np.repeat(first - skipped, count), np.repeat(owner, count)))
         self.shortest = self.groups[0][0] if self.groups else 0
 
     def occurrences(self, symbols: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
@@ -72,13 +82,26 @@ class Phrases:
         kept = np.append(symbols, 0)[origin]
         kept[np.cumsum(sizes) - 1] = 0
         index = FMIndex(kept, len(self.numbers) + 1)
-        for length, phrases, owners in self.groups:
-            low, high = index.search(phrases)
+        for length, places, owner in self.groups:
+            low, high, items = self._search(index, length, places, owner)
+            # Copies of a phrase have the same rows in the index.
+            low, one, phrase = np.unique(low, return_index=True, return_inverse=True)
+            owners: list[set[str]] = [set() for _ in low]
+            for p, item in zip(phrase.tolist(), items.tolist(), strict=True):
+                owners[p].add(self.items[item])
+            counts = high[one] - low
+            rows = np.repeat(low - np.concatenate(([0], np.cumsum(counts)))[:-1], counts) + np.arange(counts.sum())
+            for at, p in zip(origin[index.locate(rows)].tolist(), np.repeat(np.arange(len(low)), counts).tolist(), strict=True):
+                yield at, length, owners[p]
+
+    def _search(self, index: FMIndex, length: int, places: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Row ranges and items of the phrases that occur, cut out of the texts a few at a time."""
+        found = [np.empty((3, 0), np.int64)]
+        for at in range(0, len(places), PHRASES_AT_ONCE):
+            low, high = index.search(self.symbols[places[at:at + PHRASES_AT_ONCE, None] + np.arange(length)])
             hit = np.flatnonzero(high > low)
-            counts = (high - low)[hit]
-            rows = np.repeat(low[hit] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
-            for at, phrase in zip(origin[index.locate(rows)].tolist(), np.repeat(hit, counts).tolist(), strict=True):
-                yield at, length, owners[phrase]
+            found.append(np.stack((low[hit], high[hit], owner[at + hit])))
+        return np.concatenate(found, axis=1)
 
 
 def _merged(spans: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -92,71 +115,72 @@ def _merged(spans: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
     return out
 
 
-def _search_shard(texts: list[str | None], tokens: list[np.ndarray], phrases: Phrases) -> list[dict]:
-    ends = np.cumsum([len(t) + 1 for t in tokens])
-    joined = np.zeros(ends[-1], np.int64)
-    for t, end in zip(tokens, ends, strict=True):
-        joined[end - 1 - len(t):end - 1] = t
+def _search_shard(texts: list[str | None], blocks: Iterable[Phrases]) -> list[dict]:
+    """What the phrases of all blocks hit in each text."""
+    sizes = np.array([len(words(t)) for t in texts], np.int64)
+    ends = np.cumsum(sizes + 1)
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
     items: dict[int, set[str]] = defaultdict(set)
-    for at, length, owners in phrases.occurrences(joined):
-        doc = int(np.searchsorted(ends, at, side="right"))
-        first = at - int(ends[doc]) + 1 + len(tokens[doc])
-        spans[doc].append((first, first + length))
-        items[doc] |= owners
+    for phrases in blocks:
+        joined = np.zeros(ends[-1], np.int32)
+        for text, size, end in zip(texts, sizes, ends, strict=True):
+            joined[end - 1 - size:end - 1] = np.fromiter((phrases.numbers.get(w, 0) for w in words(text)), np.int32, size)
+        for at, length, owners in phrases.occurrences(joined):
+            doc = int(np.searchsorted(ends, at, side="right"))
+            first = at - int(ends[doc] - 1 - sizes[doc])
+            spans[doc].append((first, first + length))
+            items[doc] |= owners
     out = []
-    for i, t in enumerate(tokens):
+    for i, size in enumerate(sizes.tolist()):
         found = []
         if i in spans:
             at = [m.span() for m in WORD.finditer(texts[i])]
             found = _merged([(a, b, at[a][0], at[b - 1][1]) for a, b in spans[i]])
-        out.append({"n_words": len(t), "spans": found, "items": items[i] if i in items else set()})
+        out.append({"n_words": size, "spans": found, "items": sorted(items[i]) if i in items else []})
     return out
 
 
-def _search(phrases: Phrases, into: str, earlier: bool):
-    """A function over Arrow batches that adds what the phrases hit as column ``into``."""
+def _search(files: list[str], window: int, into: str):
+    """A function over Arrow batches that adds what the phrases in ``files`` hit as column ``into``."""
     kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct(
         [(c, pa.int64()) for c in ("start_word", "end_word", "start", "end")]))), ("items", pa.list_(pa.string()))])
 
-    def shards(texts: pa.Array) -> Iterator[dict]:
-        waiting, tokens, size = [], [], 0
+    def block(file: str) -> Phrases:
+        parts = pq.ParquetFile(SparkFiles.get(file)).iter_batches(columns=["item_id", "text"])
+        return Phrases(((r["item_id"], r["text"]) for part in parts for r in part.to_pylist()), window)
+
+    def shards(texts: pa.Array, blocks: Callable[[], Iterable[Phrases]]) -> Iterator[dict]:
+        waiting, size = [], 0
         for value in texts:
-            text = value.as_py()
-            found = words(text)
-            waiting.append(text)
-            tokens.append(np.fromiter((phrases.numbers.get(w, 0) for w in found), np.int32, len(found)))
-            size += len(found)
-            if size >= SHARD_WORDS:
-                yield from _search_shard(waiting, tokens, phrases)
-                waiting, tokens, size = [], [], 0
+            waiting.append(value.as_py())
+            size += len(waiting[-1] or "")
+            if size >= SHARD_CHARS:
+                yield from _search_shard(waiting, blocks())
+                waiting, size = [], 0
         if waiting:
-            yield from _search_shard(waiting, tokens, phrases)
+            yield from _search_shard(waiting, blocks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A single block stays in memory; of several, only the one at work.
+        only = [block(files[0])] if len(files) == 1 else None
+        names = ("start_word", "end_word", "start", "end")
         for batch in batches:
-            rows = list(shards(batch.column("text")))
-            if earlier:
-                for row, old in zip(rows, batch.column(into).to_pylist(), strict=True):
-                    row["spans"] = _merged(row["spans"] + [tuple(s.values()) for s in old["spans"]])
-                    row["items"] |= set(old["items"])
-            names = ("start_word", "end_word", "start", "end")
-            added = pa.array([{"n_words": r["n_words"], "spans": [dict(zip(names, s, strict=True)) for s in r["spans"]],
-                               "items": sorted(r["items"])} for r in rows], kind)
-            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != into]
-            yield pa.RecordBatch.from_arrays([*[c for _, c in kept], added], [*[n for n, _ in kept], into])
+            rows = shards(batch.column("text"), lambda: only or map(block, files))
+            added = pa.array([r | {"spans": [dict(zip(names, s, strict=True)) for s in r["spans"]]} for r in rows], kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns, added], [*batch.schema.names, into])
 
     return run
 
 
-def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str | None]]]:
-    """The items in blocks of about ``block_bytes`` of text, one block at a time on the driver."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+def send_benchmark(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[str]:
+    """Put the items on every executor's disk, in files of about ``block_bytes`` of text, and return the files' names."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    for b in range(blocks):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        yield [(r.item_id, r.text) for r in mine.toLocalIterator()]
+    files = stored(items.repartition(total // block_bytes + 1, "item_id", "text"), "benchmark_blocks").inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [file.rsplit("/", 1)[1] for file in files]
 
 
 def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, into: str = "contamination",
@@ -170,9 +194,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, into:
     """
     docs = docs.drop(into)
     schema = T.StructType([*docs.schema.fields, T.StructField(into, FOUND)])
-    for k, items in enumerate(benchmark_blocks(benchmark, block_bytes)):
-        docs = docs.mapInArrow(_search(Phrases(items, window), into, k > 0), schema)
-    return docs
+    return docs.mapInArrow(_search(send_benchmark(benchmark, block_bytes), window, into), schema)
 
 
 def remove_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
