@@ -32,6 +32,23 @@ def test_archives_give_back_every_page_in_order(spark):
     assert captures.archive_and_index(df, min_revisit_bytes=5).where("record_type = 'revisit'").count() == 0
 
 
+def test_captures_of_large_pages_and_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(captures, "LARGE_PAGE", 100)
+    monkeypatch.setattr(captures, "ARCHIVE_BYTES", 1000)
+    monkeypatch.setattr(captures, "ENTRIES_PER_RANGE", 50)
+    pages = spark.range(300).selectExpr("id AS page_id", "concat('http://', id % 7, '.example/') AS url",
+                                        "repeat(id, IF(id % 10 = 0, 200, 5)) AS html", "timestamp_seconds(id * 37 % 101) AS captured_at")
+    got = captures.archive_and_index(pages.unionByName(pages.where("page_id = 20"))).collect()
+    assert sorted(r.page_id for r in got) == sorted([*range(300), 20]) and {r.record_type for r in got} == {"response"}
+    order = [(r.url_key, r.captured_at, r.page_id) for r in got]
+    assert order == sorted(order)
+    held = {}
+    for r in got:
+        held[r.archive] = held.get(r.archive, 0) + r.payload_bytes
+    assert len({r.archive for r in got}) >= 30 and max(held.values()) <= 1000
+    assert captures.archive_and_index(pages.limit(0)).count() == 0
+
+
 def test_loser_tree_merges_runs():
     draw = random.Random(3)
     for k in (1, 2, 3, 7):

@@ -1,9 +1,9 @@
 """Web archives (WARC) written and read by Spark, and their capture index.
 
 Each archive file yields a run of index entries sorted by URL key and time.
-The runs are dealt out by key range, and each range merges its share of them
-with a loser tree, which gives the capture history of every URL in one global
-order.
+The runs are stored and dealt out by key range. Each range merges its share of
+them with a loser tree, which gives the capture history of every URL in one
+global order. A range has about ``ENTRIES_PER_RANGE`` entries, however many there are.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.session import run_dir, stored
 
 LINE, END = "\r\n", "\r\n\r\n"
-RECORDS_PER_FILE = 2_000
+# Archives stay below this size, so that they can be read whole. Larger pages than LARGE_PAGE get archives of their own.
+ARCHIVE_BYTES, LARGE_PAGE = 1 << 30, 512 << 10
+ENTRIES_PER_RANGE = 100_000
+# Entries that a merge holds as Python objects for each run.
+READ_AHEAD = 64
 # Index entries: where a capture lies in the archives, and what it holds.
 ENTRY = ("run string, position long, url_key string, captured_at timestamp, page_id long, url string, record_type string, "
          "payload_digest string, payload_bytes long, refers_to long, record_offset long, record_bytes long")
@@ -60,15 +65,20 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest id keeps the payload and the others refer to it. A null
-    payload is empty. Pages without a time are dated 1970-01-01.
+    payload is empty. Pages without a time are dated 1970-01-01. Of rows with the
+    same id and payload, each keeps its payload.
     """
     epoch = F.timestamp_seconds(F.lit(0))
     pages = pages.select("page_id", "url", F.coalesce("captured_at", epoch).alias("captured_at"),
                          F.coalesce("html", F.lit("")).alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
     repeated = stored(pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
                       .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "repeated_payloads")
-    records = pages.join(repeated, "digest", "left").select(_record("page_id", "first"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    size = F.octet_length("payload")
+    largest = pages.agg(F.max(size)).first()[0] or 0
+    parts = [(pages, LARGE_PAGE)] if largest <= LARGE_PAGE else [(pages.where(size <= LARGE_PAGE), LARGE_PAGE), (pages.where(size > LARGE_PAGE), largest)]
+    for part, limit in parts:
+        records = part.join(repeated, "digest", "left").select(_record("page_id", "first"))
+        records.write.mode("append").option("lineSep", END).option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // limit)).text(path)
 
 
 def url_key(url: str) -> str:
@@ -167,12 +177,18 @@ class LoserTree:
 
 def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs arrive one after the other, each in order; entries leave in global order."""
-    runs: dict[str, list[dict]] = {}
-    for batch in batches:
-        for entry in batch.to_pylist():
-            runs.setdefault(entry["run"], []).append(entry)
+    found = list(batches)
+    if not found:
+        return
+    table = pa.Table.from_batches(found).combine_chunks()
+    ends = pc.run_end_encode(table.column("run").combine_chunks()).run_ends.to_pylist()
+
+    def entries(start: int, end: int) -> Iterator[dict]:
+        for at in range(start, end, READ_AHEAD):
+            yield from table.slice(at, min(READ_AHEAD, end - at)).to_pylist()
+
     ready: list[dict] = []
-    for entry in LoserTree([iter(r) for r in runs.values()]):
+    for entry in LoserTree([entries(*r) for r in zip([0, *ends], ends)]):
         ready.append(entry)
         if len(ready) == 10_000:
             yield _batch(ready)
@@ -188,7 +204,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     the history of a busy URL is spread over several of them.
     """
     runs = stored(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_sorted_runs, ENTRY), "capture_runs")
-    return (runs.repartitionByRange("url_key", "captured_at", "page_id")
+    return (runs.repartitionByRange(runs.count() // ENTRIES_PER_RANGE + 1, "url_key", "captured_at", "page_id")
             .sortWithinPartitions("run", "position").mapInArrow(_merge_runs, ENTRY))
 
 
