@@ -7,9 +7,11 @@ import datetime as dt
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from tracewise.llm import captures, chat, chunks, pieces, simhash
 from tracewise.llm.gray_index import linked_sets
@@ -197,3 +199,31 @@ def test_near_duplicates_keep_one_of_each_group(spark, scratch):
     assert got == {(4, 2), (2, 2), (9, 9), (7, 7), (8, 7), (None, None)}
     assert simhash.drop_near_duplicates(docs).count() == 4
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def plain_fingerprint(text):
+    """Bits set in over half of the hashes of all three-word shingles."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_reported_fingerprints_and_groups_match_a_plain_version(spark, scratch):
+    draw = random.Random(8)
+    words = ["Élan", "ELAN", "a", "b\u00a0c", "😀", *[f"w{i}" for i in range(40)]]
+    texts = [None, "", " \t\n", "One", "one", "Two  words", "x y z " * 300]
+    for _ in range(40):
+        long = draw.choices(words, k=draw.randrange(1, 400))
+        texts += [" ".join(long), "\n".join([*long, "end"])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    marks = [plain_fingerprint(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in group[:]:
+        for j in range(i):
+            if (marks[i] ^ marks[j]).bit_count() <= 3 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicate_documents(spark, scratch).collect()}
+    assert got == {i: (f"{m:016x}", g) for i, (m, g) in enumerate(zip(marks, group))}
+    assert len(set(group)) < len(texts) - 10
