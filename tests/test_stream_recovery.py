@@ -286,3 +286,15 @@ def test_lookup_service_reports_the_same_for_any_batches(spark, sf, scratch):
     assert spark.read.parquet(f"{out}/answer_log").count() == spark.read.parquet(f"{out}/outcome_log").count() == requests
     found = {v for r in spark.read.parquet(f"{out}/violations").collect() for v in r.violations}
     assert found <= {"domain_missing", "domain_too_long", "ip_too_long"}
+
+
+@pytest.mark.parametrize("job,module,table,sql,store", [
+    (SL.stream_request_rate, SL, "lookup_requests", SL.STREAM_REQUEST_RATE_SQL, "rates"),
+    (SI.incident_router, SI, "incident_messages", SI.INCIDENT_ROUTER_SQL, "realtime"),
+    (SI.incident_window_counts, SI, "incident_messages", SI.INCIDENT_WINDOW_COUNTS_SQL, "counts")])
+def test_streams_merge_their_stores(spark, sf, scratch, monkeypatch, job, module, table, sql, store):
+    monkeypatch.setattr(module, "MERGE_AFTER", 2)
+    split_table(sf, table, scratch, 3)
+    out = os.path.join(scratch, "out")
+    assert spark_rows(job(spark, scratch, out=out, max_files_per_trigger=1)) == duck_rows(duck(sf), sql)
+    assert os.listdir(os.path.join(out, store, "merged")) == ["batch=1"]

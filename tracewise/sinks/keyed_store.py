@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from tracewise.sinks.batches import file_options
 
 _BATCH = "_batch"
+# Batches after which a stream merges its store, so that reading it stays fast however long it runs.
+MERGE_AFTER = 20
 # Takes all stored rows of a table and its key, and returns one row per key.
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 

@@ -12,7 +12,7 @@ from tracewise.plans.incidents import DECODED_INCIDENTS_SQL, RECORD, ROUTED_INCI
 from tracewise.schemas import L, NTZ, S, struct
 from tracewise.session import run_dir
 from tracewise.sinks.batches import file_options, read_batches, read_or_empty, write_batch
-from tracewise.sinks.keyed_store import KeyedStore
+from tracewise.sinks.keyed_store import MERGE_AFTER, KeyedStore
 from tracewise.sources.tables import stream_table
 from tracewise.streaming.runner import append_first_copies, first_copies, run_batches
 
@@ -44,6 +44,7 @@ def incident_router(spark: SparkSession, data_dir: str, out: str | None = None,
                     f"{out}/rejects", batch_id)
         routed = ops.route(ops.enrich(batch.filter("ok")))
         realtime.upsert(routed.filter(F.col("route") == ops.REALTIME), version=batch_id)
+        realtime.compact(MERGE_AFTER)
         write_batch(routed.filter(F.col("route") == ops.HISTORICAL)
                     .select(*ROUTED.fieldNames()), f"{out}/historical", batch_id,
                     partition_by="date", fmt=fmt, options=options)
@@ -112,6 +113,7 @@ def incident_window_counts(spark: SparkSession, data_dir: str, out: str | None =
                                 alert_kind("type").alias("kind"))
                   .agg(F.count(F.lit(1)).alias("incidents")))
         store.upsert(counts, version=batch_id)
+        store.compact(MERGE_AFTER)
 
     run_batches(_messages(spark, data_dir, max_files_per_trigger, source), handle, f"{out}/_checkpoint")
     return store.read()

@@ -13,7 +13,7 @@ from tracewise.plans import lookups as batch_lookups
 from tracewise.schemas import LOOKUP_LOG, TABLES, I, L, S, TS, struct
 from tracewise.session import run_dir
 from tracewise.sinks.batches import read_batches, write_batch
-from tracewise.sinks.keyed_store import KeyedStore
+from tracewise.sinks.keyed_store import MERGE_AFTER, KeyedStore
 from tracewise.sources.tables import read_table, stream_table
 from tracewise.streaming.runner import run_available, run_batches
 
@@ -113,9 +113,12 @@ def stream_request_rate(spark: SparkSession, data_dir: str, shards: int = 4,
     counts = (requests.groupBy(F.window("ts", "1 minute").start.alias("window_start"),
                                shard_by_codepoint("domain", shards).alias("shard"))
               .agg(F.count(F.lit(1)).alias("requests")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, b: store.upsert(df, version=b)))
-    run_available(writer, f"{out}/_checkpoint")
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        store.upsert(changed, version=batch_id)
+        store.compact(MERGE_AFTER)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(handle), f"{out}/_checkpoint")
     return store.read()
 
 

@@ -13,7 +13,7 @@ from tracewise.plans import orders as batch_orders
 from tracewise.schemas import TABLES
 from tracewise.session import run_dir
 from tracewise.sinks.batches import read_or_empty, write_batch
-from tracewise.sinks.keyed_store import KeyedStore
+from tracewise.sinks.keyed_store import MERGE_AFTER, KeyedStore
 from tracewise.sinks.topics import publish, read_topic_log
 from tracewise.sources.tables import stream_table
 from tracewise.streaming.runner import append_first_copies, run_batches
@@ -100,7 +100,7 @@ def _partials_schema(spark: SparkSession):
 
 def stream_order_tracker(spark: SparkSession, data_dir: str, out: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         source: DataFrame | None = None, compact_after: int = 20) -> DataFrame:
+                         source: DataFrame | None = None, compact_after: int = MERGE_AFTER) -> DataFrame:
     """Keep one tracking document per order current as stage messages
     stream in.
 
