@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tracewise.functions.incidents import coordinates_regex, is_priority
-from tracewise.operators.incident_clusters import incident_clusters
+from tracewise.operators.incident_clusters import _near, incident_clusters
 from tracewise.plans import incidents
 
 START = dt.datetime(2026, 3, 2)
@@ -62,3 +62,11 @@ def test_clusters_of_recorded_incidents(spark, data_root, tables):
     placed = incidents.incident_lifetimes(spark, data_dir).filter(is_priority("type")).select("type", "position", "first_seen", x.alias("x"), y.alias("y"))
     rows = {tuple(r) for r in placed.where("x IS NOT NULL AND y IS NOT NULL").collect()}
     assert sorted(tuple(r) for r in incidents.incident_clusters(spark, data_dir).collect()) == plain_clusters(rows)
+
+
+def test_places_are_not_sent_whole_to_every_worker(spark, scratch):
+    places = "id AS cell_x, id AS cell_y, id AS cell_t, id AS x, id AS y, id AS low, id AS high"
+    spark.range(10).selectExpr(places.split(", ")).write.parquet(f"{scratch}/places")
+    stored = spark.read.parquet(f"{scratch}/places")
+    plan = _near(stored, stored, 1, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -11,8 +11,9 @@ from tracewise.session import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``: longs).
 
-    Each round gives a node the smallest label among its neighbours and then
-    that label's own label, so the distance covered about doubles. Labels only
+    Each round gives a node, and the node that its label names, the smallest
+    label among its neighbours, and then that label's own label. So sets that
+    touch become one as a whole, and a long chain takes few rounds. Labels only
     fall, so an unchanged sum ends the search. Every join reads stored tables;
     adaptive execution can split a node that holds very many links.
     """
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
         total = now
         near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near")))
-        lower = stored(labels.join(near, F.col("node") == F.col("a"))
-                       .select("node", F.least("label", "near").alias("label")), "labels")
+        own, set_ = F.struct("node", F.least("label", "near").alias("label")), F.struct(F.col("label").alias("node"), F.col("near").alias("label"))
+        lower = stored(labels.join(near, F.col("node") == F.col("a")).select(F.inline(F.array(own, set_)))
+                       .groupBy("node").agg(F.min("label").alias("label")), "labels")
         roots = lower.select(F.col("node").alias("label"), F.col("label").alias("root"))
         labels = stored(lower.join(roots, "label").select("node", F.col("root").alias("label")), "labels")

@@ -29,13 +29,15 @@ def _near(points: DataFrame, places: DataFrame, distance: float, span: int) -> D
     """Each of ``points`` with every one of ``places`` (as struct ``near``) within ``distance`` and ``span``.
 
     Both have a cell, ``x`` and ``y``, and the earliest and latest time ``low``
-    and ``high`` of one cell.
+    and ``high`` of one cell. Millions of places compress to a few megabytes of
+    file, so Spark would take them for small and send them all to every worker;
+    the hint has both sides sorted instead.
     """
     around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
                        for i in range(-REACH, REACH + 1) for j in range(-REACH, REACH + 1) for k in (-1, 0, 1)])
     seeking = points.select(F.struct("*").alias("point"), *CELL, F.inline(around)).select(
         "point", *[(F.col(c) + F.col(k)).alias(c) for c, k in zip(CELL, "ijk")])
-    found = seeking.join(places.select(*CELL, F.struct("*").alias("near")), CELL)
+    found = seeking.join(places.select(*CELL, F.struct("*").alias("near")).hint("merge"), CELL)
     dx, dy = F.col("near.x") - F.col("point.x"), F.col("near.y") - F.col("point.y")
     return found.filter((dx * dx + dy * dy <= distance * distance) & (F.col("near.low") - F.col("point.high") <= span)
                         & (F.col("point.low") - F.col("near.high") <= span)).select("point.*", "near")
