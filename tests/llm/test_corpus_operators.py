@@ -106,6 +106,18 @@ def test_best_segmentations_match_all_segmentations(model_file):
         assert [w[0] for w in ways] == pytest.approx(sorted(known.values(), reverse=True)[:4])
 
 
+def test_words_are_looked_up_once_for_all_texts(model_file, monkeypatch):
+    encoder, asked = pieces.Encoder(pieces.Vocabulary.load(model_file), 3), []
+    word = encoder.word
+    monkeypatch.setattr(encoder, "word", lambda w: asked.append(w) or word(w))
+    long = "1" * (pieces.CACHE_LONGEST + 1)  # not remembered afterwards
+    texts = [f"a {long}", None, f"{long} a  b {long}", ""]
+    got = encoder.encode_all(texts).to_pylist()
+    assert asked.count(long) == 1
+    assert got == [None if t is None else encoder.encode(t) for t in texts]
+    assert encoder.encode_all([None, ""]).to_pylist() == [None, {"ids": [], "score": 0.0, "alternatives": []}]
+
+
 def test_decoding_restores_texts(spark, model_file):
     texts = [None, "", " ", "a  b\n\tc", "▁ 😀 é", "word " * 5000]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

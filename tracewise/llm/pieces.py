@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -242,39 +243,48 @@ class Encoder:
             return [text]
         return WORD.findall(" " + text) if "  " in text or text[:1] == " " else text.split(" ")
 
-    def learn(self, texts: list[str]) -> None:
-        """Remember the words of some texts, in order, since neighbours share their beginnings."""
-        unseen = set().union(*map(self._words, texts)) - self.words.keys()
-        for word in sorted(w for w in unseen if len(w) <= CACHE_LONGEST):
-            self.word(word)
-
     def encode(self, text: str) -> dict:
         """Ids of the best segmentation, and the next best ones as changes to it."""
-        if not text:
-            return {"ids": [], "score": 0.0, "alternatives": []}
-        words, known = self._words(text), self.words
-        found = [known.get(w) or self.word(w) for w in words]
-        pieces = [f[0] for f in found]
-        ids = list(chain.from_iterable(pieces))
-        score = math.fsum([f[1] for f in found])
-        if self.n == 1:
-            return {"ids": ids, "score": score, "alternatives": []}
+        return self.encode_all([text])[0].as_py()
+
+    def encode_all(self, texts: list[str | None]) -> pa.StructArray:
+        """What ``encode`` gives for each text, null for null. A word is looked up once for all texts."""
+        split = [self._words(t) if t else [] for t in texts]
+        known, words = self.words, list(set().union(*split))
+        # In order, since neighbours share their beginnings.
+        new = {w: self.word(w) for w in sorted([w for w in words if w not in known])}
+        found = [new.get(w) or known.get(w) or self.word(w) for w in words]
+        numbers = dict(zip(words, range(len(words))))
+        at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = np.array([len(f[0]) for f in found], np.int64)
+        scores, costs = (np.array([f[k] for f in found], np.float64)[at] for k in (1, 2))
+        pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
+                                          pa.array(list(chain.from_iterable([f[0] for f in found])), pa.int32()))
+        # The place of each text's first word, and of each word's first id.
+        firsts, starts = np.cumsum([0, *map(len, split)]), np.concatenate([[0], np.cumsum(sizes[at])])
+        totals, others = [], []
+        for text, first, end in zip(split, firsts[:-1].tolist(), firsts[1:].tolist()):
+            totals.append(math.fsum(scores[first:end].tolist()))
+            others.append(self._alternatives(text, totals[-1], costs[first:end], starts[first:end + 1] - starts[first]))
+        none = pa.array([t is None for t in texts])
+        ids = pa.ListArray.from_arrays(pa.array(starts[firsts], pa.int32()), pieces.take(pa.array(at)).flatten(), mask=none)
+        fields = [ENCODED_ARROW.field(i) for i in range(ENCODED_ARROW.num_fields)]
+        return pa.StructArray.from_arrays([ids, pa.array(totals, pa.float64()), pa.array(others, fields[2].type)], fields=fields, mask=none)
+
+    def _alternatives(self, words: list[str], score: float, costs: np.ndarray, starts: np.ndarray) -> list[dict]:
+        """The next best segmentations of a text, from what the second choice of each word costs and where its ids start."""
         # Only the words with the cheapest second choice can differ in the n best texts.
-        costs, open_ = [f[2] for f in found], []
-        while len(open_) < self.n - 1 and (least := min(costs)) < math.inf:
-            open_.append(costs.index(least))
-            costs[open_[-1]] = math.inf
-        open_.sort()
-        sizes = list(map(len, pieces))
-        starts = {i: sum(sizes[:i]) for i in open_}
+        open_: list[int] = []
+        while len(open_) < min(self.n - 1, len(words)) and costs[least := int(costs.argmin())] < math.inf:
+            open_.append(least)
+            costs[least] = math.inf
         texts: list[tuple[float, tuple]] = [(0.0, ())]
-        for i in open_:
+        for i in sorted(open_):
             ways = self.ways(words[i])
             texts = heapq.nsmallest(self.n, ((cost + ways[0][0] - score_, changes if not k else (*changes, (i, way)))
                                              for cost, changes in texts for k, (score_, way) in enumerate(ways)))
-        return {"ids": ids, "score": score, "alternatives": [
-            {"score": score - cost, "changes": [{"start": starts[i], "length": len(found[i][0]), "ids": way} for i, way in changes]}
-            for cost, changes in texts[1:]]}
+        return [{"score": score - cost, "changes": [{"start": int(starts[i]), "length": int(starts[i + 1] - starts[i]), "ids": way}
+                                                    for i, way in changes]} for cost, changes in texts[1:]]
 
 
 # Python workers outlive their tasks, and so does what they have encoded before.
@@ -311,8 +321,7 @@ def encode(docs: DataFrame, model_file: str, n: int = 3, into: str = "encoded",
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column("text").to_pylist()
-                encoder.learn([t for t in texts if t])
-                added = [pa.array([None if t is None else encoder.encode(t) for t in texts], ENCODED_ARROW)]
+                added = [encoder.encode_all(texts)]
                 if restored:
                     added.append(pc.equal(_decoded(added[0].field("ids"), spellings), part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, into, *([restored] if restored else [])])
