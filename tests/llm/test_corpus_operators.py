@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import math
 import os
 import random
 import re
@@ -118,6 +119,22 @@ def test_words_are_looked_up_once_for_all_texts(model_file, monkeypatch):
     assert encoder.encode_all([None, ""]).to_pylist() == [None, {"ids": [], "score": 0.0, "alternatives": []}]
 
 
+def test_short_stretches_are_searched_side_by_side(model_file, monkeypatch):
+    vocabulary, alone = pieces.Vocabulary.load(model_file), []
+    best = vocabulary.best
+    monkeypatch.setattr(vocabulary, "best", lambda t: alone.append(t) or best(t))
+    long = "=" * (pieces.CACHE_LONGEST + 1)
+    texts = ["the cat, the dog.\nThe  end ", None, "", "  ", f"日本語。😀é{long}a1 x", "²a_b\0 ▁", "unbelievable"]
+    got = pieces.Encoder(vocabulary, 3).encode_all(texts).to_pylist()
+    assert alone == [long]
+    for text, found in zip(texts, got):
+        if text:
+            parts = [best(s) for s in pieces.STRETCH.findall(" " + text)]
+            assert found["ids"] == [i for p in parts for i in p[0]] and found["score"] == pytest.approx(sum(p[1] for p in parts))
+            second = max((a["score"] for a in found["alternatives"]), default=-math.inf)
+            assert found["score"] - second == pytest.approx(min(p[2] for p in parts))
+
+
 def test_decoding_restores_texts(spark, model_file):
     texts = [None, "", " ", "a  b\n\tc", "▁ 😀 é", "word " * 5000]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

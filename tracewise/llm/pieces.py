@@ -7,8 +7,9 @@ as its estimate of the rest; the estimate is exact, so complete segmentations
 come out best first.
 
 No piece joins a letter to a non-letter or goes on after a space, so a text's
-lattice falls apart into short, often repeated stretches. They are searched
-once per task and the best texts are put together from them.
+lattice falls apart into short, often repeated stretches. Those of many texts
+are searched side by side, each different word once, and the best texts are put
+together from them.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ import heapq
 import math
 import os
 import re
+import sys
 from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -30,12 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracewise.llm.lattices import Lattices, code_points, every_character
+
 SPACE = "▁"
 LETTER = "[^\\W\\d_²³¹]"
 STRETCH = re.compile(f" *{LETTER}+| *(?:(?!{LETTER})[^ ])+| +")
-# A space and what follows it up to the next one; the first space is not part of the group.
-WORD = re.compile(" ( *[^ ]*)")
-# Bytes of words and stretches a task remembers with their pieces. Longer ones rarely come again.
+# Bytes of texts whose different words are looked up together.
+TEXT_BYTES = 8_000_000
+# Bytes of words a task remembers with the best ways to write them. Longer ones rarely come again, and so long a
+# stretch is searched alone.
 CACHE_BYTES = 350_000_000
 CACHE_LONGEST = 100
 
@@ -90,7 +96,8 @@ class Vocabulary:
         return cls({model.id_to_piece(i).replace(SPACE, " "): (i, -math.log(rank + 2) if ranked else model.get_score(i))
                     for rank, i in enumerate(plain)}, bytes_)
 
-    def _spelled(self, character: str) -> tuple[tuple[int, ...], float]:
+    def spelled(self, character: str) -> tuple[tuple[int, ...], float]:
+        """Ids and score of a character as bytes."""
         raw = character.encode("utf-8", "surrogatepass")
         return tuple(self.bytes_[b] for b in raw), self.unseen * len(raw)
 
@@ -112,7 +119,7 @@ class Vocabulary:
         for last in range(shared, size):
             node = endings.get(text[last])
             if node is None or node[0] is None:
-                ids, weight = self._spelled(text[last])
+                ids, weight = self.spelled(text[last])
                 top, next_, way = first[last] + weight, second[last] + weight, (last, ids)
             else:
                 top, next_, way = -math.inf, -math.inf, None
@@ -154,7 +161,7 @@ class Vocabulary:
             if nodes is None:
                 break
         if text[end - 1] not in self.pieces:
-            edges.insert(0, (end - 1, *self._spelled(text[end - 1])))
+            edges.insert(0, (end - 1, *self.spelled(text[end - 1])))
         return edges[::-1]
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -195,92 +202,127 @@ class Vocabulary:
 
 
 Found = tuple[tuple[int, ...], float, float]
+Ways = list[tuple[float, tuple[int, ...]]]
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For every code point whether it is a letter."""
+    letters = np.zeros(sys.maxunicode + 1, bool)
+    for run in re.finditer(f"{LETTER}+", every_character()):
+        letters[run.start():run.end()] = True
+    return letters
+
+
+def _words(texts: pa.StringArray, separable: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, and where those of each text begin (one more for the end).
+
+    Each text gets a space before it, and each word has the spaces before it.
+    A text that is not separable is one word; an empty one has none.
+    """
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")).fill_null("")
+    _, offsets, data = spaced.buffers()
+    ends = np.frombuffer(offsets, np.int32)[:len(texts) + 1]
+    begins = np.zeros(ends[-1], bool)
+    if separable and len(begins):
+        spaces = np.frombuffer(data, np.uint8, len(begins)) == ord(" ")
+        begins[1:] = spaces[1:] & ~spaces[:-1]
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    starts = np.flatnonzero(begins)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, ends[-1]).astype(np.int32)), data)
+    return words, np.searchsorted(starts, ends)
 
 
 class Encoder:
-    """Encodes whole texts; remembers the best segmentation of words and stretches, in about ``CACHE_BYTES``."""
+    """Encodes whole texts; remembers the best ways to write words that differ between segmentations, in about ``CACHE_BYTES``."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n, self.held = vocabulary, n, 0
-        self.words: dict[str, Found] = {}
-        # Stretches inside a word, such as a full stop at its end.
-        self.stretches: dict[str, Found] = {}
+        self.lattices = Lattices(vocabulary.pieces, vocabulary.endings, vocabulary.spelled)
+        self.known: dict[str, Ways] = {}
 
     def _stretches(self, word: str) -> list[str]:
         return STRETCH.findall(" " + word) if self.vocabulary.separable else [" " + word]
 
-    def _keep(self, cache: dict[str, Found], text: str, found: Found) -> Found:
-        if len(text) <= CACHE_LONGEST:
-            # A text, two tuples, two numbers and their place in the table, then characters and ids.
-            self.held += 320 + 4 * len(text) + 8 * len(found[0])
-            if self.held > CACHE_BYTES:
-                self.words.clear()
-                self.stretches.clear()
-                self.held = 0
-            cache[text] = found
-        return found
-
     def word(self, text: str) -> Found:
         """The best way to write a word with the spaces before it, and what the second best costs more."""
-        first, *others = (" " + text,) if text.isalpha() else self._stretches(text)
-        if not others:
-            return self._keep(self.words, text, self.vocabulary.best(first))
-        parts = [self.words.get(first[1:]) or self.word(first[1:])]
-        parts += [self.stretches.get(p) or self._keep(self.stretches, p, self.vocabulary.best(p)) for p in others]
-        return self._keep(self.words, text, (
-            tuple(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts]), min([p[2] for p in parts])))
-
-    def ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        parts = [self.vocabulary.best(p) for p in self._stretches(text)]
+        return tuple(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts]), min([p[2] for p in parts])
+
+    def _all_words(self, words: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """What ``word`` gives for each of ``words``, which start with a space of their own: ids, scores and costs."""
+        points, ends = code_points("".join(words)), np.cumsum([0, *map(len, words)])
+        begins = np.zeros(len(points), bool)
+        if self.vocabulary.separable:
+            letters = _letters()[points]
+            begins[1:] = (letters[1:] != letters[:-1]) & (points[:-1] != ord(" "))
+        begins[ends[:-1]] = True
+        starts = np.flatnonzero(begins)
+        lengths = np.diff(starts, append=len(points))
+        alone = lengths > CACHE_LONGEST
+        ids, scores, costs = self.lattices.best(points, starts[~alone], lengths[~alone])
+        if alone.any():
+            long = [points[start:start + length].tobytes().decode("utf-32-le") for start, length in zip(starts[alone], lengths[alone])]
+            # A stretch after a space is a word.
+            more = [self.word(text[1:]) if text[0] == " " else self.vocabulary.best(text) for text in long]
+            order = np.argsort(np.argsort(alone, kind="stable"))
+            ids = pa.concat_arrays([ids, pa.array([f[0] for f in more], ids.type)]).take(pa.array(order))
+            scores, costs = (np.concatenate([part, [f[k] for f in more]])[order] for k, part in ((1, scores), (2, costs)))
+        firsts = np.searchsorted(starts, ends)
+        if words:
+            scores, costs = np.add.reduceat(scores, firsts[:-1]), np.minimum.reduceat(costs, firsts[:-1])
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(firsts)), ids.values), scores, costs
+
+    def ways(self, word: str) -> Ways:
         """The ``n`` best ways to write a word."""
-        ways: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
+        if word in self.known:
+            return self.known[word]
+        ways: Ways = [(0.0, ())]
         for part in self._stretches(word):
             more = self.vocabulary.segmentations(part, self.n)
             ways = sorted([(a + b, x + y) for a, x in ways for b, y in more], key=lambda w: -w[0])[:self.n]
+        if len(word) <= CACHE_LONGEST:
+            # A text, a list and their place in the table, then two tuples, a number and ids for each way.
+            self.held += 250 + 4 * len(word) + sum([150 + 8 * len(ids) for _, ids in ways])
+            if self.held > CACHE_BYTES:
+                self.known.clear()
+                self.held = 0
+            self.known[word] = ways
         return ways
 
-    def _words(self, text: str) -> list[str]:
-        if not self.vocabulary.separable:
-            return [text]
-        return WORD.findall(" " + text) if "  " in text or text[:1] == " " else text.split(" ")
-
     def encode(self, text: str) -> dict:
         """Ids of the best segmentation, and the next best ones as changes to it."""
         return self.encode_all([text])[0].as_py()
 
-    def encode_all(self, texts: list[str | None]) -> pa.StructArray:
+    def encode_all(self, texts: pa.StringArray | list[str | None]) -> pa.StructArray:
         """What ``encode`` gives for each text, null for null. A word is looked up once for all texts."""
-        split = [self._words(t) if t else [] for t in texts]
-        known, words = self.words, list(set().union(*split))
-        # In order, since neighbours share their beginnings.
-        new = {w: self.word(w) for w in sorted([w for w in words if w not in known])}
-        found = [new.get(w) or known.get(w) or self.word(w) for w in words]
-        numbers = dict(zip(words, range(len(words))))
-        at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = np.array([len(f[0]) for f in found], np.int64)
-        scores, costs = (np.array([f[k] for f in found], np.float64)[at] for k in (1, 2))
-        pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
-                                          pa.array(list(chain.from_iterable([f[0] for f in found])), pa.int32()))
-        # The place of each text's first word, and of each word's first id.
-        firsts, starts = np.cumsum([0, *map(len, split)]), np.concatenate([[0], np.cumsum(sizes[at])])
+        texts = pa.array(texts, pa.string())
+        split, firsts = _words(texts, self.vocabulary.separable)
+        coded = split.dictionary_encode()
+        at, words = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        pieces, scores, costs = self._all_words(words)
+        # The place of each word's first id.
+        starts = np.concatenate([[0], np.cumsum(np.diff(pieces.offsets)[at])])
+        scores, costs = scores[at], costs[at]
         totals, others = [], []
-        for text, first, end in zip(split, firsts[:-1].tolist(), firsts[1:].tolist()):
+        for first, end in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
             totals.append(math.fsum(scores[first:end].tolist()))
-            others.append(self._alternatives(text, totals[-1], costs[first:end], starts[first:end + 1] - starts[first]))
-        none = pa.array([t is None for t in texts])
-        ids = pa.ListArray.from_arrays(pa.array(starts[firsts], pa.int32()), pieces.take(pa.array(at)).flatten(), mask=none)
+            others.append(self._alternatives(words, at[first:end], totals[-1], costs[first:end], starts[first:end + 1] - starts[first]))
+        none = texts.is_null()
+        ids = pa.ListArray.from_arrays(pa.array(starts[firsts], pa.int32()), pieces.take(coded.indices).flatten(), mask=none)
         fields = [ENCODED_ARROW.field(i) for i in range(ENCODED_ARROW.num_fields)]
         return pa.StructArray.from_arrays([ids, pa.array(totals, pa.float64()), pa.array(others, fields[2].type)], fields=fields, mask=none)
 
-    def _alternatives(self, words: list[str], score: float, costs: np.ndarray, starts: np.ndarray) -> list[dict]:
-        """The next best segmentations of a text, from what the second choice of each word costs and where its ids start."""
+    def _alternatives(self, words: list[str], at: np.ndarray, score: float, costs: np.ndarray, starts: np.ndarray) -> list[dict]:
+        """The next best segmentations of the text of the words ``at``, from what the second choice of each costs and where its ids start."""
         # Only the words with the cheapest second choice can differ in the n best texts.
         open_: list[int] = []
-        while len(open_) < min(self.n - 1, len(words)) and costs[least := int(costs.argmin())] < math.inf:
+        while len(open_) < min(self.n - 1, len(at)) and costs[least := int(costs.argmin())] < math.inf:
             open_.append(least)
             costs[least] = math.inf
         texts: list[tuple[float, tuple]] = [(0.0, ())]
         for i in sorted(open_):
-            ways = self.ways(words[i])
+            ways = self.ways(words[at[i]][1:])
             texts = heapq.nsmallest(self.n, ((cost + ways[0][0] - score_, changes if not k else (*changes, (i, way)))
                                              for cost, changes in texts for k, (score_, way) in enumerate(ways)))
         return [{"score": score - cost, "changes": [{"start": int(starts[i]), "length": int(starts[i + 1] - starts[i]), "ids": way}
@@ -291,6 +333,13 @@ class Encoder:
 _ENCODERS: dict[tuple[str, int], Encoder] = {}
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices whose texts have about ``TEXT_BYTES``."""
+    read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def _spellings(vocabulary: Vocabulary) -> pa.Array:
     """The bytes that each id stands for; null for ids that stand for none."""
     spelled = {i: p.encode() for p, (i, _) in vocabulary.pieces.items()} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_)}
@@ -316,12 +365,10 @@ def encode(docs: DataFrame, model_file: str, n: int = 3, into: str = "encoded",
     spellings = _spellings(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.setdefault((model_file, n), Encoder(vocabulary, n))
+        encoder = _ENCODERS.get((model_file, n)) or _ENCODERS.setdefault((model_file, n), Encoder(vocabulary, n))
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column("text").to_pylist()
-                added = [encoder.encode_all(texts)]
+            for part in _parts(batch):
+                added = [encoder.encode_all(part.column("text"))]
                 if restored:
                     added.append(pc.equal(_decoded(added[0].field("ids"), spellings), part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, into, *([restored] if restored else [])])
